@@ -59,3 +59,57 @@ def seconds_chart_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = live_time_totals(spark, tables_dir)
     baseline = compare.scale_bands(stored_baseline(spark, tables_dir, "seconds-chart-positional"))
     return compare.chart_series(compare.live_vs_baseline_positional(live, baseline), x="pos")
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each job returns.
+
+COUNTER_TOTALS_SQL = """
+SELECT counter, member, CAST(sum(increment) AS BIGINT) AS visits
+FROM (SELECT counter, batch_id, member, max(increment) AS increment FROM counter_increments GROUP BY ALL)
+GROUP BY counter, member
+"""
+
+LEADERBOARD_PAGE_SQL = f"""
+SELECT counter AS board, CAST(rn AS INTEGER) AS rank,
+       CASE WHEN instr(member, '.0') > 0
+            THEN substr(member, 1, instr(member, '.0') - 1) || substr(member, instr(member, '.0') + 2)
+            ELSE member END AS company_id,
+       CAST(visits AS VARCHAR) AS total_visits
+FROM (
+  SELECT counter, member, visits,
+         row_number() OVER (PARTITION BY counter ORDER BY visits DESC, member DESC) AS rn
+  FROM ({COUNTER_TOTALS_SQL}) WHERE counter IN ('all', 'now')
+) WHERE rn <= 10
+"""
+
+LIVE_TIME_TOTALS_SQL = f"""
+SELECT member AS tod, visits FROM ({COUNTER_TOTALS_SQL})
+WHERE counter = 'time' AND regexp_full_match(member, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+"""
+
+_BANDS_SQL = """
+SELECT tod, quantile_cont(visits, 0.25) AS p25, quantile_cont(visits, 0.75) AS p75,
+       quantile_cont(visits, 0.95) AS p95
+FROM (SELECT log_date, tod, count(*) AS visits FROM access_log GROUP BY ALL) GROUP BY tod
+"""
+
+SECONDS_CHART_SQL = f"""
+WITH j AS (SELECT l.tod, l.visits, b.p25, b.p75, b.p95
+           FROM ({LIVE_TIME_TOTALS_SQL}) l LEFT JOIN ({_BANDS_SQL}) b ON l.tod = b.tod)
+SELECT 'Real-time' AS series, tod, CAST(visits AS DOUBLE) AS value FROM j
+UNION ALL SELECT '25th percentile', tod, p25 FROM j WHERE p25 IS NOT NULL
+UNION ALL SELECT '75th percentile', tod, p75 FROM j WHERE p75 IS NOT NULL
+UNION ALL SELECT '95th percentile', tod, p95 FROM j WHERE p95 IS NOT NULL
+"""
+
+SECONDS_CHART_POSITIONAL_SQL = f"""
+WITH l AS (SELECT CAST(row_number() OVER (ORDER BY tod) - 1 AS INTEGER) AS pos, visits
+           FROM ({LIVE_TIME_TOTALS_SQL})),
+     b AS (SELECT CAST(row_number() OVER (ORDER BY tod) - 1 AS INTEGER) AS pos, p25, p75 * 10 AS p75, p95 * 10 AS p95
+           FROM ({_BANDS_SQL})),
+     kept AS (SELECT * FROM b WHERE pos <= (SELECT count(*) FROM l))
+SELECT 'Real-time' AS series, pos, CAST(visits AS DOUBLE) AS value FROM l
+UNION ALL SELECT '25th percentile', pos, p25 FROM kept
+UNION ALL SELECT '75th percentile', pos, p75 FROM kept
+UNION ALL SELECT '95th percentile', pos, p95 FROM kept
+"""

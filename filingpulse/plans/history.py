@@ -127,3 +127,92 @@ def history_baseline_from_landed(spark: SparkSession, tables_dir: str) -> DataFr
     out = f"{run}/baseline"
     baseline_table.write_baseline(percentiles.baseline_from_visits(store.read_store(spark, root)), out)
     return baseline_table.read_baseline(spark, out)
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each job returns.
+
+DAILY_COUNTS_SQL = "SELECT log_date, tod, count(*) AS visits FROM access_log GROUP BY log_date, tod"
+
+VISITS_BY_DATE_SECOND_SQL = DAILY_COUNTS_SQL
+
+VISITS_BY_SECOND_SQL = "SELECT tod, count(*) AS visits FROM access_log GROUP BY tod"
+
+VISITS_BY_COMPANY_SQL = "SELECT cik, count(*) AS visits FROM access_log GROUP BY cik"
+
+VISITS_BY_SECOND_COMPANY_SQL = "SELECT tod, cik, count(*) AS visits FROM access_log GROUP BY tod, cik"
+
+DAILY_COUNTS_BY_SECOND_SQL = f"""
+SELECT tod, list(visits ORDER BY visits) AS counts
+FROM ({DAILY_COUNTS_SQL}) GROUP BY tod
+"""
+
+
+def baseline_sql(daily_sql: str) -> str:
+    """Exact percentile bands per ``tod`` over a query giving ``(log_date, tod, visits)``."""
+    return f"""
+SELECT tod,
+       quantile_cont(visits, 0.25) AS p25,
+       quantile_cont(visits, 0.75) AS p75,
+       quantile_cont(visits, 0.95) AS p95
+FROM ({daily_sql}) GROUP BY tod
+"""
+
+
+SECOND_BASELINE_SQL = baseline_sql(DAILY_COUNTS_SQL)
+
+HISTORY_BASELINE_FROM_LANDED_SQL = SECOND_BASELINE_SQL
+
+HOURLY_PERCENTILES_SQL = baseline_sql(
+    "SELECT log_date, substr(tod, 1, 2) || ':00:00' AS tod, count(*) AS visits FROM access_log GROUP BY ALL"
+)
+
+DAY_RANGE_BASELINE_SQL = baseline_sql(
+    "SELECT log_date, tod, count(*) AS visits FROM access_log "
+    "WHERE log_date BETWEEN DATE '2016-10-01' AND DATE '2016-11-30' GROUP BY ALL"
+)
+
+
+def top_sql(counts_sql: str, k: int = 10) -> str:
+    """Top ``k`` of a query giving ``(cik, visits)``, ties by key text descending."""
+    return f"""
+SELECT CAST(rn AS INTEGER) AS rank, cik, visits FROM (
+  SELECT cik, visits, row_number() OVER (ORDER BY visits DESC, cik DESC) AS rn FROM ({counts_sql})
+) WHERE rn <= {k}
+"""
+
+
+TOP_COMPANIES_SQL = top_sql(VISITS_BY_COMPANY_SQL)
+
+TOP_COMPANIES_RECENT_SQL = top_sql(
+    "SELECT cik, count(*) AS visits FROM access_log "
+    "WHERE ts >= TIMESTAMPTZ '2016-12-31 00:00:00+00' AND ts < TIMESTAMPTZ '2017-01-01 00:00:00+00' GROUP BY cik"
+)
+
+ARCHIVE_MANIFEST_SQL = """
+SELECT DISTINCT log_date,
+       CAST(quarter(log_date) AS INTEGER) AS quarter,
+       strftime(log_date, '%Y') || '/Qtr' || quarter(log_date) || '/log' || strftime(log_date, '%Y%m%d') || '.zip'
+         AS archive_path
+FROM access_log
+"""
+
+VISITS_IN_DAY_RANGE_SQL = """
+SELECT ip, log_date, tod, field3, cik, accession, extension, extra, ts FROM access_log
+WHERE log_date BETWEEN DATE '2016-11-01' AND DATE '2016-11-30'
+"""
+
+HISTORY_TO_RECORDS_SQL = """
+SELECT encode(ip) AS key,
+       encode(CASE
+         WHEN len(extra) > 0 THEN concat_ws(',', ip, strftime(log_date, '%Y-%m-%d'), tod, field3, cik,
+                                            coalesce(accession, ''), coalesce(extension, ''),
+                                            array_to_string(list_transform(extra, lambda x: coalesce(x, '')), ','))
+         WHEN extension IS NOT NULL THEN concat_ws(',', ip, strftime(log_date, '%Y-%m-%d'), tod, field3, cik,
+                                                   coalesce(accession, ''), extension)
+         WHEN accession IS NOT NULL THEN concat_ws(',', ip, strftime(log_date, '%Y-%m-%d'), tod, field3, cik,
+                                                   accession)
+         ELSE concat_ws(',', ip, strftime(log_date, '%Y-%m-%d'), tod, field3, cik)
+       END) AS value,
+       ts AS timestamp
+FROM access_log
+"""

@@ -121,3 +121,74 @@ def store_raw_visits(
     visits = visits_of(parse_lines(log_lines(spark, tables_dir)))
     relational.write_raw_visits(visits, url, table, properties)
     return relational.read_raw_visits(spark, url, table, properties)
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each job returns.
+
+
+def parsed_lines_sql(source_sql: str) -> str:
+    """Lines of ``source_sql`` (which gives ``file_name, line_no, value``) with their visit columns and reason."""
+    return f"""
+SELECT file_name, line_no, value, f,
+       CASE WHEN len(f) < 5 THEN 'too_few_fields' WHEN d IS NULL THEN 'bad_date' WHEN NOT t_ok THEN 'bad_time' END
+         AS reason,
+       f[1] AS ip, d AS log_date, f[3] AS tod, f[4] AS field3, f[5] AS cik, f[6] AS accession, f[7] AS extension,
+       list_slice(f, 8, len(f)) AS extra
+FROM (
+  SELECT *,
+         CASE WHEN regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) END AS d,
+         coalesce(regexp_full_match(f[3], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false) AS t_ok
+  FROM (SELECT file_name, line_no, value, string_split(value, ',') AS f FROM ({source_sql}))
+)
+"""
+
+
+PARSED_LINES_SQL = parsed_lines_sql("SELECT file_name, line_no, value FROM log_lines")
+
+# UTC instant of a valid parsed line's date and time
+LINE_TS_SQL = (
+    "to_timestamp(epoch(CAST(log_date AS TIMESTAMP)) + CAST(substr(tod, 1, 2) AS INTEGER) * 3600"
+    " + CAST(substr(tod, 4, 2) AS INTEGER) * 60 + CAST(substr(tod, 7, 2) AS INTEGER))"
+)
+
+PARSE_LOG_LINES_SQL = f"""
+SELECT file_name, line_no, reason IS NULL AS valid, ip, log_date, tod, field3, cik, accession, extension, extra,
+       CASE WHEN reason IS NULL THEN {LINE_TS_SQL} END AS ts
+FROM ({PARSED_LINES_SQL})
+"""
+
+QUARANTINE_INVALID_LINES_SQL = f"""
+SELECT file_name, line_no, value, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+NEW_VISITS_SQL = f"""
+SELECT ip, log_date, tod, field3, cik, accession, extension, extra, {LINE_TS_SQL} AS ts
+FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+HISTORY_BASELINE_FROM_LINES_SQL = f"""
+SELECT tod, quantile_cont(visits, 0.25) AS p25, quantile_cont(visits, 0.75) AS p75,
+       quantile_cont(visits, 0.95) AS p95
+FROM (SELECT log_date, tod, count(*) AS visits FROM ({NEW_VISITS_SQL}) GROUP BY ALL) GROUP BY tod
+"""
+
+LAND_CSV_DAYS_SQL = f"""
+SELECT ip, log_date, tod, field3, cik, accession, extension, extra, ts FROM access_log
+WHERE log_date NOT IN (SELECT log_date FROM ({NEW_VISITS_SQL}))
+UNION ALL
+{NEW_VISITS_SQL}
+"""
+
+REFRESH_BASELINE_AFTER_LANDING_SQL = f"""
+SELECT tod, quantile_cont(visits, 0.25) AS p25, quantile_cont(visits, 0.75) AS p75,
+       quantile_cont(visits, 0.95) AS p95
+FROM (SELECT log_date, tod, count(*) AS visits FROM ({LAND_CSV_DAYS_SQL}) GROUP BY ALL) GROUP BY tod
+"""
+
+REPLAY_TO_TOPIC_SQL = f"""
+SELECT encode(ip) AS key,
+       encode(regexp_replace(value, '^([^,]*,[^,]*,)[^,]*', '\\1' || '09:08:07')) AS value,
+       TIMESTAMPTZ '2024-01-01 09:08:07+00' AS timestamp
+FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+"""

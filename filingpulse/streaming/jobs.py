@@ -13,8 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingpulse.plans.dashboard import stored_counters
-from filingpulse.plans.live import LOG_MESSAGES, stored_baseline
+from filingpulse.plans.dashboard import COUNTER_TOTALS_SQL, stored_counters
+from filingpulse.plans.live import (
+    COUNTED_RECORDS_SQL,
+    LIVE_VS_BASELINE_SQL,
+    LOG_MESSAGES,
+    PARSED_RECORDS_SQL,
+    stored_baseline,
+)
 from filingpulse.session import run_folder
 from filingpulse.sources import counters
 from filingpulse.sources.topic import read_topic_stream
@@ -144,3 +150,48 @@ def stream_quarantine_records(spark: SparkSession, tables_dir: str, trigger: dic
     """The records of the topic that cannot be counted, with their first reason."""
     run = _parse_to_table(spark, tables_dir, "quarantine-records", trigger)
     return tables.read_quarantine(spark, f"{run}/rejected")
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each job holds once
+# the whole topic has been processed, however the topic is cut into micro-batches.
+
+STREAM_COMPANY_TOTALS_SQL = f"SELECT cik, count(*) AS visits FROM ({COUNTED_RECORDS_SQL}) GROUP BY cik"
+
+STREAM_SECOND_TOTALS_SQL = f"SELECT tod, count(*) AS visits FROM ({COUNTED_RECORDS_SQL}) GROUP BY tod"
+
+STREAM_SECOND_COMPANY_TOTALS_SQL = (
+    f"SELECT tod, cik, count(*) AS visits FROM ({COUNTED_RECORDS_SQL}) GROUP BY tod, cik"
+)
+
+LIVE_COUNTERS_SQL = f"""
+SELECT c.counter, v.member, v.visits
+FROM (SELECT cik AS member, count(*) AS visits FROM ({COUNTED_RECORDS_SQL}) GROUP BY cik) v,
+     (VALUES ('all'), ('now')) AS c(counter)
+UNION ALL
+SELECT 'time' AS counter, tod AS member, count(*) AS visits FROM ({COUNTED_RECORDS_SQL}) GROUP BY tod
+"""
+
+LIVE_COUNTERS_RESUME_SQL = f"""
+SELECT counter, member, CAST(sum(visits) AS BIGINT) AS visits FROM (
+  SELECT counter, member, visits FROM ({COUNTER_TOTALS_SQL})
+  UNION ALL
+  SELECT counter, member, visits FROM ({LIVE_COUNTERS_SQL})
+) GROUP BY counter, member
+"""
+
+STREAM_ALLTIME_LEADERBOARD_SQL = f"""
+SELECT CAST(rn AS INTEGER) AS rank, cik, visits FROM (
+  SELECT cik, visits, row_number() OVER (ORDER BY visits DESC, cik DESC) AS rn FROM ({STREAM_COMPANY_TOTALS_SQL})
+) WHERE rn <= 10
+"""
+
+STREAM_LIVE_VS_BASELINE_SQL = LIVE_VS_BASELINE_SQL
+
+STREAM_PARSE_TO_TABLE_SQL = f"""
+SELECT "partition", "offset", ip, log_date, tod, field3, cik, accession, extension, extra, "timestamp" AS ts
+FROM ({COUNTED_RECORDS_SQL})
+"""
+
+STREAM_QUARANTINE_RECORDS_SQL = f"""
+SELECT "partition", "offset", reason FROM ({PARSED_RECORDS_SQL}) WHERE reason IS NOT NULL
+"""
