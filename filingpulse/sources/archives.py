@@ -91,7 +91,7 @@ def _line_chunks(stream, size: int = CHUNK_BYTES) -> Iterator[tuple[int, bool, b
         yield line_no, False, carry
 
 
-def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expand(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     rows: dict[str, list] = {name: [] for name in _CHUNK_SCHEMA.names}
     held = 0
     for batch in batches:
@@ -107,7 +107,7 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             for member in members:
                 with archive.open(member) as stream:
-                    for first, terminated, chunk in _line_chunks(stream):
+                    for first, terminated, chunk in _line_chunks(stream, chunk_bytes):
                         rows["path"].append(path)
                         rows["member"].append(member.filename)
                         rows["first_line_no"].append(first)
@@ -142,19 +142,26 @@ def _problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(found, schema=_PROBLEM_SCHEMA)
 
 
-def archive_chunks(archives: DataFrame) -> DataFrame:
-    """``(path, member, first_line_no, terminated, chunk)``: log members inflated into line-aligned chunks."""
-    return archives.select("path", "content").mapInArrow(_expand, CHUNK_DDL)
+def archive_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``(path, member, first_line_no, terminated, chunk)``: log members inflated into line-aligned chunks.
+
+    A chunk holds about ``chunk_bytes`` of text (more only for a longer line).
+    """
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _expand(batches, chunk_bytes)
+
+    return archives.select("path", "content").mapInArrow(expand, CHUNK_DDL)
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
+def expand_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``(path, member, line_no, value)``: every line of every log member of readable archives.
 
     Members are UTF-8 text cut into lines at LF; a CR just before an LF is
     dropped; an empty piece after the last LF is not a line. Header and empty
     lines are kept. ``line_no`` counts from 1 within the member.
     """
-    chunks = archive_chunks(archives)
+    chunks = archive_chunks(archives, chunk_bytes)
     text = F.make_valid_utf8(F.col("chunk").cast("string"))
     lines = chunks.select(
         "path", "member", "first_line_no", "terminated", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
