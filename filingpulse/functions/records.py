@@ -27,21 +27,23 @@ def visit_line(
     Fields are ip, date (``yyyy-MM-dd``), tod, field3, cik, accession,
     extension and then the elements of ``extra``. Trailing null fields are
     left out; a null before a present field becomes an empty field, so cutting
-    the line at commas gives the fields back.
+    the line at commas gives the fields back. Elements of ``extra`` are kept
+    as they are, a null element as an empty field.
+
+    Built from ``CASE`` and array functions only, so it stays inside
+    whole-stage code generation.
     """
-    date_text = F.date_format(log_date, "yyyy-MM-dd")
-    fields = F.concat(
-        F.array(ip, date_text, tod, field3, cik, accession, extension),
-        F.coalesce(extra, F.array().cast("array<string>")),
-    )
-    # 1-based position of the last present field
-    last_present = F.aggregate(
-        F.sequence(F.lit(1), F.size(fields)),
-        F.lit(0),
-        lambda acc, i: F.when(F.get(fields, i - 1).isNotNull(), i).otherwise(acc),
-    )
-    kept = F.slice(fields, 1, last_present)
-    return F.array_join(F.transform(kept, lambda x: F.coalesce(x, F.lit(""))), ",")
+    # a date cast to text is ISO ``yyyy-MM-dd``, whatever the session time zone
+    fixed = [ip, log_date.cast("string"), tod, field3, cik, accession, extension]
+    extras = F.coalesce(extra, F.array().cast("array<string>"))
+    n_extra = F.size(extras)
+    # number of fixed fields up to the last present one
+    kept_fixed = F.lit(0)
+    for position, value in enumerate(fixed, start=1):
+        kept_fixed = F.when(value.isNotNull(), F.lit(position)).otherwise(kept_fixed)
+    kept = F.when(n_extra > 0, F.lit(len(fixed)) + n_extra).otherwise(kept_fixed)
+    fields = F.concat(F.array(*fixed), extras)
+    return F.array_join(F.slice(fields, 1, kept), ",", "")
 
 
 def restamp_line(line: Column, clock: Column) -> Column:
@@ -53,5 +55,5 @@ def restamp_line(line: Column, clock: Column) -> Column:
 
 
 def utf8_bytes(text: Column) -> Column:
-    """UTF-8 bytes of a text column."""
-    return F.encode(text, "UTF-8")
+    """UTF-8 bytes of a text column (Spark keeps text as UTF-8, so this is a plain cast)."""
+    return text.cast("binary")
