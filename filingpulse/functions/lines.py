@@ -33,6 +33,10 @@ DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A real time of day, 00:00:00 to 23:59:59.
 REAL_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
+# A whole valid line's prefix: any field 1, a date-shaped field 2, a real time in
+# field 3, any field 4 and the comma that starts field 5.
+VALID_LINE = r"^[^,]*,[0-9]{4}-[0-9]{2}-[0-9]{2},([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[^,]*,"
+
 # Failure reasons, in the order they are tested.
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_DATE = "bad_date"
@@ -62,6 +66,17 @@ def is_real_time(text: Column) -> Column:
     return F.coalesce(text.rlike(REAL_TIME), F.lit(False))
 
 
+def is_valid_line(line: Column) -> Column:
+    """True when a line has at least five fields, a real date in field 2 and a real time in field 3.
+
+    One anchored pattern and one date parse, without building the field
+    array, so a filter on validity stays cheap even when pushed down to the
+    scan. Agrees with :func:`failure_reason` being null.
+    """
+    date_field = F.split_part(line, F.lit(","), F.lit(2))
+    return F.coalesce(line.rlike(VALID_LINE) & F.try_to_date(date_field, "yyyy-MM-dd").isNotNull(), F.lit(False))
+
+
 def failure_reason(fields: Column) -> Column:
     """The first test a split line fails, or null when the line is valid."""
     return (
@@ -126,7 +141,8 @@ def with_visit_fields(df: DataFrame, line_col: str = "value") -> DataFrame:
     fields = "_fields"
     parsed = df.withColumn(fields, split_fields(F.col(line_col)))
     f = F.col(fields)
-    reason = failure_reason(f)
+    valid = is_valid_line(F.col(line_col))
+    reason = F.when(~valid, failure_reason(f))
     log_date = real_date(field(f, 2))
     tod = field(f, 3)
     return parsed.withColumns(
@@ -141,8 +157,8 @@ def with_visit_fields(df: DataFrame, line_col: str = "value") -> DataFrame:
             "extension": field(f, 7),
             "extra": F.slice(f, 8, F.greatest(F.size(f) - 7, F.lit(0))),
             "reason": reason,
-            "valid": reason.isNull(),
-            "ts": F.when(reason.isNull(), visit_ts(log_date, tod)),
+            "valid": valid,
+            "ts": F.when(valid, visit_ts(log_date, tod)),
         }
     ).drop(fields)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from filingpulse.functions.lines import is_real_time
 from filingpulse.operators import compare, leaderboard
 from filingpulse.plans.live import stored_baseline
+from filingpulse.session import run_folder
 from filingpulse.sources import counters, tables
 
 COUNTER_INCREMENTS = "counter_increments"
@@ -54,9 +55,21 @@ def seconds_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.chart_series(compare.live_vs_baseline(live, baseline), x="tod")
 
 
+def staged_live_time_totals(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Live totals per second written once (at most 86,400 rows) and read back.
+
+    Pairing by position reads the live seconds three times (numbering, hour
+    offsets, their count); staging them keeps the counter store from being
+    aggregated three times.
+    """
+    out = f"{run_folder(spark, name)}/live-seconds"
+    live_time_totals(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(out)
+    return spark.read.schema("tod string, visits bigint").parquet(out)
+
+
 def seconds_chart_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart series as the dashboard draws them: scaled bands paired with live seconds by list position."""
-    live = live_time_totals(spark, tables_dir)
+    live = staged_live_time_totals(spark, tables_dir, "seconds-chart-positional")
     baseline = compare.scale_bands(stored_baseline(spark, tables_dir, "seconds-chart-positional"))
     return compare.chart_series(compare.live_vs_baseline_positional(live, baseline), x="pos")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse import schema
-from filingpulse.functions.lines import with_visit_fields
+from filingpulse.functions.lines import is_valid_line, with_visit_fields
 from filingpulse.functions.records import restamp_line, utf8_bytes, visit_line
 
 NULL_VALUE = "null_value"
@@ -70,10 +70,12 @@ def with_record_fields(records: DataFrame) -> DataFrame:
     """
     with_line = records.withColumn("_line", F.col("value").cast("string"))
     parsed = with_visit_fields(with_line, "_line")
-    reason = record_reason(F.col("value"), F.col("_line"), F.col("reason"))
+    line = F.col("_line")
+    valid = F.coalesce(F.col("value").isNotNull() & F.is_valid_utf8(line) & is_valid_line(line), F.lit(False))
+    reason = F.when(~valid, record_reason(F.col("value"), line, F.col("reason")))
     return (
-        parsed.withColumn("reason", reason)
-        .withColumn("valid", F.col("reason").isNull())
+        parsed.withColumn("valid", valid)
+        .withColumn("reason", reason)
         .withColumn("ts", F.when(F.col("valid"), F.col("timestamp")))
         .drop("_line")
     )

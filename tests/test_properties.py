@@ -95,3 +95,22 @@ def test_counts_add_up_whatever_the_partitioning(spark, lines):
         assert (counts.visits_by_second(spread).agg(F.sum("visits")).first()[0] or 0) == valid
     split = df.select(F.size(split_fields(F.col("value"))).alias("n"))
     assert split.where(F.col("n") < 0).count() == 0
+
+
+LINE_PARTS = st.sampled_from(
+    ["192.0.2.1", "", " ", "2017-06-01", "2017-02-30", "2017-1-05", "20170105", "00:00:00", "23:59:59", "24:00:00",
+     "12:60:00", "7:05:00", "0.0", "42.0", '"7', '8"', "x.htm", "ip", "date", "time"]
+)
+
+
+@SETTINGS
+@given(lines=st.lists(st.lists(LINE_PARTS, min_size=0, max_size=9).map(",".join), min_size=1, max_size=60))
+def test_fast_validity_agrees_with_reasons(spark, lines):
+    from filingpulse.functions.lines import failure_reason, is_valid_line
+
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    rows = df.select(
+        is_valid_line(F.col("value")).alias("fast"), failure_reason(split_fields(F.col("value"))).alias("reason")
+    ).collect()
+    for line, r in zip(lines, rows):
+        assert r["fast"] == (r["reason"] is None), line
