@@ -37,10 +37,15 @@ def topic_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int |
 
 
 def _running_totals(spark: SparkSession, tables_dir: str, keys, name: str, trigger: dict | None) -> DataFrame:
+    return running_totals_over(spark, topic_stream(spark, tables_dir), keys, name, trigger)
+
+
+def running_totals_over(
+    spark: SparkSession, records: DataFrame, keys, name: str = "running-totals", trigger: dict | None = None
+) -> DataFrame:
+    """Run stateful counts per ``keys`` over a stream of topic records until caught up; the final totals."""
     run = run_folder(spark, name)
-    query = totals.start_running_counts(
-        topic_stream(spark, tables_dir), keys, f"{run}/totals", f"{run}/checkpoint", trigger or CATCH_UP_TRIGGER
-    )
+    query = totals.start_running_counts(records, keys, f"{run}/totals", f"{run}/checkpoint", trigger or CATCH_UP_TRIGGER)
     run_to_end(query)
     return totals.read_totals(spark, f"{run}/totals", keys)
 
@@ -62,11 +67,15 @@ def stream_second_company_totals(spark: SparkSession, tables_dir: str, trigger:
 
 def live_counters(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """Count the topic into the counter store and read the totals of every counter."""
+    return live_counters_over(spark, topic_stream(spark, tables_dir), trigger)
+
+
+def live_counters_over(spark: SparkSession, records: DataFrame, trigger: dict | None = None) -> DataFrame:
+    """Count a stream of topic records into a new counter store and read the totals of every counter."""
     run = run_folder(spark, "live-counters")
     store = f"{run}/counters"
     query = start_live_counters(
-        topic_stream(spark, tables_dir), store, f"{run}/rejected", f"{run}/checkpoint", "live",
-        trigger or CATCH_UP_TRIGGER,
+        records, store, f"{run}/rejected", f"{run}/checkpoint", "live", trigger or CATCH_UP_TRIGGER
     )
     run_to_end(query)
     return counters.counter_totals(counters.read_counter_store(spark, store), writer_keys=("writer",))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filingpulse import schema
-from filingpulse.functions.lines import split_fields, visits_of, with_visit_fields
+from filingpulse.functions.lines import failure_reason, is_valid_line, split_fields, visits_of, with_visit_fields
 from filingpulse.operators import counts, percentiles
 from filingpulse.sources.topic import visits_to_records
 
@@ -106,8 +106,6 @@ LINE_PARTS = st.sampled_from(
 @SETTINGS
 @given(lines=st.lists(st.lists(LINE_PARTS, min_size=0, max_size=9).map(",".join), min_size=1, max_size=60))
 def test_fast_validity_agrees_with_reasons(spark, lines):
-    from filingpulse.functions.lines import failure_reason, is_valid_line
-
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     rows = df.select(
         is_valid_line(F.col("value")).alias("fast"), failure_reason(split_fields(F.col("value"))).alias("reason")
