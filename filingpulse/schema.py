@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -85,5 +84,3 @@ BASELINE = StructType(
         StructField("p95", DoubleType()),
     ]
 )
-
-PARSED_LINE_EXTRA = StructType([StructField("valid", BooleanType()), StructField("reason", StringType())])

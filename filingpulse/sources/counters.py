@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from filingpulse import schema
 
@@ -57,8 +58,8 @@ def write_counter_batch(rows: DataFrame, root: str, writer: str, batch_id: int)
 
 def read_counter_store(spark: SparkSession, root: str) -> DataFrame:
     """All stored increments with their ``writer`` (``counter, batch_id, member, increment, written_at, writer``)."""
-    ddl = schema.COUNTER_INCREMENTS.simpleString()[len("struct<") : -1].replace(":", " ")
-    return spark.read.schema(f"{ddl}, writer string").parquet(root)
+    stored = StructType([*schema.COUNTER_INCREMENTS.fields, StructField("writer", StringType())])
+    return spark.read.schema(stored).parquet(root)
 
 
 def counter_totals(increments: DataFrame, writer_keys: Sequence[str] = ()) -> DataFrame:

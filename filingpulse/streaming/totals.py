@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filingpulse.operators import counts
 from filingpulse.streaming.common import counted_visits, latest_per_key, read_batches, start, write_batch
 
 # Keys of each running total.
@@ -26,14 +25,7 @@ SECOND_COMPANY_KEYS = ("tod", "cik")
 
 def running_counts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stateful count of counted visits per ``keys`` (a streaming DataFrame)."""
-    visits = counted_visits(records)
-    if tuple(keys) == COMPANY_KEYS:
-        return counts.visits_by_company(visits)
-    if tuple(keys) == SECOND_KEYS:
-        return counts.visits_by_second(visits)
-    if tuple(keys) == SECOND_COMPANY_KEYS:
-        return counts.visits_by_second_company(visits)
-    return visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"))
+    return counted_visits(records).groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"))
 
 
 def start_running_counts(
