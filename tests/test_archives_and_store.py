@@ -7,7 +7,8 @@ import io
 import os
 import zipfile
 
-from golden import PERCENTILE_CELLS, percentile_lines
+import pytest
+from golden import PERCENTILE_BANDS, PERCENTILE_CELLS, percentile_lines
 from pyspark.sql import functions as F
 
 from filingpulse import schema
@@ -152,3 +153,24 @@ def test_read_archive_files_from_storage(spark, scratch):
             fh.write(content)
     df = tables.read_archive_files(spark, f"{scratch}/zips/*/*/*.zip")
     assert archives.expand_archives(df).count() == 35
+
+
+def test_text_files_give_the_same_baseline_as_the_lines_table(spark, scratch):
+    from filingpulse.plans.files import history_baseline_from_text_files, text_file_lines
+
+    lines = percentile_lines()
+    os.makedirs(f"{scratch}/daily")
+    by_day: dict[str, list[str]] = {}
+    for line in ["ip,date,time,zone,cik", *lines]:
+        by_day.setdefault(line.split(",")[1], []).append(line)
+    for day, day_lines in by_day.items():
+        with open(f"{scratch}/daily/log{day}.csv", "w") as fh:
+            fh.write("\n".join(day_lines) + "\n")
+    scanned = text_file_lines(spark, f"{scratch}/daily/*.csv")
+    assert scanned.count() == len(lines) + 1
+    assert scanned.where(F.col("file_name").endswith(".csv")).count() == len(lines) + 1
+    baseline = history_baseline_from_text_files(spark, f"{scratch}/daily/*.csv")
+    got = {r["tod"]: (r["p25"], r["p75"], r["p95"]) for r in baseline.collect()}
+    assert set(got) == set(PERCENTILE_BANDS)
+    for tod, bands in PERCENTILE_BANDS.items():
+        assert got[tod] == pytest.approx(bands), tod

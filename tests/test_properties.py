@@ -112,3 +112,14 @@ def test_fast_validity_agrees_with_reasons(spark, lines):
     ).collect()
     for line, r in zip(lines, rows):
         assert r["fast"] == (r["reason"] is None), line
+
+
+@SETTINGS
+@given(seconds=st.sets(st.integers(0, 86399), max_size=200))
+def test_time_positions_equal_sorted_order(spark, seconds):
+    from filingpulse.operators.compare import time_positions
+
+    tods = sorted(f"{s // 3600:02d}:{s % 3600 // 60:02d}:{s % 60:02d}" for s in seconds)
+    df = spark.createDataFrame([(t,) for t in tods], "tod string")
+    got = sorted((r["pos"], r["tod"]) for r in time_positions(df).collect())
+    assert got == list(enumerate(tods))
