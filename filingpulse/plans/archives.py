@@ -13,6 +13,14 @@ from filingpulse.sources import archives, baseline_table, store, tables
 
 LOG_ARCHIVES = "log_archives"
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "expand_zip_lines",
+    "unreadable_archives",
+    "history_baseline_from_archives",
+    "land_zip_archives",
+)
+
 
 def log_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_archive_table(spark, tables.table_path(tables_dir, LOG_ARCHIVES))
@@ -50,7 +58,7 @@ def stage_archive_lines(archive_df: DataFrame, path: str) -> DataFrame:
 
 
 def history_baseline_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original batch flow after download: archives to lines to the stored baseline."""
+    """The batch flow after download: archives to lines to the stored baseline."""
     run = run_folder(spark, "baseline-archives")
     archive_df = log_archives(spark, tables_dir)
     write_problems(archive_df, f"{run}/unreadable")

@@ -17,6 +17,14 @@ from filingpulse.sources import counters, tables
 
 COUNTER_INCREMENTS = "counter_increments"
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "counter_totals",
+    "leaderboard_page",
+    "seconds_chart",
+    "seconds_chart_positional",
+)
+
 
 def stored_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_counter_increments(spark, tables.table_path(tables_dir, COUNTER_INCREMENTS))

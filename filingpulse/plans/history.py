@@ -19,6 +19,25 @@ from filingpulse.sources import baseline_table, store, tables, topic
 
 ACCESS_LOG = "access_log"
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "visits_by_date_second",
+    "visits_by_second",
+    "visits_by_company",
+    "visits_by_second_company",
+    "daily_counts_by_second",
+    "second_baseline",
+    "hourly_percentiles",
+    "approx_second_percentiles",
+    "top_companies",
+    "top_companies_recent",
+    "archive_manifest",
+    "history_to_records",
+    "visits_in_day_range",
+    "day_range_baseline",
+    "history_baseline_from_landed",
+)
+
 
 def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_visits(spark, tables.table_path(tables_dir, ACCESS_LOG))

@@ -19,6 +19,16 @@ from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, relational, store, tables, topic
 
 LOG_LINES = "log_lines"
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "parse_log_lines",
+    "quarantine_invalid_lines",
+    "history_baseline_from_lines",
+    "land_csv_days",
+    "refresh_baseline_after_landing",
+    "replay_to_topic",
+)
 PARSED_COLUMNS = [
     "file_name",
     "line_no",

@@ -18,6 +18,14 @@ from filingpulse.sources import baseline_table, tables, topic
 
 LOG_MESSAGES = "log_messages"
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "live_vs_baseline",
+    "live_seconds_above_p95",
+    "hourly_live_vs_baseline",
+    "recent_window_leaders",
+)
+
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_topic_table(spark, tables.table_path(tables_dir, LOG_MESSAGES))

@@ -28,6 +28,21 @@ from filingpulse.streaming import compare, leaderboards, tables, totals
 from filingpulse.streaming.common import CATCH_UP_TRIGGER, run_to_end
 from filingpulse.streaming.counters import start_live_counters
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "live_counters",
+    "live_counters_resume",
+    "stream_company_totals",
+    "stream_second_totals",
+    "stream_second_company_totals",
+    "stream_recent_counts",
+    "stream_alltime_leaderboard",
+    "stream_recent_leaderboard",
+    "stream_live_vs_baseline",
+    "stream_parse_to_table",
+    "stream_quarantine_records",
+)
+
 
 def topic_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The live topic's file form in the tables folder, as a stream from its first record."""
