@@ -2,11 +2,13 @@
 
 Three counters are kept: ``all`` and ``now`` by company key, ``time`` by
 second of the day. Every micro-batch writes its counts as rows
-``(counter, batch_id, member, increment, written_at)`` into its own folder
-``writer=<name>/batch_id=<n>``, replacing that folder, so writing a batch again
-(a retry after a failure) changes nothing. A counter's value is the sum of its
-increments, where rows of one writer that share counter, batch and member are
-one write and count once.
+``(counter, member, increment, written_at)`` into its own folder below
+``writer=<name>``, replacing that folder, so writing a batch again (a retry
+after a failure) changes nothing. Once per epoch of batches the writer folds
+everything so far into a snapshot of totals, so reads stay bounded however
+long the job runs. A counter's value is the sum of its increments, where rows
+of one writer that share counter, batch and member are one write and count
+once.
 """
 
 from __future__ import annotations
@@ -15,9 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from filingpulse import schema
+from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore
 
 COMPANY_COUNTERS = ("all", "now")
 TIME_COUNTER = "time"
@@ -44,22 +45,45 @@ def counter_rows(valid_visits: DataFrame) -> DataFrame:
     return counts.select(F.explode(names).alias("counter"), "member", "increment")
 
 
-def write_counter_batch(rows: DataFrame, root: str, writer: str, batch_id: int) -> None:
-    """Store one micro-batch's counter rows under ``root``, replacing that batch's earlier copy."""
+STORE_DDL = "counter string, member string, increment double, written_at timestamp"
+# batch id of the rows a snapshot folds earlier batches into
+SNAPSHOT_BATCH = -1
+
+
+def counter_store(root: str, writer: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    """One writer's increments below ``root/writer=<writer>``, folded into totals once per epoch."""
+    return BatchStore(f"{root}/writer={writer}", STORE_DDL, fold_increments, epoch_batches)
+
+
+def fold_increments(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Totals per counter and member over a snapshot and later batches, as one snapshot batch of increments."""
+    columns = ["counter", "member", "increment", "written_at", "batch_id"]
+    both = rows.select(*columns) if previous is None else previous.select(*columns).unionByName(rows.select(*columns))
+    once = both.groupBy("counter", "member", "batch_id").agg(
+        F.max("increment").alias("increment"), F.max("written_at").alias("written_at")
+    )
+    totals = once.groupBy("counter", "member").agg(
+        F.sum("increment").alias("increment"), F.max("written_at").alias("written_at")
+    )
+    return totals.withColumn("batch_id", F.lit(SNAPSHOT_BATCH).cast("long")).select(*columns)
+
+
+def write_counter_batch(
+    rows: DataFrame, root: str, writer: str, batch_id: int, epoch_batches: int = DEFAULT_EPOCH_BATCHES
+) -> None:
+    """Store one micro-batch's counter rows, replacing that batch's earlier copy."""
     out = rows.select(
         "counter",
-        F.lit(batch_id).cast("long").alias("batch_id"),
         "member",
         F.col("increment").cast("double").alias("increment"),
         F.current_timestamp().alias("written_at"),
     )
-    out.coalesce(1).write.mode("overwrite").parquet(f"{root}/writer={writer}/batch_id={batch_id}")
+    counter_store(root, writer, epoch_batches).write(out, batch_id, files=1)
 
 
-def read_counter_store(spark: SparkSession, root: str) -> DataFrame:
-    """All stored increments with their ``writer`` (``counter, batch_id, member, increment, written_at, writer``)."""
-    stored = StructType([*schema.COUNTER_INCREMENTS.fields, StructField("writer", StringType())])
-    return spark.read.schema(stored).parquet(root)
+def read_counter_store(spark: SparkSession, root: str, writer: str) -> DataFrame:
+    """A writer's increments (``counter, member, increment, written_at, batch_id``): newest snapshot and later batches."""
+    return counter_store(root, writer).rows(spark)
 
 
 def counter_totals(increments: DataFrame, writer_keys: Sequence[str] = ()) -> DataFrame:

@@ -1,19 +1,19 @@
 """Building blocks shared by the streaming jobs.
 
-Every job writes each micro-batch into its own folder ``batch_id=<n>`` below
-its output root, replacing that folder. Spark commits a batch to the
-checkpoint only after the write returns, so a batch that is run again after a
-failure or a restart overwrites its own folder and nothing is counted twice.
+Every job writes each micro-batch through ``foreachBatch`` into its own folder
+(:mod:`filingpulse.streaming.batches`), replacing that folder. Spark commits a
+batch to the checkpoint only after the write returns, so a batch that is run
+again after a failure or a restart overwrites its own folder and nothing is
+counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from filingpulse.sources.topic import with_record_fields
 
@@ -30,28 +30,6 @@ def counted_visits(records: DataFrame) -> DataFrame:
     return with_record_fields(records).where(F.col("valid"))
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int, files: int | None = None) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``root``, with their ``batch_id``.
-
-    A root that no batch has written to yet reads as an empty table.
-    """
-    full = f"{ddl}, batch_id bigint"
-    try:
-        return spark.read.schema(full).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For every key, the values of its row from the highest ``batch_id``.
 

@@ -11,23 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.operators import compare
-from filingpulse.streaming.common import latest_per_key, read_batches, start, write_batch
+from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore, latest_fold
+from filingpulse.streaming.common import latest_per_key, start
 from filingpulse.streaming.totals import SECOND_KEYS, running_counts
 
 COMPARISON_DDL = "tod string, visits bigint, p25 double, p75 double, p95 double"
+VALUES = ("visits", "p25", "p75", "p95")
+
+
+def comparison_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    return BatchStore(root, COMPARISON_DDL, latest_fold(("tod",), VALUES), epoch_batches)
 
 
 def start_live_vs_baseline(
-    records: DataFrame, baseline: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame,
+    baseline: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
     """Keep ``(tod, visits, p25, p75, p95)`` current under ``root`` after every micro-batch."""
+    store = comparison_store(root, epoch_batches)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(compare.live_vs_baseline(batch, baseline), root, batch_id)
+        store.write(compare.live_vs_baseline(batch, baseline), batch_id)
 
     return start(running_counts(records, SECOND_KEYS), write, checkpoint, "update", trigger)
 
 
 def read_live_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The current comparison: the latest row of every live second."""
-    return latest_per_key(read_batches(spark, root, COMPARISON_DDL), ["tod"], ["visits", "p25", "p75", "p95"])
+    return latest_per_key(comparison_store(root).rows(spark), ["tod"], list(VALUES))

@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.sources import counters
 from filingpulse.sources.topic import with_record_fields
-from filingpulse.streaming.common import start, write_batch
+from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore
+from filingpulse.streaming.common import start
 
 QUARANTINE_COLUMNS = ["partition", "offset", "reason"]
+QUARANTINE_DDL = "partition int, offset bigint, reason string"
 
 
 def start_live_counters(
@@ -28,6 +30,7 @@ def start_live_counters(
     checkpoint: str,
     writer: str = "live",
     trigger: dict | None = None,
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
     """Count the live topic into the counter store, one set of increments per micro-batch.
 
@@ -35,14 +38,14 @@ def start_live_counters(
     never mix with those of another run.
     """
     parsed = with_record_fields(records)
+    quarantine = BatchStore(quarantine_root, QUARANTINE_DDL)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             valid = batch.where(F.col("valid"))
-            counters.write_counter_batch(counters.counter_rows(valid), store_root, writer, batch_id)
-            rejected = batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
-            write_batch(rejected, quarantine_root, batch_id, files=1)
+            counters.write_counter_batch(counters.counter_rows(valid), store_root, writer, batch_id, epoch_batches)
+            quarantine.write(batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), batch_id, files=1)
         finally:
             batch.unpersist()
 

@@ -93,7 +93,7 @@ def live_counters_over(spark: SparkSession, records: DataFrame, trigger: dict |
         records, store, f"{run}/rejected", f"{run}/checkpoint", "live", trigger or CATCH_UP_TRIGGER
     )
     run_to_end(query)
-    return counters.counter_totals(counters.read_counter_store(spark, store), writer_keys=("writer",))
+    return counters.counter_totals(counters.read_counter_store(spark, store, "live"))
 
 
 def live_counters_resume(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -105,7 +105,8 @@ def live_counters_resume(spark: SparkSession, tables_dir: str, trigger: dict | N
         trigger or CATCH_UP_TRIGGER,
     )
     run_to_end(query)
-    return counters.combined_counter_totals([stored_counters(spark, tables_dir), counters.read_counter_store(spark, store)])
+    resumed = counters.read_counter_store(spark, store, "resumed")
+    return counters.combined_counter_totals([stored_counters(spark, tables_dir), resumed])
 
 
 def stream_alltime_leaderboard(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:

@@ -14,18 +14,13 @@ companies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.operators import counts, leaderboard, windows
-from filingpulse.streaming.common import (
-    counted_visits,
-    latest_per_key,
-    read_batches,
-    start,
-    write_batch,
-)
+from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore, latest_fold, newest_batch_fold
+from filingpulse.streaming.common import counted_visits, latest_per_key, start
 
 DEFAULT_LATENESS = "30 seconds"
 WINDOW_KEYS = ("window_start", "window_end", "cik")
@@ -34,23 +29,39 @@ BOARD_DDL = "window_start timestamp, window_end timestamp, rank int, cik string,
 ALLTIME_DDL = "rank int, cik string, visits bigint"
 
 
+def alltime_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    return BatchStore(root, ALLTIME_DDL, newest_batch_fold(), epoch_batches)
+
+
+def counts_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    return BatchStore(root, COUNTS_DDL, latest_fold(WINDOW_KEYS, ("visits",)), epoch_batches)
+
+
+def boards_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    return BatchStore(root, BOARD_DDL, newest_batch_fold(("window_start",)), epoch_batches)
+
+
 def start_alltime_leaderboard(
-    records: DataFrame, root: str, checkpoint: str, k: int = leaderboard.DEFAULT_K, trigger: dict | None = None
+    records: DataFrame,
+    root: str,
+    checkpoint: str,
+    k: int = leaderboard.DEFAULT_K,
+    trigger: dict | None = None,
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
     """Store the all-time top ``k`` after every micro-batch under ``root``."""
     totals = counts.visits_by_company(counted_visits(records))
+    store = alltime_store(root, epoch_batches)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(leaderboard.rank_companies(batch, k).select("rank", "cik", "visits"), root, batch_id, files=1)
+        store.write(leaderboard.rank_companies(batch, k).select("rank", "cik", "visits"), batch_id, files=1)
 
     return start(totals, write, checkpoint, "complete", trigger)
 
 
 def read_alltime_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The board stored by the latest micro-batch."""
-    boards = read_batches(spark, root, ALLTIME_DDL)
-    newest = boards.select(F.max("batch_id")).scalar()
-    return boards.where(F.col("batch_id") == newest).select("rank", "cik", "visits")
+    return newest_batch_fold()(None, alltime_store(root).rows(spark)).select("rank", "cik", "visits")
 
 
 def recent_counts(
@@ -72,18 +83,20 @@ def start_recent_counts(
     slide: str = windows.DEFAULT_SLIDE,
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
     """Store the changed window counts of every micro-batch under ``root``."""
+    store = counts_store(root, epoch_batches)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        store.write(batch, batch_id)
 
     return start(recent_counts(records, span, slide, lateness), write, checkpoint, "update", trigger)
 
 
 def read_recent_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current count of every window and company."""
-    return latest_per_key(read_batches(spark, root, COUNTS_DDL), WINDOW_KEYS, ["visits"])
+    return latest_per_key(counts_store(root).rows(spark), WINDOW_KEYS, ["visits"])
 
 
 def start_recent_leaderboard(
@@ -96,27 +109,32 @@ def start_recent_leaderboard(
     slide: str = windows.DEFAULT_SLIDE,
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
     """Keep the top ``k`` of every recent window current.
 
     Each micro-batch stores its changed window counts, then re-ranks only the
-    windows it changed. Stored counts are read within the batch's window range,
-    so Parquet statistics skip the files of older windows.
+    windows it changed. Stored counts are read from the newest snapshot and
+    later batches, within the batch's window range, so Parquet statistics skip
+    the files of older windows.
     """
+    window_counts = counts_store(counts_root, epoch_batches)
+    boards = boards_store(boards_root, epoch_batches)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch, counts_root, batch_id)
+            window_counts.write(batch, batch_id)
             span_row = batch.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
             if span_row is None or span_row["lo"] is None:
+                boards.write(batch.sparkSession.createDataFrame([], BOARD_DDL), batch_id)
                 return
             changed = batch.select("window_start").distinct()
-            stored = read_batches(batch.sparkSession, counts_root, COUNTS_DDL).where(
+            stored = window_counts.rows(batch.sparkSession).where(
                 F.col("window_start").between(span_row["lo"], span_row["hi"])
             )
             current = latest_per_key(stored, WINDOW_KEYS, ["visits"]).join(changed, "window_start", "left_semi")
-            write_batch(windows.window_leaders(current, k), boards_root, batch_id)
+            boards.write(windows.window_leaders(current, k), batch_id)
         finally:
             batch.unpersist()
 
@@ -125,10 +143,7 @@ def start_recent_leaderboard(
 
 def read_recent_leaderboard(spark: SparkSession, boards_root: str) -> DataFrame:
     """For every window, the board from the latest micro-batch that changed it."""
-    boards = read_batches(spark, boards_root, BOARD_DDL)
-    newest = F.max("batch_id").over(Window.partitionBy("window_start"))
-    return (
-        boards.withColumn("_newest", newest)
-        .where(F.col("batch_id") == F.col("_newest"))
-        .select("window_start", "window_end", "rank", "cik", "visits")
+    rows = boards_store(boards_root).rows(spark)
+    return newest_batch_fold(("window_start",))(None, rows).select(
+        "window_start", "window_end", "rank", "cik", "visits"
     )

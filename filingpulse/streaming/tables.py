@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.sources.topic import with_record_fields
-from filingpulse.streaming.common import read_batches, start, write_batch
+from filingpulse.streaming.batches import BatchStore
+from filingpulse.streaming.common import start
 
 VISIT_TABLE_COLUMNS = [
     "partition",
@@ -40,12 +41,13 @@ def start_parse_to_table(
 ) -> StreamingQuery:
     """Parse the topic continuously into a visit table and a quarantine table."""
     parsed = with_record_fields(records)
+    visits, rejected = BatchStore(table_root, VISIT_TABLE_DDL), BatchStore(quarantine_root, QUARANTINE_DDL)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch.where(F.col("valid")).select(*VISIT_TABLE_COLUMNS), table_root, batch_id)
-            write_batch(batch.where(~F.col("valid")).select("partition", "offset", "reason"), quarantine_root, batch_id)
+            visits.write(batch.where(F.col("valid")).select(*VISIT_TABLE_COLUMNS), batch_id)
+            rejected.write(batch.where(~F.col("valid")).select("partition", "offset", "reason"), batch_id, files=1)
         finally:
             batch.unpersist()
 
@@ -53,8 +55,8 @@ def start_parse_to_table(
 
 
 def read_visit_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_batches(spark, table_root, VISIT_TABLE_DDL).select(*VISIT_TABLE_COLUMNS)
+    return BatchStore(table_root, VISIT_TABLE_DDL).rows(spark).select(*VISIT_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    return read_batches(spark, quarantine_root, QUARANTINE_DDL).select("partition", "offset", "reason")
+    return BatchStore(quarantine_root, QUARANTINE_DDL).rows(spark).select("partition", "offset", "reason")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filingpulse.streaming.common import counted_visits, latest_per_key, read_batches, start, write_batch
+from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore, latest_fold
+from filingpulse.streaming.common import counted_visits, latest_per_key, start
 
 # Keys of each running total.
 COMPANY_KEYS = ("cik",)
@@ -28,18 +29,29 @@ def running_counts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted_visits(records).groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"))
 
 
+def totals_store(root: str, keys: Sequence[str], epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    """Where running counts per ``keys`` are kept: changed keys per batch, folded per epoch."""
+    ddl = ", ".join([f"{k} string" for k in keys] + ["visits bigint"])
+    return BatchStore(root, ddl, latest_fold(tuple(keys), ("visits",)), epoch_batches)
+
+
 def start_running_counts(
-    records: DataFrame, keys: Sequence[str], root: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame,
+    keys: Sequence[str],
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
     """Keep running counts per ``keys`` current under ``root`` after every micro-batch."""
+    store = totals_store(root, keys, epoch_batches)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        store.write(batch, batch_id)
 
     return start(running_counts(records, keys), write, checkpoint, "update", trigger)
 
 
 def read_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """Current totals ``(*keys, visits)`` from the rows the running query wrote."""
-    ddl = ", ".join([f"{k} string" for k in keys] + ["visits bigint"])
-    return latest_per_key(read_batches(spark, root, ddl), keys, ["visits"])
+    return latest_per_key(totals_store(root, keys).rows(spark), keys, ["visits"])

@@ -59,7 +59,7 @@ def test_company_and_second_totals(spark, scratch):
     assert by_cik == {("10.0",): 3, ("20.0",): 3, ("30.0",): 2}
     by_tod = run_totals(spark, topic, ("tod",), f"{scratch}/t", f"{scratch}/tc")
     assert by_tod == {("00:00:01",): 3, ("00:00:02",): 3, ("00:00:11",): 1, ("00:00:12",): 1}
-    assert len(os.listdir(f"{scratch}/c")) >= 3
+    assert len([n for n in os.listdir(f"{scratch}/c/batches/epoch=0") if n.startswith("batch_id=")]) == 3
 
 
 def test_totals_survive_restart(spark, scratch):
@@ -79,14 +79,14 @@ def test_live_counters_idempotent_and_resumable(spark, scratch):
     run_to_end(start_live_counters(stream(spark, topic), store, rejected, ckpt, "w", CATCH_UP_TRIGGER))
     write_topic_files(topic, STREAM_BATCHES[2:], first_file=2)
     run_to_end(start_live_counters(stream(spark, topic), store, rejected, ckpt, "w", CATCH_UP_TRIGGER))
-    stored = counters.read_counter_store(spark, store)
+    stored = counters.read_counter_store(spark, store, "w")
     # write batch 1 again, as a retry after a failure would
-    rows = stored.where("batch_id = 1 AND writer = 'w'").select("counter", "member", "increment").collect()
+    rows = stored.where("batch_id = 1").select("counter", "member", "increment").collect()
     again = spark.createDataFrame(rows, "counter string, member string, increment double")
     counters.write_counter_batch(again, store, "w", 1)
     got = {
         (r["counter"], r["member"]): r["visits"]
-        for r in counters.counter_totals(counters.read_counter_store(spark, store), ("writer",)).collect()
+        for r in counters.counter_totals(counters.read_counter_store(spark, store, "w")).collect()
     }
     for board in ("all", "now"):
         assert got[(board, "10.0")] == 3 and got[(board, "20.0")] == 3 and got[(board, "30.0")] == 2
@@ -138,7 +138,7 @@ def test_alltime_board_after_every_batch(spark, scratch):
     run_to_end(leaderboards.start_alltime_leaderboard(stream(spark, topic), root, f"{scratch}/ckpt", trigger=CATCH_UP_TRIGGER))
     board = leaderboards.read_alltime_leaderboard(spark, root).orderBy("rank").collect()
     assert [(r["rank"], r["cik"], r["visits"]) for r in board] == [(1, "20.0", 3), (2, "10.0", 3), (3, "30.0", 2)]
-    assert len([n for n in os.listdir(root) if n.startswith("batch_id=")]) == 3
+    assert len(os.listdir(f"{root}/batches/epoch=0")) >= 3
 
 
 def test_stream_comparison_and_parsed_table(spark, scratch):
@@ -183,3 +183,38 @@ def test_quarantine_reasons(spark, scratch):
     got = {r["offset"]: r["reason"] for r in tables.read_quarantine(spark, f"{scratch}/q").collect()}
     assert got == {0: "null_value", 1: "not_utf8", 2: "bad_date", 3: "too_few_fields", 4: "bad_time"}
     assert tables.read_visit_table(spark, f"{scratch}/v").count() == 1
+
+
+def test_snapshots_keep_results_and_bound_reads(spark, scratch):
+    topic = f"{scratch}/topic"
+    write_topic_files(topic, STREAM_BATCHES)
+    store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
+    run_to_end(
+        start_live_counters(stream(spark, topic), store, f"{scratch}/rej", ckpt, "w", CATCH_UP_TRIGGER, epoch_batches=2)
+    )
+    assert os.path.isdir(f"{store}/writer=w/snapshots/epoch=0")
+    increments = counters.read_counter_store(spark, store, "w")
+    # the snapshot stands for batches 0 and 1; only batch 2 is read besides it
+    assert {r["batch_id"] for r in increments.select("batch_id").distinct().collect()} == {-1, 2}
+    got = {(r["counter"], r["member"]): r["visits"] for r in counters.counter_totals(increments).collect()}
+    assert got[("all", "10.0")] == 3 and got[("all", "20.0")] == 3 and got[("all", "30.0")] == 2
+    assert got[("time", "00:00:01")] == 3
+
+    totals_root = f"{scratch}/totals"
+    run_to_end(
+        totals.start_running_counts(
+            stream(spark, topic), ("cik",), totals_root, f"{scratch}/ck2", CATCH_UP_TRIGGER, epoch_batches=1
+        )
+    )
+    assert os.path.isdir(f"{totals_root}/snapshots/epoch=2")
+    got_totals = {r["cik"]: r["visits"] for r in totals.read_totals(spark, totals_root, ("cik",)).collect()}
+    assert got_totals == {"10.0": 3, "20.0": 3, "30.0": 2}
+
+    boards_root = f"{scratch}/boards"
+    run_to_end(
+        leaderboards.start_alltime_leaderboard(
+            stream(spark, topic), boards_root, f"{scratch}/ck3", trigger=CATCH_UP_TRIGGER, epoch_batches=2
+        )
+    )
+    board = leaderboards.read_alltime_leaderboard(spark, boards_root).orderBy("rank").collect()
+    assert [(r["rank"], r["cik"], r["visits"]) for r in board] == [(1, "20.0", 3), (2, "10.0", 3), (3, "30.0", 2)]
