@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse.functions.lines import visits_of, with_visit_fields
-from filingpulse.operators import percentiles
+from filingpulse.operators import counts, percentiles
 from filingpulse.plans.history import access_log
 from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, relational, store, tables, topic
@@ -103,16 +103,28 @@ def land_csv_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_baseline_after_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land new daily lines, then rebuild and store the baseline over the refreshed history."""
+    """Land new daily lines, then rebuild and store the baseline over the refreshed history.
+
+    Both the visit store and the daily-count store start from the landed
+    history. A load replaces its days in both; the daily counts of the loaded
+    days are computed from the load alone, and the baseline is taken from the
+    daily-count store (at most 86,400 rows per day), so a refresh never reads
+    the raw visits of days it did not load.
+    """
     run = run_folder(spark, "refresh-baseline")
-    root = f"{run}/visits"
-    store.land_visits(access_log(spark, tables_dir), root)
-    land_lines(spark, log_lines(spark, tables_dir), root, f"{run}/rejected")
+    root, daily_root = f"{run}/visits", f"{run}/daily"
+    history = access_log(spark, tables_dir)
+    store.land_visits(history, root)
+    store.land_daily_counts(counts.visits_by_date_second(history), daily_root)
+    load = log_lines(spark, tables_dir)
+    land_lines(spark, load, root, f"{run}/rejected")
+    store.land_daily_counts(counts.visits_by_date_second(visits_of(parse_lines(load))), daily_root)
     out = f"{run}/baseline"
-    baseline_table.write_baseline(percentiles.baseline_from_visits(store.read_store(spark, root)), out)
+    baseline_table.write_baseline(percentiles.second_percentiles(store.read_daily_counts(spark, daily_root)), out)
     return baseline_table.read_baseline(spark, out)
 
 
+
 def replay_to_topic(
     spark: SparkSession,
     tables_dir: str,

@@ -56,3 +56,26 @@ def scan_day_range(spark: SparkSession, root: str, first: dt.date | str, last: d
 def days_in(visits: DataFrame) -> DataFrame:
     """``(log_date)``: the distinct days of a visit table."""
     return visits.select(PARTITION_COLUMN).distinct()
+
+
+# The daily-count store: visits per (log_date, tod), partitioned by log_date. It
+# holds at most 86,400 rows per day, so the baseline can be rebuilt from it after a
+# load without reading raw visits of days the load did not touch.
+DAILY_SCHEMA = "tod string, visits bigint, log_date date"
+
+
+def land_daily_counts(daily: DataFrame, root: str) -> None:
+    """Write ``(log_date, tod, visits)`` rows, replacing every day they contain."""
+    (
+        daily.select("tod", "visits", PARTITION_COLUMN)
+        .hint("rebalance", PARTITION_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(root)
+    )
+
+
+def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored ``(log_date, tod, visits)`` row."""
+    return spark.read.schema(DAILY_SCHEMA).parquet(root).select(PARTITION_COLUMN, "tod", "visits")
