@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,7 +49,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "filingpulse") -> SparkSession:
     """A local session with the settings the jobs are written for.
 
-    UTC session time, adaptive execution with skew handling, and no web UI.
+    UTC session time, adaptive execution with skew handling, the RocksDB
+    state store for streams (state kept off the JVM heap), and no web UI.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -61,5 +63,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "filin
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
