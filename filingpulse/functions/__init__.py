@@ -5,6 +5,7 @@ from filingpulse.functions.lines import (
     bucket_tod,
     failure_reason,
     is_real_time,
+    is_valid_line,
     real_date,
     split_fields,
     visit_ts,
@@ -20,6 +21,7 @@ __all__ = [
     "count_text",
     "failure_reason",
     "is_real_time",
+    "is_valid_line",
     "quarter_of",
     "real_date",
     "restamp_line",

@@ -124,7 +124,6 @@ def refresh_baseline_after_landing(spark: SparkSession, tables_dir: str) -> Data
     return baseline_table.read_baseline(spark, out)
 
 
-
 def replay_to_topic(
     spark: SparkSession,
     tables_dir: str,
