@@ -55,9 +55,20 @@ def start(
     return w.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a catch-up query to finish and raise its error, if any."""
-    query.awaitTermination()
+def run_to_end(query: StreamingQuery, trigger: dict | None = None) -> None:
+    """Let a query process everything available, then stop it; raise its error, if any.
+
+    A catch-up trigger stops by itself. Any other trigger (such as the live
+    2-second cadence) keeps running batches until the source has nothing
+    new, and the query is stopped then.
+    """
+    if trigger is None or trigger.get("availableNow"):
+        query.awaitTermination()
+    else:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     error = query.exception()
     if error is not None:
         raise error

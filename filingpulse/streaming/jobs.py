@@ -3,10 +3,11 @@
 Each job reads the topic's file form (``log_messages`` in the tables folder)
 as a stream from its first record, runs with a checkpoint below the session's
 shared folder, and returns what its sink holds once everything available has
-been processed. ``trigger`` defaults to catching up and stopping; pass
-:data:`filingpulse.streaming.common.LIVE_TRIGGER` (a micro-batch every 2
-seconds) to keep a job running as a service. ``files_per_trigger`` limits how
-many topic files one micro-batch takes.
+been processed. The live counting jobs run at the live cadence
+(:data:`filingpulse.streaming.common.LIVE_TRIGGER`, a micro-batch every 2
+seconds) and are stopped once the source has nothing new; the others default
+to Spark's catch-up trigger. ``files_per_trigger`` limits how many topic files
+one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from filingpulse.session import run_folder
 from filingpulse.sources import counters
 from filingpulse.sources.topic import read_topic_stream
 from filingpulse.streaming import compare, leaderboards, tables, totals
-from filingpulse.streaming.common import CATCH_UP_TRIGGER, run_to_end
+from filingpulse.streaming.common import CATCH_UP_TRIGGER, LIVE_TRIGGER, run_to_end
 from filingpulse.streaming.counters import start_live_counters
 
 # Jobs of this module that take (spark, tables_dir).
@@ -81,30 +82,29 @@ def stream_second_company_totals(spark: SparkSession, tables_dir: str, trigger:
 
 
 def live_counters(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Count the topic into the counter store and read the totals of every counter."""
-    return live_counters_over(spark, topic_stream(spark, tables_dir), trigger)
+    """Count the topic into the counter store in 2-second micro-batches and read the totals of every counter."""
+    return live_counters_over(spark, topic_stream(spark, tables_dir), trigger or LIVE_TRIGGER)
 
 
 def live_counters_over(spark: SparkSession, records: DataFrame, trigger: dict | None = None) -> DataFrame:
-    """Count a stream of topic records into a new counter store and read the totals of every counter."""
+    """Count a stream of topic records into a new counter store, until caught up; the totals of every counter."""
     run = run_folder(spark, "live-counters")
     store = f"{run}/counters"
-    query = start_live_counters(
-        records, store, f"{run}/rejected", f"{run}/checkpoint", "live", trigger or CATCH_UP_TRIGGER
-    )
-    run_to_end(query)
+    trigger = trigger or CATCH_UP_TRIGGER
+    query = start_live_counters(records, store, f"{run}/rejected", f"{run}/checkpoint", "live", trigger)
+    run_to_end(query, trigger)
     return counters.counter_totals(counters.read_counter_store(spark, store, "live"))
 
 
 def live_counters_resume(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Resume counting on top of the counters an earlier run stored; totals of both together."""
+    """Resume counting on top of the counters an earlier run stored, in 2-second micro-batches; combined totals."""
     run = run_folder(spark, "live-counters-resume")
     store = f"{run}/counters"
+    trigger = trigger or LIVE_TRIGGER
     query = start_live_counters(
-        topic_stream(spark, tables_dir), store, f"{run}/rejected", f"{run}/checkpoint", "resumed",
-        trigger or CATCH_UP_TRIGGER,
+        topic_stream(spark, tables_dir), store, f"{run}/rejected", f"{run}/checkpoint", "resumed", trigger
     )
-    run_to_end(query)
+    run_to_end(query, trigger)
     resumed = counters.read_counter_store(spark, store, "resumed")
     return counters.combined_counter_totals([stored_counters(spark, tables_dir), resumed])
 
