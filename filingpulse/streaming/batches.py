@@ -15,13 +15,25 @@ or totals). A reader opens the newest snapshot and only the batch folders of
 the epochs after it, by explicit path, so the work of a read depends on one
 epoch, not on the age of the stream. A snapshot that is written again after a
 retry replaces itself, like a batch.
+
+Outputs keyed by time (sliding windows) grow with the age of the stream, so
+a whole snapshot per epoch would rewrite all of history each time. Those
+stores keep one cumulative snapshot partitioned by a day column instead::
+
+    root/cumulative/<day column>=<d>/part-*.parquet
+    root/folded/epoch=<e>/
+
+and a fold rewrites only the days the epoch's batches touched (dynamic
+partition overwrite); the ``folded`` marker names the newest folded epoch.
+Such folds must give the same result when applied twice (latest value per
+key, newest batch), because a retry can fold an epoch again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,11 +46,20 @@ Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
 class BatchStore:
     """Micro-batch outputs below ``root`` with rows of ``ddl`` (plus ``batch_id`` when read)."""
 
-    def __init__(self, root: str, ddl: str, fold: Fold | None = None, epoch_batches: int = DEFAULT_EPOCH_BATCHES):
+    def __init__(
+        self,
+        root: str,
+        ddl: str,
+        fold: Fold | None = None,
+        epoch_batches: int = DEFAULT_EPOCH_BATCHES,
+        day_of: tuple[str, Callable[[], Column]] | None = None,
+    ):
         self.root = root
         self.ddl = ddl
         self.fold = fold
         self.epoch_batches = epoch_batches
+        # (column name, expression) of the day a row belongs to, for cumulative snapshots
+        self.day_of = day_of
 
     def epoch_of(self, batch_id: int) -> int:
         return batch_id // self.epoch_batches
@@ -74,6 +95,9 @@ class BatchStore:
 
     def write_snapshot(self, spark: SparkSession, epoch: int) -> None:
         """Fold the previous snapshot and this epoch's batches into this epoch's snapshot."""
+        if self.day_of is not None:
+            self._fold_days(spark, epoch)
+            return
         previous = self._read(spark, self.snapshot_folder(epoch - 1), with_batch=False) if epoch > 0 else None
         if previous is None and epoch > 0:
             # no earlier snapshot: fold every batch up to this epoch once
@@ -86,8 +110,47 @@ class BatchStore:
         folded = self.fold(previous, rows)
         folded.write.mode("overwrite").parquet(self.snapshot_folder(epoch))
 
+    def _fold_days(self, spark: SparkSession, epoch: int) -> None:
+        """Fold this epoch's batches into the cumulative snapshot, rewriting only the days they touch."""
+        day_column, day = self.day_of
+        rows = self.epoch_rows(spark, epoch)
+        if rows is None:
+            return
+        columns = [*self._columns(), "batch_id"]
+        keyed = rows.withColumn(day_column, day())
+        # one row per touched day: late data reaches back seconds, so an epoch touches a day or two
+        days = [r[0] for r in keyed.select(day_column).distinct().collect()]
+        cumulative = f"{self.root}/cumulative"
+        previous = self._read(spark, cumulative, with_batch=False)
+        if previous is not None and days:
+            previous = previous.where(F.col(day_column).isin(days)).select(*columns)
+        folded = self.fold(previous, rows.select(*columns)).withColumn(day_column, day())
+        staged = f"{self.root}/folding/epoch={epoch}"
+        folded.write.mode("overwrite").parquet(staged)
+        (
+            spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day_column)
+            .parquet(cumulative)
+        )
+        marker = spark.createDataFrame([(True,)], "folded boolean")
+        marker.write.mode("overwrite").parquet(f"{self.root}/folded/epoch={epoch}")
+
+    def _latest_cumulative(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
+        marks = self._read(spark, f"{self.root}/folded", with_batch=False)
+        if marks is None or "epoch" not in marks.columns:
+            return None
+        newest = marks.select(F.max("epoch")).first()[0]
+        cumulative = self._read(spark, f"{self.root}/cumulative", with_batch=False)
+        if newest is None or cumulative is None:
+            return None
+        return newest, cumulative.drop(self.day_of[0])
+
     def latest_snapshot(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
         """The newest snapshot and its epoch; the snapshots folder holds one entry per epoch."""
+        if self.day_of is not None:
+            return self._latest_cumulative(spark)
         listed = self._read(spark, f"{self.root}/snapshots", with_batch=False)
         if listed is None or "epoch" not in listed.columns:
             return None
@@ -145,3 +208,8 @@ def newest_batch_fold(by: list[str] | tuple[str, ...] = ()) -> Fold:
         return both.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
     return fold
+
+
+def window_day() -> tuple[str, Callable[[], Column]]:
+    """Day of a window, as whole days since 1970-01-01 UTC, for stores keyed by sliding windows."""
+    return "window_day", lambda: F.floor(F.unix_seconds(F.col("window_start")) / 86400).cast("long")

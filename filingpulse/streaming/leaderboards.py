@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse.operators import counts, leaderboard, windows
-from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore, latest_fold, newest_batch_fold
+from filingpulse.streaming.batches import (
+    DEFAULT_EPOCH_BATCHES,
+    BatchStore,
+    latest_fold,
+    newest_batch_fold,
+    window_day,
+)
 from filingpulse.streaming.common import counted_visits, latest_per_key, start
 
 DEFAULT_LATENESS = "30 seconds"
@@ -34,11 +40,11 @@ def alltime_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> Batc
 
 
 def counts_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
-    return BatchStore(root, COUNTS_DDL, latest_fold(WINDOW_KEYS, ("visits",)), epoch_batches)
+    return BatchStore(root, COUNTS_DDL, latest_fold(WINDOW_KEYS, ("visits",)), epoch_batches, window_day())
 
 
 def boards_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
-    return BatchStore(root, BOARD_DDL, newest_batch_fold(("window_start",)), epoch_batches)
+    return BatchStore(root, BOARD_DDL, newest_batch_fold(("window_start",)), epoch_batches, window_day())
 
 
 def start_alltime_leaderboard(

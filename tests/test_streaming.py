@@ -218,3 +218,27 @@ def test_snapshots_keep_results_and_bound_reads(spark, scratch):
     )
     board = leaderboards.read_alltime_leaderboard(spark, boards_root).orderBy("rank").collect()
     assert [(r["rank"], r["cik"], r["visits"]) for r in board] == [(1, "20.0", 3), (2, "10.0", 3), (3, "30.0", 2)]
+
+
+def test_window_stores_fold_by_day(spark, scratch):
+    topic = f"{scratch}/topic"
+    write_topic_files(topic, STREAM_BATCHES)
+    counts_root, boards_root = f"{scratch}/counts", f"{scratch}/boards"
+    run_to_end(
+        leaderboards.start_recent_leaderboard(
+            stream(spark, topic), counts_root, boards_root, f"{scratch}/ckpt", trigger=CATCH_UP_TRIGGER, epoch_batches=1
+        )
+    )
+    assert os.path.isdir(f"{counts_root}/cumulative") and os.path.isdir(f"{counts_root}/folded/epoch=2")
+    days = sorted(n for n in os.listdir(f"{counts_root}/cumulative") if n.startswith("window_day="))
+    assert days == ["window_day=17317", "window_day=17318"]
+    current = leaderboards.read_recent_counts(spark, counts_root)
+    start = F.lit(dt.datetime(2017, 6, 1, 0, 0, 0))
+    assert {r["cik"]: r["visits"] for r in current.where(F.col("window_start") == start).collect()} == {
+        "10.0": 3,
+        "20.0": 1,
+        "30.0": 1,
+    }
+    boards = leaderboards.read_recent_leaderboard(spark, boards_root)
+    top = boards.where(F.col("window_start") == start).orderBy("rank").collect()
+    assert [(r["rank"], r["cik"], r["visits"]) for r in top] == [(1, "10.0", 3), (2, "30.0", 1), (3, "20.0", 1)]
