@@ -161,7 +161,10 @@ def expand_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
     dropped; an empty piece after the last LF is not a line. Header and empty
     lines are kept. ``line_no`` counts from 1 within the member.
     """
-    chunks = archive_chunks(archives, chunk_bytes)
+    # one archive inflates in one task; rebalancing its chunks lets every task
+    # cut and parse lines, so a day holding a large share of the traffic does
+    # not leave the rest of the work to a single task
+    chunks = archive_chunks(archives, chunk_bytes).hint("rebalance")
     text = F.make_valid_utf8(F.col("chunk").cast("string"))
     lines = chunks.select(
         "path", "member", "first_line_no", "terminated", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
