@@ -31,6 +31,7 @@ key, newest batch), because a retry can fold an epoch again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 DEFAULT_EPOCH_BATCHES = 1000
+_EPOCH = re.compile(r"/epoch=(\d+)/")
 
 # folds a snapshot (or None) and the rows of later batches into a new snapshot
 Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -137,27 +139,25 @@ class BatchStore:
         marker = spark.createDataFrame([(True,)], "folded boolean")
         marker.write.mode("overwrite").parquet(f"{self.root}/folded/epoch={epoch}")
 
-    def _latest_cumulative(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
-        marks = self._read(spark, f"{self.root}/folded", with_batch=False)
-        if marks is None or "epoch" not in marks.columns:
+    def _newest_epoch(self, spark: SparkSession, folder: str) -> int | None:
+        """Highest ``epoch=<e>`` below ``folder``, from the file listing alone (no Spark job)."""
+        listed = self._read(spark, folder, with_batch=False)
+        if listed is None:
             return None
-        newest = marks.select(F.max("epoch")).first()[0]
-        cumulative = self._read(spark, f"{self.root}/cumulative", with_batch=False)
-        if newest is None or cumulative is None:
-            return None
-        return newest, cumulative.drop(self.day_of[0])
+        epochs = [int(m.group(1)) for f in listed.inputFiles() if (m := _EPOCH.search(f))]
+        return max(epochs) if epochs else None
 
     def latest_snapshot(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
-        """The newest snapshot and its epoch; the snapshots folder holds one entry per epoch."""
+        """The newest snapshot and its epoch; the snapshot folders hold one entry per epoch."""
         if self.day_of is not None:
-            return self._latest_cumulative(spark)
-        listed = self._read(spark, f"{self.root}/snapshots", with_batch=False)
-        if listed is None or "epoch" not in listed.columns:
-            return None
-        newest = listed.select("epoch").distinct().orderBy(F.col("epoch").desc()).limit(1).collect()
-        if not newest:
+            epoch = self._newest_epoch(spark, f"{self.root}/folded")
+            cumulative = self._read(spark, f"{self.root}/cumulative", with_batch=False)
+            if epoch is None or cumulative is None:
+                return None
+            return epoch, cumulative.drop(self.day_of[0])
+        epoch = self._newest_epoch(spark, f"{self.root}/snapshots")
+        if epoch is None:
             return None
-        epoch = newest[0]["epoch"]
         return epoch, self._read(spark, self.snapshot_folder(epoch), with_batch=False)
 
     def rows(self, spark: SparkSession) -> DataFrame:
