@@ -36,9 +36,12 @@ def read_topic_stream(
 
     ``fmt="kafka"`` reads topic ``topic`` with the given connector options
     (``kafka.bootstrap.servers`` and so on); rate limits such as
-    ``maxOffsetsPerTrigger`` pass through ``options``. Any other ``fmt`` reads
-    the file form below ``path``; ``file_filter`` limits the files by name
-    and ``files_per_trigger`` how many files one micro-batch takes.
+    ``maxOffsetsPerTrigger`` pass through ``options``. Records are keyed by
+    client address, so one busy crawler can fill one topic partition; the
+    connector's ``minPartitions`` option splits the offset range of such a
+    partition over several tasks. Any other ``fmt`` reads the file form below
+    ``path``; ``file_filter`` limits the files by name and
+    ``files_per_trigger`` how many files one micro-batch takes.
     """
     opts = dict(options or {})
     if fmt == "kafka":

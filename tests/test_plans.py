@@ -52,3 +52,27 @@ def test_grouped_leaderboard_limits_each_partition(spark, sf001):
 def test_single_board_is_a_bounded_top_k(spark, sf001):
     text = plan_text(leaderboard.top_companies(history.access_log(spark, sf001)))
     assert "TakeOrderedAndProject" in text
+
+
+def test_baseline_from_the_store_reads_one_column_and_prunes_days(spark, sf001, scratch):
+    from filingpulse.sources import store
+
+    root = f"{scratch}/store"
+    store.land_visits(history.access_log(spark, sf001), root)
+    text = plan_text(percentiles.baseline_from_visits(store.scan_day_range(spark, root, "2016-10-01", "2016-10-31")))
+    assert "ReadSchema: struct<tod:string>" in text
+    assert "PartitionFilters" in text
+    assert "partial_percentile" in text
+
+
+def test_archive_expansion_is_the_only_python_step(spark, sf001):
+    from filingpulse.plans import archives
+
+    text = plan_text(archives.expand_zip_lines(spark, sf001))
+    assert "MapInArrow" in text or "PythonMapInArrow" in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_window_leaders_limit_before_the_shuffle(spark, sf001):
+    text = plan_text(live.recent_window_leaders(spark, sf001))
+    assert "Expand" in text and "partial_count" in text and "WindowGroupLimit" in text
