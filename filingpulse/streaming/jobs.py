@@ -155,25 +155,25 @@ def stream_live_vs_baseline(spark: SparkSession, tables_dir: str, trigger: dict
     return compare.read_live_vs_baseline(spark, f"{run}/comparison")
 
 
-def _parse_to_table(spark: SparkSession, tables_dir: str, name: str, trigger: dict | None) -> str:
-    run = run_folder(spark, name)
-    query = tables.start_parse_to_table(
-        topic_stream(spark, tables_dir), f"{run}/visits", f"{run}/rejected", f"{run}/checkpoint",
-        trigger or CATCH_UP_TRIGGER,
-    )
-    run_to_end(query)
-    return run
-
-
 def stream_parse_to_table(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """The visit table the topic was parsed into; failing records went to the quarantine table."""
-    run = _parse_to_table(spark, tables_dir, "parse-to-table", trigger)
+    run = run_folder(spark, "parse-to-table")
+    trigger = trigger or CATCH_UP_TRIGGER
+    for query in tables.start_parse_to_table(
+        topic_stream(spark, tables_dir), f"{run}/visits", f"{run}/rejected", f"{run}/checkpoint", trigger
+    ):
+        run_to_end(query, trigger)
     return tables.read_visit_table(spark, f"{run}/visits")
 
 
 def stream_quarantine_records(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """The records of the topic that cannot be counted, with their first reason."""
-    run = _parse_to_table(spark, tables_dir, "quarantine-records", trigger)
+    run = run_folder(spark, "quarantine-records")
+    trigger = trigger or CATCH_UP_TRIGGER
+    query = tables.start_quarantine_table(
+        topic_stream(spark, tables_dir), f"{run}/rejected", f"{run}/checkpoint", trigger
+    )
+    run_to_end(query, trigger)
     return tables.read_quarantine(spark, f"{run}/rejected")
 
 

@@ -1,9 +1,10 @@
 """The live topic parsed into a visit table, with failing records kept apart.
 
-Each micro-batch appends its kept records to the visit table and its failing
-records, with the first reason, to the quarantine table, both in the batch's
-own folder. A batch run again after a restart replaces its folders, so every
-record is written once.
+Both tables are append-only, which is what Spark's streaming file sink is
+for: it records the files of every committed micro-batch in a log next to the
+data, so a batch run again after a restart is written once, and readers see
+only committed files without listing the folder. The visit table is
+partitioned by ``log_date`` like the day-partitioned store.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.utils import AnalysisException
+
 from filingpulse.sources.topic import with_record_fields
-from filingpulse.streaming.batches import BatchStore
-from filingpulse.streaming.common import start
+from filingpulse.streaming.common import LIVE_TRIGGER
 
 VISIT_TABLE_COLUMNS = [
     "partition",
@@ -36,27 +38,57 @@ VISIT_TABLE_DDL = (
 QUARANTINE_DDL = "partition int, offset bigint, reason string"
 
 
-def start_parse_to_table(
-    records: DataFrame, table_root: str, quarantine_root: str, checkpoint: str, trigger: dict | None = None
+def start_visit_table(
+    records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the kept records to a visit table partitioned by ``log_date`` (Spark's file sink)."""
+    kept = with_record_fields(records).where(F.col("valid")).select(*VISIT_TABLE_COLUMNS)
+    return (
+        kept.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("log_date")
+        .option("path", table_root)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or LIVE_TRIGGER))
+        .start()
+    )
+
+
+def start_quarantine_table(
+    records: DataFrame, quarantine_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Parse the topic continuously into a visit table and a quarantine table."""
-    parsed = with_record_fields(records)
-    visits, rejected = BatchStore(table_root, VISIT_TABLE_DDL), BatchStore(quarantine_root, QUARANTINE_DDL)
+    """Append the failing records, with their first reason, to the quarantine table (Spark's file sink)."""
+    failing = with_record_fields(records).where(~F.col("valid")).select("partition", "offset", "reason")
+    return (
+        failing.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", quarantine_root)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or LIVE_TRIGGER))
+        .start()
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            visits.write(batch.where(F.col("valid")).select(*VISIT_TABLE_COLUMNS), batch_id)
-            rejected.write(batch.where(~F.col("valid")).select("partition", "offset", "reason"), batch_id, files=1)
-        finally:
-            batch.unpersist()
 
-    return start(parsed, write, checkpoint, "append", trigger)
+def start_parse_to_table(
+    records: DataFrame, table_root: str, quarantine_root: str, checkpoint: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Parse the topic continuously into a visit table and a quarantine table; two queries, two checkpoints."""
+    return [
+        start_visit_table(records, table_root, f"{checkpoint}/visits", trigger),
+        start_quarantine_table(records, quarantine_root, f"{checkpoint}/quarantine", trigger),
+    ]
 
 
 def read_visit_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return BatchStore(table_root, VISIT_TABLE_DDL).rows(spark).select(*VISIT_TABLE_COLUMNS)
+    """The visit table; Spark reads the sink's commit log, so only committed files are seen."""
+    try:
+        return spark.read.schema(VISIT_TABLE_DDL).parquet(table_root).select(*VISIT_TABLE_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], VISIT_TABLE_DDL)
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    return BatchStore(quarantine_root, QUARANTINE_DDL).rows(spark).select("partition", "offset", "reason")
+    try:
+        return spark.read.schema(QUARANTINE_DDL).parquet(quarantine_root)
+    except AnalysisException:
+        return spark.createDataFrame([], QUARANTINE_DDL)

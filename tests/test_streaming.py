@@ -150,12 +150,15 @@ def test_stream_comparison_and_parsed_table(spark, scratch):
     )
     got = {r["tod"]: (r["visits"], r["p95"]) for r in compare.read_live_vs_baseline(spark, f"{scratch}/cmp").collect()}
     assert got == {"00:00:01": (3, 3.0), "00:00:02": (3, None), "00:00:11": (1, None), "00:00:12": (1, None)}
-    run_to_end(
-        tables.start_parse_to_table(
-            stream(spark, topic), f"{scratch}/visits", f"{scratch}/rejected", f"{scratch}/c2", CATCH_UP_TRIGGER
-        )
-    )
+    for query in tables.start_parse_to_table(
+        stream(spark, topic), f"{scratch}/visits", f"{scratch}/rejected", f"{scratch}/c2", CATCH_UP_TRIGGER
+    ):
+        run_to_end(query)
     assert tables.read_visit_table(spark, f"{scratch}/visits").count() == 8
+    assert sorted(n for n in os.listdir(f"{scratch}/visits") if n.startswith("log_date=")) == [
+        "log_date=2017-05-31",
+        "log_date=2017-06-01",
+    ]
     assert tables.read_quarantine(spark, f"{scratch}/rejected").count() == 0
 
 
@@ -175,11 +178,10 @@ def test_quarantine_reasons(spark, scratch):
     ]
     os.makedirs(f"{scratch}/topic")
     pq.write_table(pa.Table.from_pylist(rows, schema=ARROW_TOPIC), f"{scratch}/topic/part-000.parquet")
-    run_to_end(
-        tables.start_parse_to_table(
-            stream(spark, f"{scratch}/topic"), f"{scratch}/v", f"{scratch}/q", f"{scratch}/ck", CATCH_UP_TRIGGER
-        )
-    )
+    for query in tables.start_parse_to_table(
+        stream(spark, f"{scratch}/topic"), f"{scratch}/v", f"{scratch}/q", f"{scratch}/ck", CATCH_UP_TRIGGER
+    ):
+        run_to_end(query)
     got = {r["offset"]: r["reason"] for r in tables.read_quarantine(spark, f"{scratch}/q").collect()}
     assert got == {0: "null_value", 1: "not_utf8", 2: "bad_date", 3: "too_few_fields", 4: "bad_time"}
     assert tables.read_visit_table(spark, f"{scratch}/v").count() == 1
@@ -242,3 +244,20 @@ def test_window_stores_fold_by_day(spark, scratch):
     boards = leaderboards.read_recent_leaderboard(spark, boards_root)
     top = boards.where(F.col("window_start") == start).orderBy("rank").collect()
     assert [(r["rank"], r["cik"], r["visits"]) for r in top] == [(1, "10.0", 3), (2, "30.0", 1), (3, "20.0", 1)]
+
+
+def test_visit_table_written_once_across_restarts(spark, scratch):
+    topic = f"{scratch}/topic"
+    write_topic_files(topic, STREAM_BATCHES[:2])
+    for query in tables.start_parse_to_table(
+        stream(spark, topic), f"{scratch}/v", f"{scratch}/q", f"{scratch}/ck", CATCH_UP_TRIGGER
+    ):
+        run_to_end(query)
+    write_topic_files(topic, STREAM_BATCHES[2:], first_file=2)
+    for query in tables.start_parse_to_table(
+        stream(spark, topic), f"{scratch}/v", f"{scratch}/q", f"{scratch}/ck", CATCH_UP_TRIGGER
+    ):
+        run_to_end(query)
+    table = tables.read_visit_table(spark, f"{scratch}/v")
+    assert table.count() == 8
+    assert table.select("partition", "offset").distinct().count() == 8
