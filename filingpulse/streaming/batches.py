@@ -197,7 +197,13 @@ def latest_fold(keys: list[str] | tuple[str, ...], values: list[str] | tuple[str
 
 
 def newest_batch_fold(by: list[str] | tuple[str, ...] = ()) -> Fold:
-    """Fold for outputs replaced whole by each batch (a board): keep the rows of the newest batch, per ``by``."""
+    """Fold for outputs replaced whole by each batch (a board): keep the rows of the newest batch, per ``by``.
+
+    A batch that writes no rows leaves the previous rows current. Boards never
+    empty once filled (all-time totals only grow, and a window's board is
+    rewritten only when the window changes), so this is the board as of the
+    newest batch.
+    """
 
     def fold(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
         both = rows if previous is None else previous.select(*rows.columns).unionByName(rows)

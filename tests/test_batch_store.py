@@ -1,0 +1,70 @@
+"""The epoch store gives the same current values whatever the epoch size, snapshots included."""
+
+from __future__ import annotations
+
+import tempfile
+from collections import defaultdict
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from filingpulse.sources import counters
+from filingpulse.streaming.batches import BatchStore, latest_fold, newest_batch_fold
+from filingpulse.streaming.common import latest_per_key
+
+SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+BATCHES = st.lists(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", ""]), st.integers(0, 20)), max_size=4), min_size=1, max_size=7
+)
+
+
+@SETTINGS
+@given(batches=BATCHES, epoch=st.integers(1, 3))
+def test_latest_values_survive_folding(spark, batches, epoch):
+    root = tempfile.mkdtemp(prefix="filingpulse-store-")
+    store = BatchStore(root, "key string, value bigint", latest_fold(("key",), ("value",)), epoch)
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        # one row per key and batch, as an update-mode aggregate emits
+        latest = dict(rows)
+        store.write(spark.createDataFrame(list(latest.items()), "key string, value bigint"), batch_id)
+        expected.update(latest)
+    got = {r["key"]: r["value"] for r in latest_per_key(store.rows(spark), ["key"], ["value"]).collect()}
+    assert got == expected
+
+
+@SETTINGS
+@given(batches=BATCHES, epoch=st.integers(1, 3))
+def test_counter_totals_survive_folding(spark, batches, epoch):
+    root = tempfile.mkdtemp(prefix="filingpulse-counters-")
+    expected = defaultdict(int)
+    for batch_id, rows in enumerate(batches):
+        summed = defaultdict(int)
+        for member, n in rows:
+            summed[member] += n + 1
+        data = [("all", m, float(n)) for m, n in summed.items()]
+        df = spark.createDataFrame(data, "counter string, member string, increment double")
+        counters.write_counter_batch(df, root, "w", batch_id, epoch_batches=epoch)
+        if batch_id == 0:
+            # a retry of the first batch writes the same rows again
+            counters.write_counter_batch(df, root, "w", batch_id, epoch_batches=epoch)
+        for m, n in summed.items():
+            expected[m] += n
+    totals = counters.counter_totals(counters.read_counter_store(spark, root, "w"))
+    assert {r["member"]: r["visits"] for r in totals.collect()} == dict(expected)
+
+
+@SETTINGS
+@given(
+    boards=st.lists(st.lists(st.sampled_from(["x", "y", "z"]), min_size=1, max_size=3), min_size=1, max_size=6),
+    epoch=st.integers(1, 3),
+)
+def test_newest_board_survives_folding(spark, boards, epoch):
+    root = tempfile.mkdtemp(prefix="filingpulse-boards-")
+    store = BatchStore(root, "rank int, cik string", newest_batch_fold(), epoch)
+    for batch_id, board in enumerate(boards):
+        rows = [(i + 1, cik) for i, cik in enumerate(board)]
+        store.write(spark.createDataFrame(rows, "rank int, cik string"), batch_id)
+    got = sorted((r["rank"], r["cik"]) for r in newest_batch_fold()(None, store.rows(spark)).collect())
+    newest = boards[-1]
+    assert got == [(i + 1, cik) for i, cik in enumerate(newest)]
