@@ -110,9 +110,8 @@ def top_companies_recent(
 def archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each landed day, its daily archive ``YYYY/QtrQ/logYYYYMMDD.zip``."""
     days = store.days_in(access_log(spark, tables_dir))
-    return days.select(
-        "log_date", quarter_of(F.col("log_date")).alias("quarter"), archive_path(F.col("log_date")).alias("archive_path")
-    )
+    day = F.col("log_date")
+    return days.select("log_date", quarter_of(day).alias("quarter"), archive_path(day).alias("archive_path"))
 
 
 def history_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,7 +82,10 @@ def write_counter_batch(
 
 
 def read_counter_store(spark: SparkSession, root: str, writer: str) -> DataFrame:
-    """A writer's increments (``counter, member, increment, written_at, batch_id``): newest snapshot and later batches."""
+    """A writer's increments (``counter, member, increment, written_at, batch_id``).
+
+    The newest snapshot and every later batch: what current totals need.
+    """
     return counter_store(root, writer).rows(spark)
 
 

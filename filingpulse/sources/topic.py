@@ -61,7 +61,11 @@ def read_topic_stream(
 
 def record_reason(value: Column, line: Column, line_reason: Column) -> Column:
     """First reason a topic record cannot be counted: null value, bad UTF-8, then the line tests."""
-    return F.when(value.isNull(), F.lit(NULL_VALUE)).when(~F.is_valid_utf8(line), F.lit(NOT_UTF8)).otherwise(line_reason)
+    return (
+        F.when(value.isNull(), F.lit(NULL_VALUE))
+        .when(~F.is_valid_utf8(line), F.lit(NOT_UTF8))
+        .otherwise(line_reason)
+    )
 
 
 def with_record_fields(records: DataFrame) -> DataFrame:
@@ -86,7 +90,8 @@ def with_record_fields(records: DataFrame) -> DataFrame:
 
 def visits_to_records(visits: DataFrame) -> DataFrame:
     """``(key, value, timestamp)``: each visit as a keyed log record (key = address, value = the line)."""
-    line = visit_line(*[F.col(c) for c in ("ip", "log_date", "tod", "field3", "cik", "accession", "extension", "extra")])
+    fields = ("ip", "log_date", "tod", "field3", "cik", "accession", "extension", "extra")
+    line = visit_line(*[F.col(c) for c in fields])
     return visits.select(
         utf8_bytes(F.col("ip")).alias("key"), utf8_bytes(line).alias("value"), F.col("ts").alias("timestamp")
     )

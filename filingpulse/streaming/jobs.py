@@ -61,7 +61,8 @@ def running_totals_over(
 ) -> DataFrame:
     """Run stateful counts per ``keys`` over a stream of topic records until caught up; the final totals."""
     run = run_folder(spark, name)
-    query = totals.start_running_counts(records, keys, f"{run}/totals", f"{run}/checkpoint", trigger or CATCH_UP_TRIGGER)
+    trigger = trigger or CATCH_UP_TRIGGER
+    query = totals.start_running_counts(records, keys, f"{run}/totals", f"{run}/checkpoint", trigger)
     run_to_end(query)
     return totals.read_totals(spark, f"{run}/totals", keys)
 

@@ -174,3 +174,19 @@ def test_text_files_give_the_same_baseline_as_the_lines_table(spark, scratch):
     assert set(got) == set(PERCENTILE_BANDS)
     for tod, bands in PERCENTILE_BANDS.items():
         assert got[tod] == pytest.approx(bands), tod
+
+
+def test_baseline_from_archive_files_in_storage(spark, scratch):
+    from filingpulse.plans.files import history_baseline_from_archive_files
+
+    for path, content in g1_archives().items():
+        os.makedirs(os.path.dirname(f"{scratch}/zips/{path}"), exist_ok=True)
+        with open(f"{scratch}/zips/{path}", "wb") as fh:
+            fh.write(content)
+    with open(f"{scratch}/zips/2017/Qtr2/log20170605.zip", "wb") as fh:
+        fh.write(b"truncated archive, made up for the test")
+    baseline = history_baseline_from_archive_files(spark, f"{scratch}/zips/*/*/*.zip")
+    got = {r["tod"]: (r["p25"], r["p75"], r["p95"]) for r in baseline.collect()}
+    assert set(got) == set(PERCENTILE_BANDS)
+    for tod, bands in PERCENTILE_BANDS.items():
+        assert got[tod] == pytest.approx(bands), tod
