@@ -28,10 +28,11 @@ def quarter_of(log_date: Column) -> Column:
     return F.quarter(log_date).cast("int")
 
 
-def archive_path(log_date: Column) -> Column:
-    """``YYYY/QtrQ/logYYYYMMDD.zip``: where the daily archive of ``log_date`` is filed."""
+def archive_path(log_date: Column, base: str = "") -> Column:
+    """``YYYY/QtrQ/logYYYYMMDD.zip`` below ``base``: where the daily archive of ``log_date`` is filed."""
+    prefix = f"{base.rstrip('/')}/" if base else ""
     return F.format_string(
-        "%04d/Qtr%d/log%04d%02d%02d.zip",
+        prefix.replace("%", "%%") + "%04d/Qtr%d/log%04d%02d%02d.zip",
         F.year(log_date),
         quarter_of(log_date),
         F.year(log_date),

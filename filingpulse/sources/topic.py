@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse import schema
-from filingpulse.functions.lines import is_valid_line, with_visit_fields
+from filingpulse.functions.lines import is_valid_line, utc_time_of_day, with_visit_fields
 from filingpulse.functions.records import restamp_line, utf8_bytes, visit_line
 
 NULL_VALUE = "null_value"
@@ -97,6 +97,25 @@ def visits_to_records(visits: DataFrame) -> DataFrame:
     )
 
 
+def clock_column(clock: Column | dt.datetime | None) -> Column:
+    """The replay clock as a column: ``current_timestamp()`` by default, one instant per query or micro-batch."""
+    if clock is None:
+        return F.current_timestamp()
+    if isinstance(clock, dt.datetime):
+        aware = clock if clock.tzinfo else clock.replace(tzinfo=dt.timezone.utc)
+        return F.timestamp_seconds(F.lit(aware.timestamp()))
+    return clock
+
+
+def restamp_visits(visits: DataFrame, clock: Column | dt.datetime | None = None) -> DataFrame:
+    """Visits replayed as live traffic: ``tod`` becomes the clock's UTC time of day and ``ts`` the clock.
+
+    The date stays as it was, as in a replayed log line.
+    """
+    instant = clock_column(clock)
+    return visits.withColumns({"tod": utc_time_of_day(instant), "ts": instant})
+
+
 def replay_records(lines: DataFrame, clock: Column | dt.datetime | None = None) -> DataFrame:
     """``(key, value, timestamp)``: valid log lines restamped with the clock, keyed by address.
 
@@ -104,13 +123,7 @@ def replay_records(lines: DataFrame, clock: Column | dt.datetime | None = None)
     other fields stay as written. ``clock`` defaults to ``current_timestamp()``,
     which is one instant for a whole batch query or micro-batch.
     """
-    if clock is None:
-        clock_col = F.current_timestamp()
-    elif isinstance(clock, dt.datetime):
-        aware = clock if clock.tzinfo else clock.replace(tzinfo=dt.timezone.utc)
-        clock_col = F.timestamp_seconds(F.lit(aware.timestamp()))
-    else:
-        clock_col = clock
+    clock_col = clock_column(clock)
     parsed = with_visit_fields(lines, "value").where(F.col("valid"))
     return parsed.select(
         utf8_bytes(F.col("ip")).alias("key"),

@@ -13,7 +13,7 @@ from filingpulse import schema
 from filingpulse.functions.labels import archive_path, company_label
 from filingpulse.functions.lines import bucket_tod, visits_of, with_visit_fields
 from filingpulse.operators import compare, counts, leaderboard, percentiles
-from filingpulse.sources.topic import replay_records, visits_to_records
+from filingpulse.sources.topic import replay_records, restamp_visits, visits_to_records
 
 
 def lines_df(spark, lines):
@@ -206,3 +206,19 @@ def test_archive_paths(spark):
         "2016/Qtr2/log20160401.zip",
         "2016/Qtr4/log20161231.zip",
     ]
+
+
+def test_restamped_visits_encode_like_replayed_lines(spark):
+    line = "192.0.2.1,2017-06-01,00:00:00,0.0,42.0,a-1,x.htm,200,,z"
+    clock = dt.datetime(2024, 1, 1, 9, 8, 7, tzinfo=dt.timezone.utc)
+    visits = visits_of(with_visit_fields(lines_df(spark, [line])))
+    from_visits = visits_to_records(restamp_visits(visits, clock)).collect()
+    from_lines = replay_records(lines_df(spark, [line]), clock).collect()
+    assert [bytes(r["value"]) for r in from_visits] == [bytes(r["value"]) for r in from_lines]
+    assert from_visits[0]["timestamp"] == from_lines[0]["timestamp"]
+
+
+def test_archive_path_below_a_base(spark):
+    df = spark.createDataFrame([(dt.date(2016, 4, 1),)], "log_date date")
+    got = df.select(archive_path(F.col("log_date"), "s3a://logs/edgar/")).first()[0]
+    assert got == "s3a://logs/edgar/2016/Qtr2/log20160401.zip"
