@@ -46,14 +46,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/filingpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "filingpulse") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "filingpulse", extra: dict[str, str] | None = None
+) -> SparkSession:
     """A local session with the settings the jobs are written for.
 
     UTC session time, adaptive execution with skew handling, the RocksDB
     state store for streams (state kept off the JVM heap), and no web UI.
+    ``extra`` adds or overrides settings.
     """
+    builder = SparkSession.builder
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
