@@ -33,8 +33,10 @@ def write_problems(archive_df: DataFrame, path: str) -> DataFrame:
 
 
 def expand_zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the log members of every readable archive."""
-    return archives.expand_archives(log_archives(spark, tables_dir))
+    """Every line of the log members of every readable archive; unreadable ones are reported apart."""
+    archive_df = log_archives(spark, tables_dir)
+    write_problems(archive_df, f"{run_folder(spark, 'expand-zip')}/unreadable")
+    return archives.expand_archives(archive_df)
 
 
 def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
