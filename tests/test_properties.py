@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 from hypothesis import HealthCheck, given, settings
@@ -123,3 +124,39 @@ def test_time_positions_equal_sorted_order(spark, seconds):
     df = spark.createDataFrame([(t,) for t in tods], "tod string")
     got = sorted((r["pos"], r["tod"]) for r in time_positions(df).collect())
     assert got == list(enumerate(tods))
+
+
+RANDOM_FIELD = st.one_of(LINE_PARTS, st.text(alphabet="ab:-0129 .\"", max_size=10))
+
+
+@SETTINGS
+@given(lines=st.lists(st.lists(RANDOM_FIELD, min_size=0, max_size=10).map(",".join), min_size=1, max_size=50))
+def test_parsing_matches_a_plain_python_parser(spark, lines):
+    def parse(line: str) -> dict:
+        fields = line.split(",") if line else []
+
+        def get(i: int) -> str | None:
+            return fields[i - 1] if len(fields) >= i else None
+
+        date = None
+        if get(2) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", get(2)):
+            try:
+                date = dt.date.fromisoformat(get(2))
+            except ValueError:
+                date = None
+        time_ok = bool(get(3)) and re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", get(3)) is not None
+        valid = len(fields) >= 5 and date is not None and time_ok
+        return {
+            "ip": fields[0] if fields else "",
+            "log_date": date,
+            "tod": get(3),
+            "cik": get(5),
+            "extra": fields[7:],
+            "valid": valid,
+        }
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no bigint, value string")
+    got = with_visit_fields(df).orderBy("line_no").collect()
+    for line, row in zip(lines, got):
+        want = parse(line)
+        assert {k: row[k] for k in want} == want, line
