@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filingpulse.functions.lines import is_real_time
 from filingpulse.operators import compare, leaderboard
+from filingpulse.plans.history import SECOND_BASELINE_SQL
 from filingpulse.plans.live import stored_baseline
 from filingpulse.session import run_folder
 from filingpulse.sources import counters, tables
@@ -108,11 +109,7 @@ SELECT member AS tod, visits FROM ({COUNTER_TOTALS_SQL})
 WHERE counter = 'time' AND regexp_full_match(member, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
 """
 
-_BANDS_SQL = """
-SELECT tod, quantile_cont(visits, 0.25) AS p25, quantile_cont(visits, 0.75) AS p75,
-       quantile_cont(visits, 0.95) AS p95
-FROM (SELECT log_date, tod, count(*) AS visits FROM access_log GROUP BY ALL) GROUP BY tod
-"""
+_BANDS_SQL = SECOND_BASELINE_SQL
 
 SECONDS_CHART_SQL = f"""
 WITH j AS (SELECT l.tod, l.visits, b.p25, b.p75, b.p95

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse.operators import compare, counts, percentiles, windows
-from filingpulse.plans.history import access_log
+from filingpulse.plans.history import SECOND_BASELINE_SQL, access_log
 from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, tables, topic
 
@@ -97,11 +97,7 @@ COUNTED_RECORDS_SQL = f"SELECT * FROM ({PARSED_RECORDS_SQL}) WHERE reason IS NUL
 
 LIVE_SECONDS_SQL = f"SELECT tod, count(*) AS visits FROM ({COUNTED_RECORDS_SQL}) GROUP BY tod"
 
-BANDS_SQL = """
-SELECT tod, quantile_cont(visits, 0.25) AS p25, quantile_cont(visits, 0.75) AS p75,
-       quantile_cont(visits, 0.95) AS p95
-FROM (SELECT log_date, tod, count(*) AS visits FROM access_log GROUP BY ALL) GROUP BY tod
-"""
+BANDS_SQL = SECOND_BASELINE_SQL
 
 LIVE_VS_BASELINE_SQL = f"""
 SELECT l.tod, l.visits, b.p25, b.p75, b.p95
