@@ -261,3 +261,32 @@ def test_visit_table_written_once_across_restarts(spark, scratch):
     table = tables.read_visit_table(spark, f"{scratch}/v")
     assert table.count() == 8
     assert table.select("partition", "offset").distinct().count() == 8
+
+
+def test_crash_after_writing_a_batch_then_restart(spark, scratch, monkeypatch):
+    topic = f"{scratch}/topic"
+    write_topic_files(topic, STREAM_BATCHES)
+    store, rejected, ckpt = f"{scratch}/store", f"{scratch}/rej", f"{scratch}/ckpt"
+    real_write = counters.write_counter_batch
+    crashed = []
+
+    def write_then_crash(rows, root, writer, batch_id, epoch_batches=1000):
+        real_write(rows, root, writer, batch_id, epoch_batches)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated loss of the job after the batch was stored")
+
+    monkeypatch.setattr(counters, "write_counter_batch", write_then_crash)
+    query = start_live_counters(stream(spark, topic), store, rejected, ckpt, "w", CATCH_UP_TRIGGER)
+    try:
+        run_to_end(query)
+    except Exception:
+        pass
+    assert crashed == [1]
+    run_to_end(start_live_counters(stream(spark, topic), store, rejected, ckpt, "w", CATCH_UP_TRIGGER))
+    got = {
+        (r["counter"], r["member"]): r["visits"]
+        for r in counters.counter_totals(counters.read_counter_store(spark, store, "w")).collect()
+    }
+    assert got[("all", "10.0")] == 3 and got[("all", "20.0")] == 3 and got[("all", "30.0")] == 2
+    assert got[("time", "00:00:02")] == 3
