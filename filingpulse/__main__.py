@@ -3,6 +3,9 @@
     python -m filingpulse list
     python -m filingpulse run history_baseline_from_landed /data/tables --out /data/out/baseline
     python -m filingpulse run top_companies /data/tables --show 10
+    python -m filingpulse start-stores /data/tables/access_log.parquet --stores /data/stores
+    python -m filingpulse daily 'hdfs:///logs/2017/Qtr1/log20170112.zip' --kind zip --stores /data/stores \
+        --load-name 20170112
 
 With ``--out`` the job's result is written as Parquet (replacing that path);
 with ``--show`` the first rows are printed. The session comes from
@@ -18,8 +21,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingpulse.plans import archives, dashboard, history, lines, live
-from filingpulse.session import local_session
+from filingpulse.plans import archives, daily, dashboard, history, lines, live
+from filingpulse.session import local_session, run_folder
+from filingpulse.sources import tables
 from filingpulse.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -34,6 +38,12 @@ def available_jobs() -> dict[str, Job]:
     return found
 
 
+def store_paths(folder: str) -> daily.Stores:
+    """The long-lived stores below one folder."""
+    root = folder.rstrip("/")
+    return daily.Stores(f"{root}/visits", f"{root}/daily", f"{root}/rejected", f"{root}/baseline")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m filingpulse", description="Run filingpulse jobs.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +54,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet, replacing the path")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--local", type=int, default=0, help="start a local session with this many cores")
+    begin = sub.add_parser("start-stores", help="land a visit history into new long-lived stores")
+    begin.add_argument("history", help="a visit table (Parquet)")
+    begin.add_argument("--stores", required=True, help="folder of the stores")
+    begin.add_argument("--local", type=int, default=0)
+    load = sub.add_parser("daily", help="land one load of daily files and refresh the baseline")
+    load.add_argument("source", help="a lines table, a glob of text files, or a glob of zip archives")
+    load.add_argument("--kind", choices=["table", "text", "zip"], default="text")
+    load.add_argument("--stores", required=True, help="folder of the stores")
+    load.add_argument("--load-name", required=True, help="name of this load, for its quarantine folder")
+    load.add_argument("--local", type=int, default=0)
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -52,9 +72,18 @@ def main(argv: list[str] | None = None) -> int:
             doc = (registry[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    spark = local_session(cores=args.local) if args.local else SparkSession.builder.getOrCreate()
+    if args.command in ("start-stores", "daily"):
+        stores = store_paths(args.stores)
+        if args.command == "start-stores":
+            daily.start_stores(tables.read_visits(spark, args.history), stores)
+            return 0
+        staging = run_folder(spark, f"load-{args.load_name}")
+        lines_df = daily.load_lines(spark, args.source, args.kind, staging)
+        daily.load_and_refresh(spark, lines_df, stores, args.load_name, staging).show(5, truncate=False)
+        return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job}; see 'list'")
-    spark = local_session(cores=args.local) if args.local else SparkSession.builder.getOrCreate()
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -15,3 +15,12 @@ def test_run_writes_the_result(spark, sf0001, scratch, capsys):
     assert main(["run", "top_companies", sf0001, "--out", f"{scratch}/top", "--show", "2"]) == 0
     assert spark.read.parquet(f"{scratch}/top").count() == 10
     assert "rank" in capsys.readouterr().out
+
+
+def test_start_stores_then_daily_load(spark, sf0001, scratch):
+    stores = f"{scratch}/stores"
+    assert main(["start-stores", f"{sf0001}/access_log.parquet", "--stores", stores]) == 0
+    load = ["daily", f"{sf0001}/log_lines.parquet", "--kind", "table", "--stores", stores, "--load-name", "first"]
+    assert main(load) == 0
+    assert spark.read.parquet(f"{stores}/baseline").count() > 0
+    assert spark.read.parquet(f"{stores}/rejected/load=first").count() >= 0
