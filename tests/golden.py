@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
 # Percentile case: (tod, {date: number of identical log lines}) and the expected bands.
 PERCENTILE_CELLS = {
@@ -87,3 +89,24 @@ def stream_record(day: str, tod: str, cik: str, partition: int, offset: int) ->
         "timestamp": ts,
         "timestamp_type": 0,
     }
+
+
+def make_zip(members: dict[str, bytes]) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, data in members.items():
+            z.writestr(name, data)
+    return buf.getvalue()
+
+
+def g1_archives() -> dict[str, bytes]:
+    """The percentile case as four daily zip archives, each with a log member and an unrelated text file."""
+    by_day: dict[str, list[str]] = {}
+    for line in percentile_lines():
+        by_day.setdefault(line.split(",")[1], []).append(line)
+    out = {}
+    for day, lines in by_day.items():
+        stamp = day.replace("-", "")
+        member = ("\n".join(lines) + "\n").encode()
+        out[f"2017/Qtr2/log{stamp}.zip"] = make_zip({f"log{stamp}.csv": member, "README.txt": b"not a log\n"})
+    return out

@@ -8,7 +8,7 @@ import os
 import zipfile
 
 import pytest
-from golden import PERCENTILE_BANDS, PERCENTILE_CELLS, percentile_lines
+from golden import PERCENTILE_BANDS, PERCENTILE_CELLS, g1_archives, make_zip, percentile_lines
 from pyspark.sql import functions as F
 
 from filingpulse import schema
@@ -18,14 +18,6 @@ from filingpulse.plans.archives import stage_archive_lines
 from filingpulse.sources import archives, baseline_table, store, tables
 
 
-def make_zip(members: dict[str, bytes]) -> bytes:
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for name, data in members.items():
-            z.writestr(name, data)
-    return buf.getvalue()
-
-
 def archive_df(spark, items: dict[str, bytes]):
     rows = [(p, dt.datetime(2017, 1, 1), len(c), c) for p, c in items.items()]
     return spark.createDataFrame(rows, schema.ARCHIVES)
@@ -50,18 +42,6 @@ def brute_force_lines(content: bytes) -> list[tuple[str, int, str]]:
     return out
 
 
-def g1_archives() -> dict[str, bytes]:
-    by_day: dict[str, list[str]] = {}
-    for line in percentile_lines():
-        by_day.setdefault(line.split(",")[1], []).append(line)
-    out = {}
-    for day, lines in by_day.items():
-        stamp = day.replace("-", "")
-        member = ("\n".join(lines) + "\n").encode()
-        out[f"2017/Qtr2/log{stamp}.zip"] = make_zip({f"log{stamp}.csv": member, "README.txt": b"not a log\n"})
-    return out
-
-
 def test_expand_matches_brute_force(spark):
     tricky = make_zip(
         {

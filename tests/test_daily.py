@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import duck_rows, duckdb_with_tables, first_difference, spark_rows
+from golden import PERCENTILE_BANDS, g1_archives
 
+from filingpulse import schema
 from filingpulse.plans import daily, history, lines
 
 
@@ -24,3 +28,28 @@ def test_load_and_refresh_matches_a_full_rebuild(spark, sf001, scratch):
 def test_unknown_kind_of_load(spark, scratch):
     with pytest.raises(ValueError):
         daily.load_lines(spark, scratch, "csv", scratch)
+
+
+def test_daily_loads_from_zip_and_text_files(spark, scratch):
+    stores = daily.Stores(f"{scratch}/visits", f"{scratch}/daily", f"{scratch}/rejected", f"{scratch}/baseline")
+    daily.start_stores(spark.createDataFrame([], schema.VISITS), stores)
+    for path, content in g1_archives().items():
+        os.makedirs(os.path.dirname(f"{scratch}/zips/{path}"), exist_ok=True)
+        with open(f"{scratch}/zips/{path}", "wb") as fh:
+            fh.write(content)
+    load = daily.load_lines(spark, f"{scratch}/zips/*/*/*.zip", "zip", f"{scratch}/staging/zip")
+    baseline = daily.load_and_refresh(spark, load, stores, "zips", f"{scratch}/staging/zip")
+    got = {r["tod"]: (r["p25"], r["p75"], r["p95"]) for r in baseline.collect()}
+    assert set(got) == set(PERCENTILE_BANDS)
+    for tod, bands in PERCENTILE_BANDS.items():
+        assert got[tod] == pytest.approx(bands)
+    # the same days again as text files replace, not add
+    os.makedirs(f"{scratch}/text")
+    for line in load.collect():
+        day = line["value"].split(",")[1]
+        with open(f"{scratch}/text/log{day}.csv", "a") as fh:
+            fh.write(line["value"] + "\n")
+    text_load = daily.load_lines(spark, f"{scratch}/text/*.csv", "text", f"{scratch}/staging/text")
+    again = daily.load_and_refresh(spark, text_load, stores, "text", f"{scratch}/staging/text")
+    assert {r["tod"]: (r["p25"], r["p75"], r["p95"]) for r in again.collect()} == got
+    assert spark.read.parquet(stores.visits).count() == 35
