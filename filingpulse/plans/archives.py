@@ -23,6 +23,7 @@ JOBS = (
 
 
 def log_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily zip archives of a tables folder."""
     return tables.read_archive_table(spark, tables.table_path(tables_dir, LOG_ARCHIVES))
 
 

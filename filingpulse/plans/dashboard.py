@@ -28,6 +28,7 @@ JOBS = (
 
 
 def stored_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counter writes an earlier live run left in a tables folder."""
     return tables.read_counter_increments(spark, tables.table_path(tables_dir, COUNTER_INCREMENTS))
 
 

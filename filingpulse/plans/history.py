@@ -40,6 +40,7 @@ JOBS = (
 
 
 def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed visit history of a tables folder."""
     return tables.read_visits(spark, tables.table_path(tables_dir, ACCESS_LOG))
 
 

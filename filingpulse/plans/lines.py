@@ -46,6 +46,7 @@ PARSED_COLUMNS = [
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newly arrived daily files of a tables folder, as lines."""
     return tables.read_log_lines(spark, tables.table_path(tables_dir, LOG_LINES))
 
 

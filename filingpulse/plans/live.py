@@ -28,6 +28,7 @@ JOBS = (
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live topic's records at rest in a tables folder."""
     return tables.read_topic_table(spark, tables.table_path(tables_dir, LOG_MESSAGES))
 
 
