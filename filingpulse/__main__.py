@@ -45,6 +45,7 @@ def store_paths(folder: str) -> daily.Stores:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m filingpulse", description="Run filingpulse jobs.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -64,15 +64,19 @@ class BatchStore:
         self.day_of = day_of
 
     def epoch_of(self, batch_id: int) -> int:
+        """The epoch a batch belongs to."""
         return batch_id // self.epoch_batches
 
     def batch_folder(self, batch_id: int) -> str:
+        """Folder of one batch's rows."""
         return f"{self.root}/batches/epoch={self.epoch_of(batch_id)}/batch_id={batch_id}"
 
     def epoch_folder(self, epoch: int) -> str:
+        """Folder holding the batch folders of one epoch."""
         return f"{self.root}/batches/epoch={epoch}"
 
     def snapshot_folder(self, epoch: int) -> str:
+        """Folder of the snapshot that closes an epoch."""
         return f"{self.root}/snapshots/epoch={epoch}"
 
     def write(self, df: DataFrame, batch_id: int, files: int | None = None) -> None:

@@ -20,6 +20,7 @@ VALUES = ("visits", "p25", "p75", "p95")
 
 
 def comparison_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    """Where the comparison is kept: changed seconds per batch, latest row per second in snapshots."""
     return BatchStore(root, COMPARISON_DDL, latest_fold(("tod",), VALUES), epoch_batches)
 
 

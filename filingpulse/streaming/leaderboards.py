@@ -36,14 +36,17 @@ ALLTIME_DDL = "rank int, cik string, visits bigint"
 
 
 def alltime_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    """Where the all-time board of every batch is kept; snapshots keep the newest."""
     return BatchStore(root, ALLTIME_DDL, newest_batch_fold(), epoch_batches)
 
 
 def counts_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    """Where changed window counts are kept, folded by window day."""
     return BatchStore(root, COUNTS_DDL, latest_fold(WINDOW_KEYS, ("visits",)), epoch_batches, window_day())
 
 
 def boards_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
+    """Where the boards of changed windows are kept, folded by window day."""
     return BatchStore(root, BOARD_DDL, newest_batch_fold(("window_start",)), epoch_batches, window_day())
 
 

@@ -88,6 +88,7 @@ def read_visit_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """The quarantine table: ``partition, offset, reason`` of every failing record."""
     try:
         return spark.read.schema(QUARANTINE_DDL).parquet(quarantine_root)
     except AnalysisException:
