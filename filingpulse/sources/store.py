@@ -26,9 +26,8 @@ def land_visits(visits: DataFrame, root: str) -> None:
     every day; adaptive execution splits an oversized day across several tasks
     and merges small days. Days not in the load are left untouched.
     """
-    ordered = visits.select(*schema.VISIT_FIELDS)
     (
-        ordered.hint("rebalance", PARTITION_COLUMN)
+        clustered_by_day(visits)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
@@ -36,6 +35,11 @@ def land_visits(visits: DataFrame, root: str) -> None:
     )
 
 
+def clustered_by_day(visits: DataFrame) -> DataFrame:
+    """Visits in store column order, rebalanced by day for writing."""
+    return visits.select(*schema.VISIT_FIELDS).hint("rebalance", PARTITION_COLUMN)
+
+
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """Every visit in the store, with the columns in their usual order."""
     df = spark.read.schema(schema.VISITS).parquet(root)

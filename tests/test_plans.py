@@ -76,3 +76,10 @@ def test_archive_expansion_is_the_only_python_step(spark, sf001):
 def test_window_leaders_limit_before_the_shuffle(spark, sf001):
     text = plan_text(live.recent_window_leaders(spark, sf001))
     assert "Expand" in text and "partial_count" in text and "WindowGroupLimit" in text
+
+
+def test_landing_rebalances_by_day(spark, sf001):
+    from filingpulse.sources import store
+
+    plan = store.clustered_by_day(history.access_log(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan and "log_date" in plan
