@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from filingpulse.sources import counters
-from filingpulse.streaming.batches import BatchStore, latest_fold, newest_batch_fold
+from filingpulse.streaming.batches import BatchStore, latest_fold, newest_batch_fold, window_day
 from filingpulse.streaming.common import latest_per_key
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -68,3 +69,19 @@ def test_newest_board_survives_folding(spark, boards, epoch):
     got = sorted((r["rank"], r["cik"]) for r in newest_batch_fold()(None, store.rows(spark)).collect())
     newest = boards[-1]
     assert got == [(i + 1, cik) for i, cik in enumerate(newest)]
+
+
+def test_folding_a_window_epoch_twice_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="filingpulse-windows-")
+    ddl = "window_start timestamp, cik string, visits bigint"
+    store = BatchStore(root, ddl, latest_fold(("window_start", "cik"), ("visits",)), 2, window_day())
+    late = dt.datetime(2017, 5, 31, 23, 59, 58)
+    early = dt.datetime(2017, 6, 1, 0, 0, 0)
+    batches = [[(late, "a", 1), (early, "a", 1)], [(early, "a", 2), (early, "b", 1)], [(early, "b", 3)]]
+    for batch_id, rows in enumerate(batches):
+        store.write(spark.createDataFrame(rows, ddl), batch_id)
+    store.write_snapshot(spark, 0)
+    got = sorted(
+        tuple(r) for r in latest_per_key(store.rows(spark), ["window_start", "cik"], ["visits"]).collect()
+    )
+    assert got == [(late, "a", 1), (early, "a", 2), (early, "b", 3)]
