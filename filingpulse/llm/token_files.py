@@ -1,7 +1,7 @@
 """Token files: documents as token ids in a compact binary form, and back.
 
 Documents are laid out in ascending ``doc_id`` order and cut into blocks of
-about four million tokens. A block is self-contained:
+about a million tokens. A block is self-contained:
 
 =====================  ==================================================
 part                   content
@@ -29,6 +29,8 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +45,11 @@ from filingpulse.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-BLOCK_TOKENS = 4_000_000
-#: Distinct pieces of text whose ids a task remembers, at about 50 bytes each.
+BLOCK_TOKENS = 1_000_000
+#: Distinct pieces of text whose ids a worker remembers, at about 30 bytes each.
 REMEMBERED = 2_000_000
+#: Pieces tokenized in one call.
+JOINED = 2_000
 
 BLOCKS = "shard int, block int, before long, n_tokens long, content binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -57,12 +61,15 @@ _LETTER_LEAD = byte_table((0xC3, 0xDF))
 
 
 def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
-    """One block holding the given documents; ``ids`` has their token ids end to end."""
-    used, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(used), np.uint32)
-    rank[order] = np.arange(len(used), dtype=np.uint32)
-    values = rank[inverse]
+    """One block holding the given documents; ``ids`` has their token ids end to end.
+
+    Takes memory for a count of every id up to the largest, as vocabularies are dense.
+    """
+    counts = np.bincount(ids)
+    used = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[used] = np.arange(len(used), dtype=np.uint32)
+    values = rank[ids]
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     padded = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     padded[: len(extra)] = extra
@@ -70,7 +77,7 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
     as_bytes = values.astype("<u4").view(np.uint8).reshape(-1, 4)
     data = as_bytes[np.arange(4) <= extra[:, None]]
     header = np.array([len(doc_ids), len(ids), len(used)], "<u8")
-    parts = (header, doc_ids.astype("<i8"), lengths.astype("<u8"), used[order].astype("<u4"), control, data)
+    parts = (header, doc_ids.astype("<i8"), lengths.astype("<u8"), used.astype("<u4"), control, data)
     return b"".join(p.tobytes() for p in parts)
 
 
@@ -111,17 +118,33 @@ class Encoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.by_piece = splits_at_spaces(vocabulary)
+        if self.by_piece:  # in byte-level BPE, a token has one character for each byte
+            made = json.loads(vocabulary)
+            widths = {i: len(t) for t, i in made["model"]["vocab"].items()}
+            widths |= {t["id"]: len(t["content"].encode()) for t in made["added_tokens"]}
+            self.width = np.array([widths.get(i, 0) for i in range(max(widths) + 1)])
         self._forget()
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # sorted fingerprints, with the place and number of their ids
-        self.place, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.place, self.size = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _tokenize_joined(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_tokenize`` for pieces that start with a space and end with a word, many in one text.
+
+        The bytes that the tokens stand for tell where each piece ends.
+        """
+        held = data.tobytes()
+        pieces = [held[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        ids, _ = self._tokenize([b"".join(pieces[i : i + JOINED]).decode() for i in range(0, len(pieces), JOINED)])
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(end - start), "left") + 1
+        return ids, np.diff(ends, prepend=0)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
@@ -132,10 +155,14 @@ class Encoder:
         start = piece_starts(texts)
         end = np.append(start[1:], len(data))
         value = hashes(texts.sums(), start, end)
-        distinct, first, inverse = np.unique(value, return_index=True, return_inverse=True)
+        order = np.argsort(value)
+        ordered = value[order]
+        leads = np.append(True, ordered[1:] != ordered[:-1])[: len(value)]
+        distinct, first = ordered[leads], order[leads]
         self._learn(data, distinct, start[first], end[first])
-        entry = np.searchsorted(self.known, distinct)
-        place, size = self.place[entry][inverse], self.size[entry][inverse]
+        entry = np.empty(len(value), np.int64)
+        entry[order] = np.searchsorted(self.known, distinct)[np.cumsum(leads) - 1]
+        place, size = self.place[entry].astype(np.int64), self.size[entry]
         at = np.cumsum(size) - size
         ids = self.ids[np.arange(size.sum()) + np.repeat(place - at, size)]
         total = np.append(0, np.cumsum(size))
@@ -144,15 +171,30 @@ class Encoder:
     def _learn(self, data: np.ndarray, value: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = np.flatnonzero(~np.isin(value, self.known, assume_unique=True))
+        near = np.minimum(np.searchsorted(self.known, value), max(len(self.known) - 1, 0))
+        new = np.flatnonzero(self.known[near] != value) if len(self.known) else np.arange(len(value))
+        if not len(new):
+            return
+        first, last = start[new], end[new] - 1
+        spaced = (data[first] == 0x20) & _ASCII_WORD[data[last]] & (last > first)
+        spaced &= (_ASCII_WORD | _LETTER_LEAD)[data[np.minimum(first + 1, last)]]
+        joined, alone = new[spaced], new[~spaced]
         held = data.tobytes()
-        ids, size = self._tokenize([held[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)])
-        known = np.concatenate([self.known, value[new]])
+        ids_joined, size_joined = self._tokenize_joined(data, start[joined], end[joined])
+        ids_alone, size_alone = self._tokenize([held[a:b].decode() for a, b in zip(start[alone].tolist(), end[alone].tolist(), strict=True)])
+        size = np.concatenate([size_joined, size_alone])
+        known = np.concatenate([self.known, value[joined], value[alone]])
         order = np.argsort(known)
         self.known = known[order]
-        self.place = np.concatenate([self.place, len(self.ids) + np.cumsum(size) - size])[order]
-        self.size = np.concatenate([self.size, size])[order]
-        self.ids = np.concatenate([self.ids, ids])
+        self.place = np.concatenate([self.place, (len(self.ids) + np.cumsum(size) - size).astype(np.int32)])[order]
+        self.size = np.concatenate([self.size, size.astype(np.int32)])[order]
+        self.ids = np.concatenate([self.ids, ids_joined, ids_alone])
+
+
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """The encoder of this Python worker; later tasks go on with the pieces it has learnt."""
+    return Encoder(vocabulary)
 
 
 def piece_starts(texts: Texts) -> np.ndarray:
@@ -180,7 +222,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = encoder_of(shared.value)
         shard, number, before, held, n_held = TaskContext.get().partitionId(), 0, 0, [], 0
 
         def close() -> pa.RecordBatch:

@@ -36,7 +36,7 @@ def test_pieces_give_the_ids_of_whole_texts(vocabulary):
         assert ids[a:b].tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
-@pytest.mark.parametrize("most", [1, 200, 70_000, 2**32 - 1])
+@pytest.mark.parametrize("most", [1, 200, 70_000, 2**24])
 def test_block_round_trip(most):
     rng = np.random.default_rng(most)
     lengths = rng.integers(0, 900, 150)
