@@ -12,10 +12,12 @@ components of all links. The search works in these steps:
    a pair is dropped as soon as the posterior probability that its similarity
    reaches the threshold is below ``MISS``. Survivors are compared on full sets.
 
-Pairs within a bucket are not all emitted. First each set is compared with one
-pivot of each of its buckets, at first only with the likeliest. Linked sets are
-one group from then on. Only sets that share a bucket but still lie in different
-groups are then compared with each other, so that no link between groups is lost.
+Pairs within a bucket are not all emitted, so that work grows with the number of
+documents and not with the square of a group. First each set is compared with
+one pivot of each of its buckets, at first only with the likeliest. Linked sets
+are one group from then on. Where sets of a bucket still lie in different groups,
+small buckets are compared in full. Larger ones are parted by the next band of
+the signature, and the parts are compared in full or with a new pivot each.
 
 Words are stretches without space or the control characters from tab to carriage
 return, with A-Z in lower case. A text of fewer words than a shingle gives its
@@ -31,7 +33,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse.llm.text_arrays import Texts, find_words, hashes, mix, shingles, slices
@@ -45,6 +47,8 @@ BANDS, ROWS = 30, 5
 MISS = 1e-6
 #: Signature values compared before each decision.
 STEP = 25
+#: Sets up to which a bucket is compared in full; a set of a larger one meets its pivots.
+SMALL_BUCKET = 40
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D)) | np.uint64(1)
 
@@ -74,14 +78,14 @@ def _signatures(k: int) -> Callable:
             values, at = _sets(texts, k)
             sizes = np.diff(at)
             some = sizes > 0
-            signature = np.zeros((len(texts), len(_FACTORS)), np.uint32)
+            signature = np.zeros((len(texts), len(_FACTORS)), np.uint16)
             keys = np.zeros((2, len(texts)), np.uint64)
             if some.any():
                 starts = at[:-1][some]
                 product = np.empty_like(values)
                 for i, factor in enumerate(_FACTORS):
                     np.multiply(values, factor, out=product)
-                    signature[some, i] = np.minimum.reduceat(product, starts) >> np.uint64(32)
+                    signature[some, i] = np.minimum.reduceat(product, starts) >> np.uint64(48)
                 keys[0, some] = np.add.reduceat(values, starts)
                 keys[1, some] = np.add.reduceat(mix(values), starts)
             held = [s.tobytes() for s in signature]
@@ -94,13 +98,15 @@ def _signatures(k: int) -> Callable:
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            signature = np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]).astype(np.uint64)
+            signature = np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in batch.column(1)]).astype(np.uint64)
             bands = signature.reshape(-1, BANDS, ROWS)
             value = np.arange(BANDS, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
             for i in range(ROWS):
                 value = mix(value + bands[:, :, i])
             ids = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), BANDS)))
-            yield pa.RecordBatch.from_arrays([pa.array(value.ravel().view(np.int64)), ids], ["bucket", "id"])
+            part = mix(value ^ np.roll(value, -1, axis=1) * np.uint64(3))
+            columns = [pa.array(value.ravel().view(np.int64)), pa.array(part.ravel().view(np.int64)), ids]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "id"])
 
 
 def least_matches(percent: int, miss: float = MISS) -> list[tuple[int, int]]:
@@ -127,7 +133,7 @@ def _promising(percent: int) -> Callable:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(c)]) for c in (2, 3))
+            a, b = (np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in batch.column(c)]) for c in (2, 3))
             left, matches, before = np.arange(len(a)), np.zeros(len(a), np.int64), 0
             for n, needed in bounds:
                 matches[left] += (a[left, before:n] == b[left, before:n]).sum(axis=1)
@@ -178,6 +184,21 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _pivot(bucket: str) -> Column:
+    """One id of each bucket, another one in each bucket that holds the same ids."""
+    return F.min(F.struct(F.xxhash64(bucket, "id"), F.col("id"))).getField("id")
+
+
+def _in_order(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _in_full(members: DataFrame) -> DataFrame:
+    """All pairs of different groups in small buckets."""
+    one, other = (members.select("bucket", F.col("id").alias(end), F.col("group").alias(f"group_{end}")) for end in "ab")
+    return _in_order(one.join(other, "bucket").where("group_a < group_b"), "a", "b")
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs ``a, b`` that lie in different groups, with ``group_a`` and ``group_b``."""
     for end in "ab":
@@ -203,10 +224,9 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     signatures = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("id"), "signature")
     signatures = _stored(signatures.dropDuplicates(["id"]), "set-signatures")
 
-    members = signatures.select("id", "signature").mapInArrow(_buckets, f"bucket long, id {kind}")
-    pivot = F.min(F.struct(F.xxhash64("bucket", "id"), F.col("id")))  # another one in each bucket
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), pivot.alias("pivot")).where("n > 1")
-    members = _stored(members.join(shared.select("bucket", F.col("pivot.id").alias("pivot")), "bucket"), "buckets")
+    members = signatures.select("id", "signature").mapInArrow(_buckets, f"bucket long, part long, id {kind}")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), _pivot("bucket").alias("pivot")).where("n > 1")
+    members = _stored(members.join(shared, "bucket"), "buckets")
 
     def promising(pairs: DataFrame) -> DataFrame:
         ends = [signatures.select(F.col("id").alias(end), F.col("signature").alias(f"signature_{end}")) for end in "ab"]
@@ -221,19 +241,26 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
         joined = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "shingles_a", "shingles_b")
         return _stored(joined.mapInArrow(_similar(percent), f"a {kind}, b {kind}"), "links")
 
-    stars = promising(members.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+    stars = promising(_in_order(members.where("id != pivot"), "id", "pivot"))
     ends = stars.select(F.col("a").alias("id"), "*").unionAll(stars.select(F.col("b").alias("id"), "*"))
     likeliest = ends.groupBy("id").agg(F.max(F.struct("matches", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     groups = _merge(signatures.select("id", F.col("id").alias("group")), similar(likeliest))
     groups = _merge(groups, similar(_apart(stars, groups).select("a", "b")))
 
-    # Buckets whose members still lie in different groups: compare those across the groups.
-    placed = members.select("bucket", "id").join(groups, "id")
+    # Buckets whose members still lie in different groups.
+    placed = members.select("bucket", "part", "n", "id").join(groups, "id")
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     placed = _stored(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    a, b = (placed.select("bucket", F.col("id").alias(end), F.col("group").alias(f"group_{end}")) for end in "ab")
-    across = a.join(b, "bucket").where("group_a < group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = _merge(groups, similar(promising(across.join(stars, ["a", "b"], "left_anti"))))
+    large = placed.where(F.col("n") > SMALL_BUCKET).drop("bucket", "n").withColumnRenamed("part", "bucket")
+    parts = large.groupBy("bucket").agg(F.count("*").alias("n"), _pivot("bucket").alias("pivot")).where("n > 1")
+    large = large.join(parts, "bucket")
+    across = (
+        _in_full(placed.where(F.col("n") <= SMALL_BUCKET))
+        .unionAll(_in_full(large.where(F.col("n") <= SMALL_BUCKET)))
+        .unionAll(_in_order(large.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("pivot"))), "id", "pivot"))
+        .distinct().join(stars, ["a", "b"], "left_anti")
+    )
+    groups = _merge(groups, similar(_apart(promising(across), groups).select("a", "b")))
 
     found = classes.join(groups, "id").select(*same_set, "group")
     return signed.join(found, same_set, "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
