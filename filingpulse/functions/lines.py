@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from filingpulse.schema import VISIT_FIELDS
 
-# Shape of a date field before it is checked as a calendar date.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Shape of a date field before it is checked as a calendar date. There is no year 0.
+DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A real time of day, 00:00:00 to 23:59:59.
-REAL_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+REAL_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # A whole valid line's prefix: any field 1, a date-shaped field 2, a real time in
 # field 3, any field 4 and the comma that starts field 5.
-VALID_LINE = r"^[^,]*,[0-9]{4}-[0-9]{2}-[0-9]{2},([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[^,]*,"
+VALID_LINE = r"^[^,]*,(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2},([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[^,]*,"
 
 # Failure reasons, in the order they are tested.
 TOO_FEW_FIELDS = "too_few_fields"

@@ -57,18 +57,12 @@ def in_recent_span(ts: Column, as_of: dt.datetime, span_seconds: int) -> Column:
 
 
 def recent_visits(visits: DataFrame, as_of: dt.datetime, span_seconds: int) -> DataFrame:
-    """Visits whose ``ts`` lies in ``[as_of - span, as_of)``.
+    """Visits whose ``ts`` lies in ``[as_of - span, as_of)``, whatever their ``log_date``.
 
-    A matching filter on ``log_date`` is added so that a day-partitioned store
-    prunes every other day before reading.
+    Replayed visits keep the date of their log and carry a new ``ts``, so only
+    ``ts`` is filtered; the filter reaches the Parquet scan.
     """
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    first_day = (as_of - dt.timedelta(seconds=span_seconds)).astimezone(dt.timezone.utc).date()
-    last_day = as_of.astimezone(dt.timezone.utc).date()
-    return visits.where(
-        F.col("log_date").between(F.lit(first_day), F.lit(last_day)) & in_recent_span(F.col("ts"), as_of, span_seconds)
-    )
+    return visits.where(in_recent_span(F.col("ts"), as_of, span_seconds))
 
 
 def top_companies_recent(

@@ -40,7 +40,7 @@ def second_percentiles(daily: DataFrame, percents: Sequence[float] = DEFAULT_PER
 
 
 def approx_second_percentiles(
-    daily: DataFrame, percents: Sequence[float] = DEFAULT_PERCENTS, accuracy: int = 10000
+    daily: DataFrame, percents: Sequence[float] = DEFAULT_PERCENTS, accuracy: int = 400
 ) -> DataFrame:
     """``(tod, p25, p75, p95)`` from a mergeable quantile sketch.
 

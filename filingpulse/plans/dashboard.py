@@ -73,7 +73,7 @@ def staged_live_time_totals(spark: SparkSession, tables_dir: str, name: str) ->
     aggregated three times.
     """
     out = f"{run_folder(spark, name)}/live-seconds"
-    live_time_totals(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(out)
+    live_time_totals(spark, tables_dir).repartition(1).write.mode("overwrite").parquet(out)
     return spark.read.schema("tod string, visits bigint").parquet(out)
 
 

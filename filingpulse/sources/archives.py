@@ -173,7 +173,7 @@ def expand_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
         "path",
         "member",
         (F.col("first_line_no") + F.col("pos")).alias("line_no"),
-        F.when(F.col("terminated"), F.regexp_replace("line", "\r$", "")).otherwise(F.col("line")).alias("value"),
+        F.when(F.col("terminated"), F.regexp_replace("line", "\r\\z", "")).otherwise(F.col("line")).alias("value"),
     )
 
 

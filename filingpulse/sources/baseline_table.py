@@ -18,9 +18,10 @@ BASELINE_FILES = 8
 def write_baseline(baseline: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the baseline at ``path``; ``overwrite`` (default) replaces an earlier copy, ``append`` adds rows.
 
-    The table holds at most 86,400 rows, so it is written as a few files.
+    The table holds at most 86,400 rows, so moving them to a few files is
+    cheap, and the aggregation before it keeps all its tasks.
     """
-    baseline.select(*schema.BASELINE.names).coalesce(BASELINE_FILES).write.mode(mode).parquet(path)
+    baseline.select(*schema.BASELINE.names).repartition(BASELINE_FILES).write.mode(mode).parquet(path)
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:

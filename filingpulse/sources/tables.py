@@ -7,6 +7,7 @@ plans see stable types (for example ``ts`` as a UTC ``timestamp``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,6 +58,11 @@ def read_counter_increments(spark: SparkSession, path: str) -> DataFrame:
     return _conform(spark.read.parquet(path), schema.COUNTER_INCREMENTS)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True when a read failed because nothing is stored at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 def scan_logs(spark: SparkSession, glob: str) -> DataFrame:
     """``(file_name, value)``: every line of every file matching ``glob`` (any Hadoop path).
 
-    Records end at line breaks only; spaces inside a record are kept. Files
+    Records end at LF; one CR just before it is dropped, and everything else
+    inside a record is kept, as when archives are expanded. Files
     are split across tasks by Spark's text source, so a large day is read in
     parallel. The text source does not number lines; tables that need line
     numbers carry them (see :func:`filingpulse.sources.tables.read_log_lines`).
     """
-    return spark.read.text(glob).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    lines = spark.read.text(glob, lineSep="\n")
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", "\r\\z", "").alias("value")
+    )

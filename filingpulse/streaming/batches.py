@@ -38,6 +38,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from filingpulse.sources.tables import is_missing
+
 DEFAULT_EPOCH_BATCHES = 1000
 _EPOCH = re.compile(r"/epoch=(\d+)/")
 
@@ -81,7 +83,7 @@ class BatchStore:
 
     def write(self, df: DataFrame, batch_id: int, files: int | None = None) -> None:
         """Write one micro-batch's rows, replacing an earlier attempt; close the epoch with a snapshot."""
-        out = df.coalesce(files) if files else df
+        out = df.repartition(files) if files else df  # leaves the work before it to all tasks
         out.write.mode("overwrite").parquet(self.batch_folder(batch_id))
         if self.fold is not None and batch_id % self.epoch_batches == self.epoch_batches - 1:
             self.write_snapshot(df.sparkSession, self.epoch_of(batch_id))
@@ -92,8 +94,10 @@ class BatchStore:
             if with_batch:
                 return spark.read.schema(f"{self.ddl}, batch_id bigint").parquet(path)
             return spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
 
     def epoch_rows(self, spark: SparkSession, epoch: int) -> DataFrame | None:
         """Rows of every batch of one epoch, with ``batch_id``; None when the epoch has no folder."""

@@ -45,7 +45,7 @@ def start_live_counters(
         try:
             valid = batch.where(F.col("valid"))
             counters.write_counter_batch(counters.counter_rows(valid), store_root, writer, batch_id, epoch_batches)
-            quarantine.write(batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), batch_id, files=1)
+            quarantine.write(batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), batch_id)
         finally:
             batch.unpersist()
 

@@ -47,9 +47,9 @@ JOBS = (
 
 def topic_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The live topic's file form in the tables folder, as a stream from its first record."""
-    return read_topic_stream(
-        spark, path=tables_dir, file_filter=f"{LOG_MESSAGES}.parquet", files_per_trigger=files_per_trigger
-    )
+    # Spark streams a plain path only if it is a folder, but a pattern may match a single file as well.
+    pattern = f"{tables_dir.rstrip('/')}/{LOG_MESSAGES}{{.parquet}}"
+    return read_topic_stream(spark, path=pattern, files_per_trigger=files_per_trigger)
 
 
 def _running_totals(spark: SparkSession, tables_dir: str, keys, name: str, trigger: dict | None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql.utils import AnalysisException
 
+from filingpulse.sources.tables import is_missing
 from filingpulse.sources.topic import with_record_fields
 from filingpulse.streaming.common import LIVE_TRIGGER
 
@@ -83,7 +84,9 @@ def read_visit_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The visit table; Spark reads the sink's commit log, so only committed files are seen."""
     try:
         return spark.read.schema(VISIT_TABLE_DDL).parquet(table_root).select(*VISIT_TABLE_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], VISIT_TABLE_DDL)
 
 
@@ -91,5 +94,7 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """The quarantine table: ``partition, offset, reason`` of every failing record."""
     try:
         return spark.read.schema(QUARANTINE_DDL).parquet(quarantine_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], QUARANTINE_DDL)
