@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse.functions.lines import visits_of, with_visit_fields
-from filingpulse.operators import counts, percentiles
+from filingpulse.operators import percentiles
 from filingpulse.plans.history import access_log
 from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, relational, store, tables, topic
@@ -88,10 +88,12 @@ def history_baseline_from_lines(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, store_root: str, quarantine_path: str) -> None:
-    """Parse lines, store rejected ones, and land valid visits replacing each day the load contains."""
+    """Parse lines, store rejected ones, and land valid visits replacing each day whose own file is loaded."""
     parsed = parse_lines(lines)
     write_quarantine(rejected_lines(parsed), quarantine_path)
-    store.land_visits(visits_of(parsed), store_root)
+    named = F.try_to_date(F.regexp_extract("file_name", r"log([0-9]{8})\.csv$", 1), "yyyyMMdd")
+    valid = parsed.where("valid").withColumn(store.FILE_DAY, F.coalesce(named, F.col("log_date")))
+    store.land_visits(valid, store_root)
 
 
 def land_csv_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,22 +108,15 @@ def land_csv_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_baseline_after_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land new daily lines, then rebuild and store the baseline over the refreshed history.
 
-    Both the visit store and the daily-count store start from the landed
-    history. A load replaces its days in both; the daily counts of the loaded
-    days are computed from the load alone, and the baseline is taken from the
-    daily-count store (at most 86,400 rows per day), so a refresh never reads
-    the raw visits of days it did not load.
+    Late lines are added to days that stay, so the baseline counts the visit
+    store as it is after the load; only dates and times are read from it.
     """
     run = run_folder(spark, "refresh-baseline")
-    root, daily_root = f"{run}/visits", f"{run}/daily"
-    history = access_log(spark, tables_dir)
-    store.land_visits(history, root)
-    store.land_daily_counts(counts.visits_by_date_second(history), daily_root)
-    load = log_lines(spark, tables_dir)
-    land_lines(spark, load, root, f"{run}/rejected")
-    store.land_daily_counts(counts.visits_by_date_second(visits_of(parse_lines(load))), daily_root)
+    root = f"{run}/visits"
+    store.land_visits(access_log(spark, tables_dir), root)
+    land_lines(spark, log_lines(spark, tables_dir), root, f"{run}/rejected")
     out = f"{run}/baseline"
-    baseline_table.write_baseline(percentiles.second_percentiles(store.read_daily_counts(spark, daily_root)), out)
+    baseline_table.write_baseline(percentiles.baseline_from_visits(store.read_store(spark, root)), out)
     return baseline_table.read_baseline(spark, out)
 
 
@@ -197,7 +192,10 @@ FROM (SELECT log_date, tod, count(*) AS visits FROM ({NEW_VISITS_SQL}) GROUP BY
 
 LAND_CSV_DAYS_SQL = f"""
 SELECT ip, log_date, tod, field3, cik, accession, extension, extra, ts FROM access_log
-WHERE log_date NOT IN (SELECT log_date FROM ({NEW_VISITS_SQL}))
+WHERE log_date NOT IN (
+  SELECT log_date FROM ({PARSED_LINES_SQL})
+  WHERE reason IS NULL AND regexp_extract(file_name, 'log([0-9]{{8}})\\.csv$', 1) = strftime(log_date, '%Y%m%d')
+)
 UNION ALL
 {NEW_VISITS_SQL}
 """

@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 from filingpulse import schema
 
 PARTITION_COLUMN = "log_date"
+# The day of the file that a visit came in; a day's own file and late lines of later files lie apart.
+FILE_DAY = "file_day"
 
 
 def land_visits(visits: DataFrame, root: str) -> None:
-    """Write visits into the store at ``root``, replacing every day the load contains.
+    """Write visits into the store at ``root``, replacing what the same files brought before.
+
+    Visits may carry ``file_day``, the day their file is named for. A day's own
+    file replaces the day; late lines in another day's file are added to it, and
+    replace only themselves when that file is loaded again. Without the column,
+    each visit counts as coming in its own day's file.
 
     Rows are clustered by day before writing (a rebalance hint), so each day
     is written by a few tasks instead of every task writing a small file into
@@ -30,14 +37,15 @@ def land_visits(visits: DataFrame, root: str) -> None:
         clustered_by_day(visits)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(PARTITION_COLUMN, FILE_DAY)
         .parquet(root)
     )
 
 
 def clustered_by_day(visits: DataFrame) -> DataFrame:
     """Visits in store column order, rebalanced by day for writing."""
-    return visits.select(*schema.VISIT_FIELDS).hint("rebalance", PARTITION_COLUMN)
+    file_day = F.col(FILE_DAY if FILE_DAY in visits.columns else PARTITION_COLUMN).alias(FILE_DAY)
+    return visits.select(*schema.VISIT_FIELDS, file_day).hint("rebalance", PARTITION_COLUMN)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
