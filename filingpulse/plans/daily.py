@@ -9,7 +9,7 @@ Stores live at fixed paths and grow day by day:
 
 :func:`start_stores` lands a history once. :func:`load_and_refresh` then takes
 one load of new daily files (a lines table, text files or zip archives),
-replaces the days it contains in both stores, keeps its rejected lines apart
+replaces the days whose own file it holds in both stores, keeps its rejected lines apart
 and rebuilds the baseline from the daily-count store, so a daily refresh reads
 the raw visits of the loaded days only.
 """
@@ -21,11 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingpulse.functions.lines import visits_of
-from filingpulse.operators import counts, percentiles
+from filingpulse.operators import percentiles
 from filingpulse.plans.archives import stage_archive_lines, write_problems
 from filingpulse.plans.files import text_file_lines
-from filingpulse.plans.lines import parse_lines, rejected_lines, write_quarantine
+from filingpulse.plans.lines import access_log, log_lines, parse_lines, rejected_lines, visits_with_file_day, write_quarantine
+from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, store, tables
 
 
@@ -42,7 +42,7 @@ class Stores:
 def start_stores(visits: DataFrame, stores: Stores) -> None:
     """Land a visit history into the visit store and the daily-count store."""
     store.land_visits(visits, stores.visits)
-    store.land_daily_counts(counts.visits_by_date_second(visits), stores.daily)
+    store.land_daily_counts(visits, stores.daily)
 
 
 def load_lines(spark: SparkSession, source: str, kind: str, staging: str) -> DataFrame:
@@ -61,7 +61,7 @@ def load_lines(spark: SparkSession, source: str, kind: str, staging: str) -> Dat
 def load_and_refresh(
     spark: SparkSession, lines: DataFrame, stores: Stores, load_name: str, staging: str
 ) -> DataFrame:
-    """Land one load, replacing its days in both stores, and rebuild the stored baseline; returns the baseline.
+    """Land one load, replacing days whose own file it holds, and rebuild the stored baseline; returns the baseline.
 
     The raw lines are parsed once into ``staging`` (split by validity); the
     quarantine, the landing and the daily counts then read that columnar copy.
@@ -71,9 +71,17 @@ def load_and_refresh(
     # partition values come back as text
     parsed = spark.read.parquet(staged).withColumn("valid", F.col("valid").cast("boolean"))
     write_quarantine(rejected_lines(parsed), f"{stores.quarantine}/load={load_name}")
-    visits = visits_of(parsed)
+    visits = visits_with_file_day(parsed)
     store.land_visits(visits, stores.visits)
-    store.land_daily_counts(counts.visits_by_date_second(visits), stores.daily)
+    store.land_daily_counts(visits, stores.daily)
     baseline = percentiles.second_percentiles(store.read_daily_counts(spark, stores.daily))
     baseline_table.write_baseline(baseline, stores.baseline)
     return baseline_table.read_baseline(spark, stores.baseline)
+
+
+def daily_load_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the new daily lines on stores that hold the history; the refreshed baseline."""
+    run = run_folder(spark, "daily-load")
+    stores = Stores(f"{run}/visits", f"{run}/daily", f"{run}/rejected", f"{run}/baseline")
+    start_stores(access_log(spark, tables_dir), stores)
+    return load_and_refresh(spark, log_lines(spark, tables_dir), stores, "new-lines", f"{run}/staging")

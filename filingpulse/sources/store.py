@@ -73,21 +73,25 @@ def days_in(visits: DataFrame) -> DataFrame:
 # The daily-count store: visits per (log_date, tod), partitioned by log_date. It
 # holds at most 86,400 rows per day, so the baseline can be rebuilt from it after a
 # load without reading raw visits of days the load did not touch.
-DAILY_SCHEMA = "tod string, visits bigint, log_date date"
+# Like the visit store, it keeps apart what came in which day's file.
+DAILY_SCHEMA = "tod string, visits bigint, log_date date, file_day date"
 
 
-def land_daily_counts(daily: DataFrame, root: str) -> None:
-    """Write ``(log_date, tod, visits)`` rows, replacing every day they contain."""
+def land_daily_counts(visits: DataFrame, root: str) -> None:
+    """Count visits per date and second, replacing what the same files brought before (see :func:`land_visits`)."""
+    file_day = F.col(FILE_DAY if FILE_DAY in visits.columns else PARTITION_COLUMN)
+    daily = visits.select("tod", PARTITION_COLUMN, file_day.alias(FILE_DAY)).groupBy("tod", PARTITION_COLUMN, FILE_DAY)
     (
-        daily.select("tod", "visits", PARTITION_COLUMN)
+        daily.agg(F.count("*").alias("visits"))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(PARTITION_COLUMN, FILE_DAY)
         .parquet(root)
     )
 
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored ``(log_date, tod, visits)`` row."""
-    return spark.read.schema(DAILY_SCHEMA).parquet(root).select(PARTITION_COLUMN, "tod", "visits")
+    """``(log_date, tod, visits)``: the stored counts of each date and second."""
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(root)
+    return stored.groupBy(PARTITION_COLUMN, "tod").agg(F.sum("visits").alias("visits"))
