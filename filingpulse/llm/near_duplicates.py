@@ -12,12 +12,15 @@ components of all links. The search works in these steps:
    a pair is dropped as soon as the posterior probability that its similarity
    reaches the threshold is below ``MISS``. Survivors are compared on full sets.
 
-Pairs within a bucket are not all emitted, so that work grows with the number of
+Pairs within a bucket are not emitted, so that work grows with the number of
 documents and not with the square of a group. First each set is compared with
-one pivot of each of its buckets, at first only with the likeliest. Linked sets
+one pivot of each of its buckets, and its likeliest pair is verified. Linked sets
 are one group from then on. Where sets of a bucket still lie in different groups,
-small buckets are compared in full. Larger ones are parted by the next band of
-the signature, and the parts are compared in full or with a new pivot each.
+nearly all of a large bucket is one group by now. Buckets with the same main group
+form a family, and the sets outside the main group are compared with all others of
+the family. Both sides are cut into blocks, a task compares one block with another,
+and only links leave it. So no link within a bucket is lost; the cost is the size
+of a family times the number of its sets outside the main group.
 
 Words are stretches without space or the control characters from tab to carriage
 return, with A-Z in lower case. A text of fewer words than a shingle gives its
@@ -36,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingpulse.llm.text_arrays import Texts, find_words, hashes, mix, shingles, slices
+from filingpulse.llm.text_arrays import Texts, find_words, hashes, mix, shingles, slices, texts_of
 from filingpulse.session import run_folder
 from filingpulse.sources.tables import table_path
 
@@ -47,8 +50,10 @@ BANDS, ROWS = 30, 5
 MISS = 1e-6
 #: Signature values compared before each decision.
 STEP = 25
-#: Sets up to which a bucket is compared in full; a set of a larger one meets its pivots.
-SMALL_BUCKET = 40
+#: Bits of the filter that keeps texts which no comparison needs out of a shuffle: at most 262,144 rows to broadcast.
+FILTER_BITS = 1 << 24
+#: Sets on each side of a block comparison, about.
+BLOCK = 500
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D)) | np.uint64(1)
 
@@ -60,6 +65,20 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` of ``ids``, which come once each.
+
+    A hash filter of fixed size drops most other rows where they are read. With
+    very many ids it lets more rows pass; the join after it is exact.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.floor(slot / 64).alias("word"), (slot % 64).cast("int")
+    words = ids.select(word, F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))
+    # A semi join would be moved below the filter, and all texts would be shuffled.
+    likely = rows.select("*", word, bit.alias("bit")).join(F.broadcast(words), "word").where(F.getbit("bits", "bit") == 1)
+    return likely.select(*rows.columns).join(ids, "doc_id").dropDuplicates(["doc_id"])
+
+
 def _sets(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, in one order for all texts, and where each text's begin."""
     words = find_words(texts)
@@ -104,9 +123,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(ROWS):
                 value = mix(value + bands[:, :, i])
             ids = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), BANDS)))
-            part = mix(value ^ np.roll(value, -1, axis=1) * np.uint64(3))
-            columns = [pa.array(value.ravel().view(np.int64)), pa.array(part.ravel().view(np.int64)), ids]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(value.ravel().view(np.int64)), ids], ["bucket", "id"])
 
 
 def least_matches(percent: int, miss: float = MISS) -> list[tuple[int, int]]:
@@ -125,6 +142,20 @@ def least_matches(percent: int, miss: float = MISS) -> list[tuple[int, int]]:
     return out
 
 
+def _numbers(signatures: pa.Array) -> np.ndarray:
+    """Signatures as the rows of a matrix."""
+    return np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in signatures])
+
+
+def _survivors(a: np.ndarray, b: np.ndarray, bounds: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows at which no batch of signature values rules out that a and b are similar, and their matches."""
+    left, matches, before = np.arange(len(a)), np.zeros(len(a), np.int64), 0
+    for n, needed in bounds:
+        matches[left] += (a[left, before:n] == b[left, before:n]).sum(axis=1)
+        left, before = left[matches[left] >= needed], n
+    return left, matches[left]
+
+
 def _promising(percent: int) -> Callable:
     """Pairs that no batch of signature values rules out, with the number of matches."""
     bounds = least_matches(percent)
@@ -133,37 +164,62 @@ def _promising(percent: int) -> Callable:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in batch.column(c)]) for c in (2, 3))
-            left, matches, before = np.arange(len(a)), np.zeros(len(a), np.int64), 0
-            for n, needed in bounds:
-                matches[left] += (a[left, before:n] == b[left, before:n]).sum(axis=1)
-                left, before = left[matches[left] >= needed], n
+            left, matches = _survivors(_numbers(batch.column(2)), _numbers(batch.column(3)), bounds)
             at = pa.array(left)
-            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(matches[left])]
+            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(matches)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "matches"])
 
     return run
 
 
-def _similar(percent: int) -> Callable:
+def _similar(k: int, percent: int) -> Callable:
+    """Pairs whose full sets are similar, from rows of ``a, b, text, other``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+        for rows, texts in slices(batches):
+            sides = [_sets(side, k) for side in (texts, texts_of(rows.column(3)))]
+            sizes = [np.diff(at) for _, at in sides]
+            values = np.concatenate([values for values, _ in sides])
+            pair = np.concatenate([np.repeat(np.arange(len(texts)), size) for size in sizes])
+            order = np.lexsort((values, pair))
+            values, pair = values[order], pair[order]
+            twice = (values[1:] == values[:-1]) & (pair[1:] == pair[:-1])
+            shared = np.bincount(pair[1:][twice], minlength=len(texts))
+            good = 100 * shared >= percent * (sizes[0] + sizes[1] - shared)
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"]).filter(pa.array(good))
 
     return run
 
 
-def _full_sets(k: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches):
-            values, at = _sets(texts, k)
-            held = [values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(held, pa.binary())], ["id", "shingles"])
+def _linked_blocks(k: int, percent: int) -> Callable:
+    """Links from each outer set of a cell to the other sets' groups, one link for each group."""
+    bounds = least_matches(percent)
+
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        found = [_sets(texts, k) for _, texts in slices(cell.to_batches())]
+        size = np.concatenate([np.diff(at) for _, at in found])
+        held, code = np.unique(np.concatenate([values for values, _ in found]), return_inverse=True)
+        first = np.append(0, np.cumsum(size))
+        is_inner = cell["inner"].to_numpy()
+        signature = _numbers(cell["signature"])
+        group = cell["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        inner = np.flatnonzero(is_inner)
+        inner_code, inner_first = code[np.repeat(is_inner, size)], np.cumsum(size[inner]) - size[inner]
+        inner_signature = signature[inner]
+        mark, links = np.zeros(len(held), bool), [np.zeros((0, 2), np.int64)]
+        for x in np.flatnonzero(cell["outer"].to_numpy()) if len(inner) else ():
+            left, _ = _survivors(np.broadcast_to(signature[x], inner_signature.shape), inner_signature, bounds)
+            left = left[group[inner[left]] != group[x]]
+            if len(left):
+                own = code[first[x] : first[x + 1]]
+                mark[own] = True
+                shared = np.add.reduceat(mark[inner_code], inner_first, dtype=np.int64)[left]
+                mark[own] = False
+                linked = inner[left[100 * shared >= percent * (size[x] + size[inner[left]] - shared)]]
+                linked = linked[np.unique(group[linked], return_index=True)[1]]
+                links.append(np.stack([np.full(len(linked), x), linked], axis=1))
+        return pa.table({end: cell["id"].take(pa.array(at)) for end, at in zip("ab", np.concatenate(links).T, strict=True)})
 
     return run
 
@@ -193,10 +249,28 @@ def _in_order(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _in_full(members: DataFrame) -> DataFrame:
-    """All pairs of different groups in small buckets."""
-    one, other = (members.select("bucket", F.col("id").alias(end), F.col("group").alias(f"group_{end}")) for end in "ab")
-    return _in_order(one.join(other, "bucket").where("group_a < group_b"), "a", "b")
+def _cells(mixed: DataFrame) -> DataFrame:
+    """Sets of buckets with several groups, dealt to the cells in which blocks of them are compared.
+
+    Each ``outer`` set of a family, which is one outside the main group, meets
+    every set of the family as an ``inner`` one in one cell. A set that is both
+    in a cell comes there once.
+    """
+    held = mixed.groupBy("bucket", "group").agg(F.count("*").alias("held"))
+    main = held.groupBy("bucket").agg(F.max(F.struct("held", "group")).getField("group").alias("family"))
+    members = mixed.join(main, "bucket").select("family", "id", "group").distinct()
+    outside = F.col("group") != F.col("family")
+    blocks = [F.ceil(n / BLOCK).alias(f"{side}_blocks") for side, n in (("inner", F.count("*")), ("outer", F.count_if(outside)))]
+    members = members.join(members.groupBy("family").agg(*blocks), "family")
+
+    own = [F.pmod(F.xxhash64("id"), f"{side}_blocks").alias(f"{side}_block") for side in ("inner", "outer")]
+    every = [F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block") for side in ("inner", "outer")]
+    columns = ["family", "id", "group", "inner_block", "outer_block"]
+    inner = members.select("*", own[0], own[1].alias("own"), every[1])
+    outer = members.where(outside).select("*", own[0].alias("own"), own[1], every[0])
+    return inner.select(*columns, F.lit(True).alias("inner"), (outside & (F.col("own") == F.col("outer_block"))).alias("outer")).unionByName(
+        outer.where("own != inner_block").select(*columns, F.lit(False).alias("inner"), F.lit(True).alias("outer"))
+    )
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -224,7 +298,7 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     signatures = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("id"), "signature")
     signatures = _stored(signatures.dropDuplicates(["id"]), "set-signatures")
 
-    members = signatures.select("id", "signature").mapInArrow(_buckets, f"bucket long, part long, id {kind}")
+    members = signatures.select("id", "signature").mapInArrow(_buckets, f"bucket long, id {kind}")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), _pivot("bucket").alias("pivot")).where("n > 1")
     members = _stored(members.join(shared, "bucket"), "buckets")
 
@@ -234,33 +308,29 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
         return _stored(joined.mapInArrow(_promising(percent), f"a {kind}, b {kind}, matches long"), "candidates")
 
     def similar(pairs: DataFrame) -> DataFrame:
+        pairs = _stored(pairs, "pairs")
         needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        sets = sets.mapInArrow(_full_sets(shingle_words), f"id {kind}, shingles binary")
-        ends = [sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}")) for end in "ab"]
-        joined = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "shingles_a", "shingles_b")
-        return _stored(joined.mapInArrow(_similar(percent), f"a {kind}, b {kind}"), "links")
+        held = texts_with(needed)
+        joined = pairs.join(held.withColumnRenamed("id", "a"), "a").join(held.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+        joined = joined.select("a", "b", "text", "other")
+        return _stored(joined.mapInArrow(_similar(shingle_words, percent), f"a {kind}, b {kind}"), "links")
+
+    def texts_with(ids: DataFrame) -> DataFrame:
+        return _rows_of(texts, ids).withColumnRenamed("doc_id", "id")
 
     stars = promising(_in_order(members.where("id != pivot"), "id", "pivot"))
     ends = stars.select(F.col("a").alias("id"), "*").unionAll(stars.select(F.col("b").alias("id"), "*"))
     likeliest = ends.groupBy("id").agg(F.max(F.struct("matches", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     groups = _merge(signatures.select("id", F.col("id").alias("group")), similar(likeliest))
-    groups = _merge(groups, similar(_apart(stars, groups).select("a", "b")))
 
     # Buckets whose members still lie in different groups.
-    placed = members.select("bucket", "part", "n", "id").join(groups, "id")
+    placed = members.select("bucket", "id").join(groups, "id")
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    placed = _stored(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    large = placed.where(F.col("n") > SMALL_BUCKET).drop("bucket", "n").withColumnRenamed("part", "bucket")
-    parts = large.groupBy("bucket").agg(F.count("*").alias("n"), _pivot("bucket").alias("pivot")).where("n > 1")
-    large = large.join(parts, "bucket")
-    across = (
-        _in_full(placed.where(F.col("n") <= SMALL_BUCKET))
-        .unionAll(_in_full(large.where(F.col("n") <= SMALL_BUCKET)))
-        .unionAll(_in_order(large.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("pivot"))), "id", "pivot"))
-        .distinct().join(stars, ["a", "b"], "left_anti")
-    )
-    groups = _merge(groups, similar(_apart(promising(across), groups).select("a", "b")))
+    cells = _stored(_cells(placed.join(mixed.select("bucket"), "bucket")), "cells")
+    held = signatures.join(texts_with(cells.select(F.col("id").alias("doc_id")).distinct()), "id")
+    cells = cells.join(held, "id").groupBy("family", "inner_block", "outer_block")
+    links = cells.applyInArrow(_linked_blocks(shingle_words, percent), f"a {kind}, b {kind}")
+    groups = _merge(groups, _stored(links, "links"))
 
     found = classes.join(groups, "id").select(*same_set, "group")
     return signed.join(found, same_set, "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
