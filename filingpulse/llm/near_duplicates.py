@@ -192,7 +192,7 @@ def _similar(k: int, percent: int) -> Callable:
 
 
 def _linked_blocks(k: int, percent: int) -> Callable:
-    """Links from each outer set of a cell to the other sets' groups, one link for each group."""
+    """Links between outer and inner sets of a cell, only as many as it takes to join their groups."""
     bounds = least_matches(percent)
 
     def run(cell: pa.Table) -> pa.Table:
@@ -203,7 +203,7 @@ def _linked_blocks(k: int, percent: int) -> Callable:
         first = np.append(0, np.cumsum(size))
         is_inner = cell["inner"].to_numpy()
         signature = _numbers(cell["signature"])
-        group = cell["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        group = np.array(cell["group"].combine_chunks().dictionary_encode().indices)
         inner = np.flatnonzero(is_inner)
         inner_code, inner_first = code[np.repeat(is_inner, size)], np.cumsum(size[inner]) - size[inner]
         inner_signature = signature[inner]
@@ -219,6 +219,7 @@ def _linked_blocks(k: int, percent: int) -> Callable:
                 linked = inner[left[100 * shared >= percent * (size[x] + size[inner[left]] - shared)]]
                 linked = linked[np.unique(group[linked], return_index=True)[1]]
                 links.append(np.stack([np.full(len(linked), x), linked], axis=1))
+                group[np.isin(group, group[linked])] = group[x]
         return pa.table({end: cell["id"].take(pa.array(at)) for end, at in zip("ab", np.concatenate(links).T, strict=True)})
 
     return run
