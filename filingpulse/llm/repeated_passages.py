@@ -17,7 +17,8 @@ byte is too much to shuffle. Two steps keep it small without losing a match:
    windows that are still equal. Equal leading bytes never part, so
    no match lies across a boundary.
 
-A null text is empty. Rows with the same ``doc_id`` count as one document.
+A null text is empty. Rows with the same ``doc_id`` and text count as one
+document: they lose the same bytes, and none because of each other.
 """
 
 from __future__ import annotations
@@ -75,17 +76,19 @@ def find_pieces(texts: Texts, doc_ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _by_place(pieces: np.ndarray, *first: str) -> np.ndarray:
-    return pieces[np.lexsort((pieces["start"], pieces["doc_id"], *(pieces[c] for c in first)))]
-
-
-def _later(ordered: np.ndarray, column: str) -> np.ndarray:
-    """Marks rows that equal the row before them in a column."""
+def _later(ordered: np.ndarray, *columns: str) -> np.ndarray:
+    """Marks rows that equal the row before them in all given columns."""
     same = np.zeros(len(ordered), bool)
-    same[1:] = ordered[column][1:] == ordered[column][:-1]
+    same[1:] = np.logical_and.reduce([ordered[c][1:] == ordered[c][:-1] for c in columns])
     return same
 
 
+def _by_place(pieces: np.ndarray, *first: str) -> np.ndarray:
+    """Pieces in order, each place once: a repeated row has the same pieces at the same places, which are no copies."""
+    ordered = pieces[np.lexsort((pieces["start"], pieces["doc_id"], *(pieces[c] for c in first)))]
+    return ordered[~_later(ordered, "piece", "doc_id", "start")]
+
+
 def _dealt(n_buckets: int) -> Callable:
     """Pack the pieces by the bucket of their anchor. Repeats within a slice only pass through."""
 

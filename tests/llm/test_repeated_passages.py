@@ -45,5 +45,17 @@ def test_deleted_bytes_equal_a_plain_search(spark, documents, monkeypatch):
     assert got == want
 
 
+def test_repeated_rows_lose_nothing_to_each_other(spark, documents):
+    rng = random.Random(3)
+    own, copied = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(2))
+    rows = [(1, own, "a"), (2, copied, "a"), (3, own[:50] + copied, "a")]
+    twice = documents(rows + rows[:1])  # in one batch, and in others
+    got = repeated_passages.drop_repeated_passages(twice.unionAll(documents(rows))).collect()
+    want = plain(rows)
+    assert want[1][1] == want[2][1] == 0 < want[3][1]
+    assert len(got) == 7
+    assert all((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id] for r in got)
+
+
 def test_no_documents(spark, documents):
     assert repeated_passages.drop_repeated_passages(documents(["a"]).limit(0)).count() == 0
