@@ -1,6 +1,7 @@
 """Line dedup: delete runs of lines that an earlier document, or the same one, already had.
 
-A run is two consecutive lines, or one line of at least 50 words. Its first
+A run is one line of at least five words, or two consecutive lines of any length,
+so that a short line goes only together with a neighbour. Its first
 place in the corpus stays (smallest ``doc_id``, then first line); all later ones
 go. Overlapping runs join into longer ones, so a repeated passage goes as a whole.
 
@@ -30,13 +31,17 @@ from filingpulse.session import run_folder
 from filingpulse.sources.tables import table_path
 
 RUN_LINES = 2
-LONG_LINE_WORDS = 50
+#: Words from which a line is a run of its own.
+LONG_LINE_WORDS = 5
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run with its fingerprint: the smallest line hash in it, and that line's number."""
+    """Runs with their fingerprint: the smallest line hash in it, and that line's number.
+
+    Two long lines are left out as a pair: each is a run of its own, and has an earlier place wherever the pair has one.
+    """
     for rows, texts in slices(batches):
         lines, words = find_words(texts, LINE), find_words(texts, SPACED_WORD)
         n_words = np.searchsorted(words.start, lines.end) - np.searchsorted(words.start, lines.start)
@@ -46,8 +51,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, at = shingles(value, first, RUN_LINES, short=False)
         text = np.repeat(np.arange(len(texts)), np.diff(at))
         start = np.arange(len(run)) + (first[:-1] - at[:-1])[text]
+        is_long = n_words[some] >= LONG_LINE_WORDS
+        mixed = ~is_long[start[:, None] + np.arange(RUN_LINES)].all(axis=1)
+        run, text, start = run[mixed], text[mixed], start[mixed]
         within = value[start[:, None] + np.arange(RUN_LINES)]
-        long = np.flatnonzero(n_words[some] >= LONG_LINE_WORDS)
+        long = np.flatnonzero(is_long)
         long_text = np.searchsorted(first, long, "right") - 1
         text, start = np.concatenate([text, long_text]), np.concatenate([start, long])
         line = np.concatenate([start[: len(run)] + within.argmin(axis=1), long]) - first[:-1][text]

@@ -14,7 +14,7 @@ def plain(texts):
         cut = set()
         for i in range(len(lines)):
             runs = [tuple(lines[i : i + 2])] if i + 2 <= len(lines) else []
-            runs += [(lines[i],)] if len(lines[i].split()) >= 50 else []
+            runs += [(lines[i],)] if len(lines[i].split()) >= 5 else []
             for run in runs:
                 cut |= set(range(i, i + len(run))) if run in seen else set()
                 seen.add(run)
@@ -25,6 +25,7 @@ def plain(texts):
 def test_deleted_lines_equal_a_plain_search(spark, documents):
     rng = random.Random(9)
     pool = [f"line {i}" for i in range(60)] + ["", " ", "\t"] + [" ".join(f"{i}w{j}" for j in range(48 + i)) for i in range(6)]
+    pool += [" ".join(f"{i}v{j}" for j in range(3 + i)) for i in range(6)]
     texts = [None, "", "\n\n", "line 1", "line 1\nline 1\nline 1\nline 1"]
     texts += ["\n".join(rng.choices(pool, k=rng.randrange(12))) for _ in range(150)]
     rows = [(3 * i, t, "a") for i, t in enumerate(texts)]
@@ -36,6 +37,13 @@ def test_deleted_lines_equal_a_plain_search(spark, documents):
         assert got[3 * i].text == (text and repeated_lines.without_lines(text, want[i]))
 
 
+def test_a_notice_between_differing_lines_stays_once(spark, documents):
+    notice = "Please read the terms of use"
+    rows = repeated_lines.drop_repeated_lines(documents([f"before {i}\n{notice}\nafter {i}" for i in range(3)])).collect()
+    texts = {r.doc_id: r.text for r in rows}
+    assert texts == {0: f"before 0\n{notice}\nafter 0", 1: "before 1\nafter 1", 2: "before 2\nafter 2"}
+
+
 def test_repeated_rows_and_no_rows(spark, documents):
     df = documents([(1, "a\nb\nc", "s"), (2, "x\na\nb", "s")]).selectExpr("*", "1 as runs")
     rows = repeated_lines.drop_repeated_lines(df.unionAll(df)).collect()
