@@ -3,8 +3,9 @@
 Two searches run over the same words:
 
 * Phrases: places where the words of a short phrase stand one after another.
-* Notices: an exact set-similarity join of text blocks (lines) with license
-  templates. A block matches if it holds at least 80% of a template's distinct
+* Notices: an exact set-similarity join of text blocks with license templates.
+  A block is a line, or for notices wrapped at any width a run of lines: a line
+  and as many next ones of its paragraph as the longest template can reach. A block matches if it holds at least 80% of a template's distinct
   words, in any order. Words are ordered by how often the whole corpus uses
   them, rarest first. Three filters then leave few pairs to count: a matching
   block must hold one of the template's few rarest words (prefix), enough
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingpulse.llm.text_arrays import ALNUM_WORD, LINE, Texts, find_words, hashes, slices, texts_of
+from filingpulse.llm.text_arrays import ALNUM_WORD, LINE, Texts, Words, find_words, hashes, slices, texts_of
 from filingpulse.sources.tables import table_path
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -56,6 +57,14 @@ def _word_hashes(texts: Texts) -> tuple:
     return words, hashes(texts.sums(lower=True), words.start, words.end)
 
 
+def _paragraphs(texts: Texts, words: Words) -> np.ndarray:
+    """The number of each word's paragraph. Paragraphs end with their text or before a line without words."""
+    if not len(words.start):
+        return words.start
+    row = np.cumsum(texts.data == 0x0A)[words.start]
+    return np.cumsum(np.append(0, (np.diff(row) > 1) | (np.diff(words.text) > 0)))
+
+
 def _own_words(text: str) -> np.ndarray:
     return _word_hashes(texts_of(pa.array([text])))[1]
 
@@ -88,6 +97,7 @@ class Templates:
         self.words, self.rank = words, rank
         self.labels = np.array([label for _, label in notices], object)
         self.size = np.array([len(s) for s in sets])
+        self.longest = max(len(_own_words(text)) for text, _ in notices)
         self.needed = -(-min_percent * self.size // 100)
         self.member = np.zeros((len(sets), len(words)), bool)
         self.place = np.full((len(sets), len(words)), -1)  # of a word in its template's prefix
@@ -123,6 +133,39 @@ class Templates:
         return tuple(np.concatenate(found, axis=1))
 
 
+def wrapped_notices(templates: Templates, values: np.ndarray, line: np.ndarray, paragraph: np.ndarray, alone: tuple) -> tuple:
+    """Matches of runs of lines, as ``Templates.match`` gives them, with the run's first line as its block.
+
+    ``line`` and ``paragraph`` number those of each word, and ``alone`` has the
+    matches of single lines. A run counts if none of its lines matches alone and
+    the run from the next line on holds fewer of the template's words.
+    """
+    lines, first = np.unique(line, return_index=True)
+    if not len(lines):
+        return tuple(a[:0] for a in alone)
+    after = np.append(first[1:], len(line))
+    # Reach the line that holds the last word a template begun in the first line can have.
+    last_word = np.minimum(after + templates.longest - 2, np.searchsorted(paragraph, paragraph[first], "right") - 1)
+    own = np.searchsorted(lines, line)
+    last = own[last_word]
+    known = np.flatnonzero(np.isin(values, templates.words))
+    own = own[known]
+    n_runs = own - np.searchsorted(last, own) + 1  # runs that a word is in: from its own line and from lines before
+    back = np.arange(n_runs.sum()) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
+    run = np.repeat(own, n_runs) - back
+    order = np.argsort(run, kind="stable")
+    run, template, shared = templates.match(np.repeat(values[known], n_runs)[order], run[order])
+
+    n = len(templates.size)
+    held = np.zeros((len(lines) + 1) * n, np.int64)
+    held[run * n + template] = shared
+    following = np.where(last[run] > run, held[(run + 1) * n + template], 0)
+    single = np.sort(alone[1] * len(lines) + np.searchsorted(lines, alone[0]))
+    low, high = (template * len(lines) + at for at in (run, last[run]))
+    good = (shared > following) & (np.searchsorted(single, low) == np.searchsorted(single, high, "right"))
+    return lines[run[good]], template[good], shared[good]
+
+
 def _nested(text: np.ndarray, n_texts: int, columns: dict[str, pa.Array]) -> pa.Array:
     """Rows with their text's number, as one list of structs for each text."""
     order = np.lexsort((np.asarray(columns["word"]), text))
@@ -137,7 +180,7 @@ def scan_licenses(
     """``doc_id`` and the columns of ``FOUND`` for each row.
 
     ``phrases`` and ``notices`` list what was found, by the number of its first
-    word in the text (from 0); for a notice, this is the first word of its line.
+    word in the text (from 0); for a notice, this is the first word of its (first) line.
     """
     frequency = word_frequencies(documents, np.concatenate([_own_words(text) for text, _ in notices]))
     templates = Templates(notices, frequency)
@@ -157,7 +200,9 @@ def scan_licenses(
                 labels += [label] * len(at)
             starts = np.concatenate(starts)
             line_of = np.searchsorted(find_words(texts, LINE).start, words.start, "right")
-            line, template, shared = templates.match(values, line_of)
+            alone = templates.match(values, line_of)
+            wrapped = wrapped_notices(templates, values, line_of, _paragraphs(texts, words), alone)
+            line, template, shared = (np.concatenate(both) for both in zip(alone, wrapped, strict=True))
             first = np.searchsorted(line_of, line)
             found_phrases = {"label": pa.array(labels, pa.string()), "word": pa.array(number[starts])}
             found_notices = {
