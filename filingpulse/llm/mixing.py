@@ -153,11 +153,19 @@ def _stored_plan(sized: DataFrame, weights: DataFrame | None) -> DataFrame:
 
 
 def mixed(documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The mix itself: each row as often as it is taken, with its own columns."""
-    plan = _stored_plan(_sized(documents), weights)
+    """The mix itself: each row as often as it is taken, with its own columns.
+
+    Rows without a ``doc_id`` are drawn by their text, so that they do not all share one draw.
+    """
+    kind = documents.schema["doc_id"].dataType
+
+    def drawn_by(doc_id: str, text: str) -> Column:
+        return F.coalesce(F.col(doc_id), F.xxhash64(text).cast(kind))
+
+    plan = _stored_plan(_sized(documents.select(drawn_by("doc_id", "text").alias("doc_id"), "source", "text")), weights)
     rows = documents.select(F.struct("*").alias("row")).alias("d")  # as one column, so that no name can clash
     joined = rows.join(plan, F.col("row.source").eqNullSafe(F.col("source")))
-    counted = joined.select("row", copies(F.col("row.doc_id"), word_count(F.col("row.text"))).cast("int").alias("times"))
+    counted = joined.select("row", copies(drawn_by("row.doc_id", "row.text"), word_count(F.col("row.text"))).cast("int").alias("times"))
     return counted.select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*")
 
 

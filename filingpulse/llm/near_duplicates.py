@@ -338,10 +338,25 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``, with all its columns."""
-    groups = duplicate_groups(documents)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    """One document of each group, the one with the smallest ``doc_id``, with all its columns.
+
+    Copies are told by their texts, so rows that share a ``doc_id`` but not the
+    text are documents of their own, and a null ``doc_id`` is one like any other,
+    after all others. Texts without words are copies of nothing: of these, only
+    repeated rows with a ``doc_id`` go.
+    """
+    text = F.coalesce("text", F.lit(""))
+    digest, filled = F.unhex(F.md5(text)).alias("digest"), text.rlike(r"[^\x20\x09-\x0D]")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", digest, filled.alias("filled"))  # so that no name can clash
+    groups = duplicate_groups(documents.where(filled).select(digest.alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("digest"), F.col("component_id").alias("group")).distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    texts = rows.where("filled").groupBy("digest").agg(F.min(place).alias("place"))
+    first = texts.join(groups, "digest").groupBy("group").agg(F.min(F.struct("place", "digest")).alias("first"))
+    first = _stored(first.select(F.col("first.place.doc_id").alias("id"), F.col("first.digest").alias("own")), "first-documents")
+    kept = rows.where("filled").join(first, (F.col("digest") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    kept = kept.unionAll(rows.where("not filled and doc_id is not null")).dropDuplicates(["doc_id", "digest"])
+    return kept.unionAll(rows.where("not filled and doc_id is null")).select("row.*")
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

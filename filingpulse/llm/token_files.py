@@ -20,7 +20,8 @@ tokens is needed. Blocks are stored as the rows of a Parquet table, which gives
 atomic writes and works on any storage that Spark writes to.
 
 A null text counts as empty and gives the end id alone. Repeated rows are each
-written. Null document ids are not allowed.
+written. Documents with a null ``doc_id`` come first, each on its own; a block's row
+says how many of its first documents have none (their place in the block holds 0).
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ REMEMBERED = 2_000_000
 #: Pieces tokenized in one call.
 JOINED = 2_000
 
-BLOCKS = "shard int, block int, before long, n_tokens long, content binary"
+BLOCKS = "shard int, block int, before long, n_tokens long, unnamed long, content binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 _SPACE = byte_table((0x20, 0x20), (0x09, 0x0D), (0x1C, 0x1F))
@@ -223,25 +224,27 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        shard, number, before, held, n_held = TaskContext.get().partitionId(), 0, 0, [], 0
+        shard, number, before, held, n_held, unnamed = TaskContext.get().partitionId(), 0, 0, [], 0, 0
 
         def close() -> pa.RecordBatch:
             doc_ids, lengths, ids = (np.concatenate(part) for part in zip(*held, strict=True))
-            row = {"shard": shard, "block": number, "before": before, "n_tokens": len(ids), "content": encode_block(doc_ids, lengths, ids)}
-            return pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("content", pa.binary())]))
+            row = {"shard": shard, "block": number, "before": before, "n_tokens": len(ids), "unnamed": unnamed, "content": encode_block(doc_ids, lengths, ids)}
+            return pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("unnamed", pa.int64()), ("content", pa.binary())]))
 
         for rows, texts in slices(batches):
             ids, lengths = encoder.encode(texts)
             ids = np.insert(ids, np.cumsum(lengths), end_id)
-            held.append((np.asarray(rows.column(0).cast(pa.int64())), lengths + 1, ids))
+            held.append((np.asarray(rows.column(0).cast(pa.int64()).fill_null(0)), lengths + 1, ids))
+            unnamed += rows.column(0).null_count
             n_held += len(ids)
             if n_held >= BLOCK_TOKENS:
                 yield close()
-                number, before, held, n_held = number + 1, before + n_held, [], 0
+                number, before, held, n_held, unnamed = number + 1, before + n_held, [], 0, 0
         if held:
             yield close()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The text's hash spreads documents that share an id, or have none, over several partitions.
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(path)
 
 
@@ -255,11 +258,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for start, unnamed, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 doc_ids, lengths, ids = decode_block(content.as_buffer())
                 raw, ends = memoryview(ids.astype("<u4").view(np.uint8)), np.cumsum(lengths)
                 sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(ends - lengths, ends, strict=True)]
-                found = {"doc_id": doc_ids, "start": start + ends - lengths, "n_tokens": lengths, "ids_crc32": np.array(sums, np.int64)}
+                found = {"doc_id": pa.array(doc_ids, mask=np.arange(len(doc_ids)) < unnamed), "start": start + ends - lengths, "n_tokens": lengths, "ids_crc32": np.array(sums, np.int64)}
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found.values()], list(found))
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
@@ -267,7 +270,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shard_start"))
-    placed = blocks.join(starts, "shard").select((F.col("shard_start") + F.col("before")).alias("start"), "content")
+    placed = blocks.join(starts, "shard").select((F.col("shard_start") + F.col("before")).alias("start"), "unnamed", "content")
     return placed.mapInArrow(rows, DOCUMENTS)
 
 

@@ -64,6 +64,14 @@ def test_one_of_each_group_stays_with_its_columns(spark, documents):
     assert near_duplicates.drop_duplicates(df.limit(0)).count() == 0
 
 
+def test_documents_without_an_own_id_are_told_by_text(spark, documents):
+    rows = [(None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (None, ""), (None, None)]
+    rows += [(1, "m n o p q r"), (1, "s t u v w x"), (2, "A B C D E F"), (3, "m n o p q r"), (4, ""), (4, "")]
+    kept = near_duplicates.drop_duplicates(documents([(i, text, "a") for i, text in rows])).collect()
+    want = [(None, ""), (None, None), (None, "g h i j k l"), (1, "m n o p q r"), (1, "s t u v w x"), (2, "A B C D E F"), (4, "")]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted(want, key=repr)
+
+
 def test_bounds_keep_similar_pairs():
     bounds = near_duplicates.least_matches(80)
     assert all(0 < needed < 0.8 * n for n, needed in bounds)

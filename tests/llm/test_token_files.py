@@ -65,3 +65,11 @@ def test_files_hold_every_document_in_order(spark, documents, vocabulary, monkey
 
 def test_no_documents(spark, documents):
     assert token_files.tokenize(documents(["a"]).limit(0)).count() == 0
+
+
+def test_documents_without_id_come_first(spark, documents):
+    big = 2**62 + 1
+    rows = [(big, "one", "a"), (None, "two three", "a"), (None, "four", "a"), (-5, "", "a"), (0, "five", "a")]
+    got = sorted(token_files.tokenize(documents(rows)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [None, None, -5, 0, big]
+    assert [r.start for r in got[1:]] == [r.start + r.n_tokens for r in got[:-1]]
