@@ -17,6 +17,11 @@ byte is too much to shuffle. Two steps keep it small without losing a match:
    windows that are still equal. Equal leading bytes never part, so
    no match lies across a boundary.
 
+A phrase that very many different texts hold would bring all of them to one task
+in both steps. So such anchors are found on a sample first. Their pieces are dealt
+by their own fingerprints, and their windows are compared by fingerprints that are
+spread over all tasks.
+
 A null text is empty. Rows with the same ``doc_id`` and text count as one
 document: they lose the same bytes, and none because of each other.
 """
@@ -27,6 +32,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +44,15 @@ LENGTH = 100
 ANCHOR = 25
 #: Text whose pieces meet in one task.
 BUCKET_BYTES = 8_000_000
+#: Different pieces with one anchor from which they are spread over all tasks; a sort needs about 1 KB for each.
+COMMON = 200_000
+#: One in so many texts is read to find common anchors.
+SAMPLED = 100
 
 _PIECE = np.dtype([("anchor", "<u8"), ("piece", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4"), ("lead", "<i4")])
 
+#: Marks in place of ``lead``: a stretch to delete, and a piece with a common anchor.
+DELETED, SPREAD = -1, -2
 STRETCHES = "doc_id long, start int, end int, lead int"
 
 
@@ -89,8 +101,21 @@ def _by_place(pieces: np.ndarray, *first: str) -> np.ndarray:
     return ordered[~_later(ordered, "piece", "doc_id", "start")]
 
 
-def _dealt(n_buckets: int) -> Callable:
-    """Pack the pieces by the bucket of their anchor. Repeats within a slice only pass through."""
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in slices(batches):
+        pieces = find_pieces(texts, np.zeros(len(texts), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pieces[c]).view(np.int64)) for c in ("anchor", "piece")], ["anchor", "piece"])
+
+
+def common_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors of about ``COMMON`` different pieces or more."""
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(_anchors, "anchor long, piece long").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
+    return np.array([r.anchor for r in counts.where(F.col("n") * SAMPLED >= COMMON).collect()], np.int64).view(np.uint64)
+
+
+def _dealt(n_buckets: int, common: np.ndarray) -> Callable:
+    """Pack the pieces by the bucket of their anchor, or by their own if the anchor is common. Repeats within a slice only pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
@@ -98,7 +123,8 @@ def _dealt(n_buckets: int) -> Callable:
             again = _later(ordered, "piece")
             moved = ordered["start"][again], ordered["doc_id"][again]
             repeats, ordered = ordered[again], ordered[~again]
-            bucket = (ordered["anchor"] % np.uint64(n_buckets)).astype(np.int32)
+            dealt_by = np.where(np.isin(ordered["anchor"], common), ordered["piece"], ordered["anchor"])
+            bucket = (dealt_by % np.uint64(n_buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
             filled = np.flatnonzero(np.diff(cuts))
@@ -114,22 +140,50 @@ def _dealt(n_buckets: int) -> Callable:
 
 
 def _stretches(pieces: np.ndarray, lead: np.ndarray | int) -> pa.Table:
-    """Rows of ``STRETCHES``: ``lead`` is -1 for a stretch to delete, else the place of the anchor in the piece."""
+    """Rows of ``STRETCHES``: ``lead`` is the place of the anchor in the piece, or one of the marks."""
     leads = np.broadcast_to(np.asarray(lead, np.int32), len(pieces))
     return pa.table([np.ascontiguousarray(c) for c in (pieces["doc_id"], pieces["start"], pieces["end"], leads)], ["doc_id", "start", "end", "lead"])
 
 
-def _compare(bucket: pa.Table) -> pa.Table:
+def _compare(common: np.ndarray) -> Callable:
     """Later copies of equal pieces, to delete, and the first of each piece that shares its anchor with others."""
-    repeats = np.asarray(bucket.column("repeats"))
-    blobs = bucket.column("pieces").to_pylist()
-    known, open_ = (np.frombuffer(b"".join(b for b, r in zip(blobs, repeats, strict=True) if r == kind), _PIECE) for kind in (True, False))
-    ordered = _by_place(open_, "piece", "anchor")
-    again = _later(ordered, "piece")
-    firsts = ordered[~again]
-    shared = _later(firsts, "anchor")
-    shared[:-1] |= shared[1:]
-    return pa.concat_tables([_stretches(known, -1), _stretches(ordered[again], -1), _stretches(firsts[shared], firsts["lead"][shared])])
+
+    def run(bucket: pa.Table) -> pa.Table:
+        repeats = np.asarray(bucket.column("repeats"))
+        blobs = bucket.column("pieces").to_pylist()
+        known, open_ = (np.frombuffer(b"".join(b for b, r in zip(blobs, repeats, strict=True) if r == kind), _PIECE) for kind in (True, False))
+        ordered = _by_place(open_, "piece", "anchor")
+        again = _later(ordered, "piece")
+        firsts = ordered[~again]
+        shared = _later(firsts, "anchor")
+        shared[:-1] |= shared[1:]
+        spread = np.isin(firsts["anchor"], common)
+        lead = np.where(spread, SPREAD, firsts["lead"])
+        shared |= spread
+        return pa.concat_tables([_stretches(known, DELETED), _stretches(ordered[again], DELETED), _stretches(firsts[shared], lead[shared])])
+
+    return run
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fingerprint of each window in the given pieces."""
+    for rows, texts in slices(batches):
+        pieces = rows.column(2)
+        text = np.repeat(np.arange(len(texts)), np.asarray(pieces.value_lengths()))
+        start, end = (np.asarray(pc.struct_field(pieces.flatten(), c)).astype(np.int64) for c in ("start", "end"))
+        count = end - start - LENGTH + 1
+        text = np.repeat(text, count)
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
+        at = within + texts.offsets[text]
+        window = hashes(texts.sums(), at, at + LENGTH).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(window), rows.column(0).take(pa.array(text)), pa.array(within, pa.int32())], ["window", "doc_id", "start"])
+
+
+def _later_windows(held: DataFrame) -> DataFrame:
+    """``doc_id, start, end`` of the windows that have an earlier place."""
+    windows, place = held.mapInArrow(_windows, "window long, doc_id long, start int"), F.struct("doc_id", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return windows.join(first, "window").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def _texts_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +236,7 @@ def _sorted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         start = rows.column("start").to_numpy()[piece[at]] + within[at]
         order = np.lexsort((start, doc_id, group))
         later = order[1:][group[order][1:] == group[order][:-1]]
-        columns = [pa.array(doc_id[later]), pa.array(start[later], pa.int32()), pa.array(start[later] + LENGTH, pa.int32()), pa.array(np.full(len(later), -1), pa.int32())]
+        columns = [pa.array(doc_id[later]), pa.array(start[later], pa.int32()), pa.array(start[later] + LENGTH, pa.int32()), pa.array(np.full(len(later), DELETED), pa.int32())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "lead"])
 
     held: list[pa.RecordBatch] = []
@@ -206,15 +260,20 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     n_buckets = 1 + total // BUCKET_BYTES
     path = run_folder(spark, "passage-pieces")
-    dealt = texts.mapInArrow(_dealt(n_buckets), "bucket int, repeats boolean, pieces binary")
-    dealt.groupBy("bucket").applyInArrow(_compare, STRETCHES).write.parquet(path)
+    common = common_anchors(texts)
+    dealt = texts.mapInArrow(_dealt(n_buckets, common), "bucket int, repeats boolean, pieces binary")
+    dealt.groupBy("bucket").applyInArrow(_compare(common), STRETCHES).write.parquet(path)
     compared = spark.read.parquet(path)
-    open_pieces = compared.where("lead >= 0").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "lead")).alias("pieces"))
-    held = texts.dropDuplicates(["doc_id"]).join(open_pieces, "doc_id")
-    held = held.mapInArrow(_texts_of_pieces, "doc_id long, start int, leading binary, bytes binary")
+
+    def texts_with(pieces: DataFrame) -> DataFrame:
+        pieces = pieces.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "lead")).alias("pieces"))
+        return texts.dropDuplicates(["doc_id"]).join(pieces, "doc_id")
+
+    held = texts_with(compared.where("lead >= 0")).mapInArrow(_texts_of_pieces, "doc_id long, start int, leading binary, bytes binary")
     ordered = held.repartitionByRange("leading").sortWithinPartitions("leading")
     found = ordered.mapInArrow(_sorted_windows, STRETCHES)
-    return compared.where("lead < 0").unionAll(found).select("doc_id", "start", "end")
+    found = compared.where(F.col("lead") == DELETED).unionAll(found).select("doc_id", "start", "end")
+    return found.unionAll(_later_windows(texts_with(compared.where(F.col("lead") == SPREAD)))) if len(common) else found
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from filingpulse.llm import repeated_passages
+from filingpulse.llm.text_arrays import texts_of
 
 
 def plain(rows):
@@ -21,8 +26,11 @@ def plain(rows):
     return out
 
 
-def test_deleted_bytes_equal_a_plain_search(spark, documents, monkeypatch):
+@pytest.mark.parametrize("common", [200_000, 3])
+def test_deleted_bytes_equal_a_plain_search(spark, documents, monkeypatch, common):
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
     rng = random.Random(7)
     def word():
         return "".join(rng.choices("abcdeé ", k=rng.randrange(1, 9)))
@@ -45,6 +53,23 @@ def test_deleted_bytes_equal_a_plain_search(spark, documents, monkeypatch):
     assert got == want
 
 
+def test_pieces_of_a_common_phrase_are_spread(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON", 100)
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+    rng = random.Random(5)
+    phrase = "a phrase that stands in every one of these texts, each time with other words around it"
+    texts = ["".join(rng.choices("abcdefgh ", k=90)) + phrase + "".join(rng.choices("abcdefgh ", k=90)) for _ in range(300)]
+    common = repeated_passages.common_anchors(documents(texts))
+    assert len(common)
+    pieces = repeated_passages.find_pieces(texts_of(pa.array(texts)), np.arange(300))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(300), "text": texts})
+    largest = 0
+    for row in pa.Table.from_batches(repeated_passages._dealt(50, common)([batch])).to_pylist():
+        dealt = np.frombuffer(row["pieces"], pieces.dtype)
+        largest = max(largest, np.isin(dealt["anchor"], common).sum())
+    assert 0 < largest < np.isin(pieces["anchor"], common).sum() / 10
+
+
 def test_repeated_rows_lose_nothing_to_each_other(spark, documents):
     rng = random.Random(3)
     own, copied = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(2))
