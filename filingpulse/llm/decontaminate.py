@@ -2,10 +2,9 @@
 
 A test item is contained in a document when the document holds at least 80% of
 the item's distinct five-word shingles. Comparing whole-document signatures
-fails here, because a short item is a vanishing part of a long document. So the
-items are partitioned by size, and each item is searched by a MinHash sketch as
-long as its size class needs: its ``m`` smallest shingle hashes, where ``m`` is
-one more than the number of shingles a match may miss. A matching document
+fails here, because a short item is a vanishing part of a long document. So each
+item is searched by an exact prefix filter, its sketch: its ``m`` smallest
+shingle hashes, where ``m`` is one more than the number of shingles a match may miss. A matching document
 holds at least one of them, so no match is lost. Every document that holds a
 sketched shingle is then compared with the item's whole shingle set.
 
