@@ -27,45 +27,47 @@ def log_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_archive_table(spark, tables.table_path(tables_dir, LOG_ARCHIVES))
 
 
-def write_problems(archive_df: DataFrame, path: str) -> DataFrame:
-    """Store the report of unreadable archives and return it as read back."""
-    archives.archive_problems(archive_df).write.mode("overwrite").parquet(path)
-    return archive_df.sparkSession.read.parquet(path)
+def stage_archives(archive_df: DataFrame, folder: str) -> DataFrame:
+    """Inflate archives once into ``folder``; returns their lines as ``(path, member, line_no, value)``.
+
+    The same pass finds the archives that cannot be expanded; they are stored
+    below ``folder/unreadable``. Later reads, also after a lost executor, go to
+    the staged text and not back to the archives.
+    """
+    chunks = f"{folder}/chunks"
+    archives.archive_chunks(archive_df).write.mode("overwrite").parquet(chunks)
+    staged = archive_df.sparkSession.read.schema(archives.CHUNK_DDL).parquet(chunks)
+    archives.chunk_problems(staged).write.mode("overwrite").parquet(f"{folder}/unreadable")
+    return archives.chunk_lines(staged)
+
+
+def unreadable_in(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, problem)``: the archives that :func:`stage_archives` could not expand."""
+    return spark.read.parquet(f"{folder}/unreadable")
+
+
+def staged_file_lines(archive_df: DataFrame, folder: str) -> DataFrame:
+    """Staged archives as ``(file_name, line_no, value)``; the file name is archive path and member joined by ``!``."""
+    return stage_archives(archive_df, folder).selectExpr(
+        "concat(path, '!', member) AS file_name", "line_no", "value"
+    )
 
 
 def expand_zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the log members of every readable archive; unreadable ones are reported apart."""
-    archive_df = log_archives(spark, tables_dir)
-    write_problems(archive_df, f"{run_folder(spark, 'expand-zip')}/unreadable")
-    return archives.expand_archives(archive_df)
+    return stage_archives(log_archives(spark, tables_dir), run_folder(spark, "expand-zip"))
 
 
 def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives that cannot be expanded, reported so they can be fetched again."""
-    out = f"{run_folder(spark, 'archive-report')}/unreadable"
-    return write_problems(log_archives(spark, tables_dir), out).select("path", "length")
-
-
-def stage_archive_lines(archive_df: DataFrame, path: str) -> DataFrame:
-    """Expand archives once into a stored lines table and return it as read back.
-
-    ``file_name`` is the archive path and member joined by ``!``. Staging the
-    lines lets the quarantine and the landing read them without inflating the
-    archives again, and a lost executor later in the job does not send Spark
-    back to the archives.
-    """
-    expanded = archives.expand_archives(archive_df)
-    staged = expanded.selectExpr("concat(path, '!', member) AS file_name", "line_no", "value")
-    staged.write.mode("overwrite").parquet(path)
-    return tables.read_log_lines(archive_df.sparkSession, path)
+    return archives.archive_problems(log_archives(spark, tables_dir)).select("path", "length")
 
 
 def history_baseline_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch flow after download: archives to lines to the stored baseline."""
     run = run_folder(spark, "baseline-archives")
     archive_df = log_archives(spark, tables_dir)
-    write_problems(archive_df, f"{run}/unreadable")
-    parsed = parse_lines(stage_archive_lines(archive_df, f"{run}/lines"))
+    parsed = parse_lines(staged_file_lines(archive_df, f"{run}/archives"))
     write_quarantine(rejected_lines(parsed), f"{run}/rejected")
     out = f"{run}/baseline"
     baseline_table.write_baseline(percentiles.baseline_from_visits(visits_of(parsed)), out)
@@ -78,8 +80,7 @@ def land_zip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{run}/visits"
     store.land_visits(access_log(spark, tables_dir), root)
     archive_df = log_archives(spark, tables_dir)
-    write_problems(archive_df, f"{run}/unreadable")
-    parsed = parse_lines(stage_archive_lines(archive_df, f"{run}/lines"))
+    parsed = parse_lines(staged_file_lines(archive_df, f"{run}/archives"))
     write_quarantine(rejected_lines(parsed), f"{run}/rejected")
     store.land_visits(visits_of(parsed), root)
     return store.read_store(spark, root)

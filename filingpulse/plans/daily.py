@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse.operators import percentiles
-from filingpulse.plans.archives import stage_archive_lines, write_problems
+from filingpulse.plans.archives import staged_file_lines
 from filingpulse.plans.files import text_file_lines
-from filingpulse.plans.lines import access_log, log_lines, parse_lines, rejected_lines, visits_with_file_day, write_quarantine
+from filingpulse.plans.lines import access_log, log_lines, parse_lines, rejected_lines, visits_with_file_key, write_quarantine
 from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, store, tables
 
@@ -52,9 +52,7 @@ def load_lines(spark: SparkSession, source: str, kind: str, staging: str) -> Dat
     if kind == "text":
         return text_file_lines(spark, source)
     if kind == "zip":
-        archive_df = tables.read_archive_files(spark, source)
-        write_problems(archive_df, f"{staging}/unreadable")
-        return stage_archive_lines(archive_df, f"{staging}/lines")
+        return staged_file_lines(tables.read_archive_files(spark, source), f"{staging}/archives")
     raise ValueError(f"unknown kind of load: {kind}")
 
 
@@ -71,7 +69,7 @@ def load_and_refresh(
     # partition values come back as text
     parsed = spark.read.parquet(staged).withColumn("valid", F.col("valid").cast("boolean"))
     write_quarantine(rejected_lines(parsed), f"{stores.quarantine}/load={load_name}")
-    visits = visits_with_file_day(parsed)
+    visits = visits_with_file_key(parsed)
     store.land_visits(visits, stores.visits)
     store.land_daily_counts(visits, stores.daily)
     baseline = percentiles.second_percentiles(store.read_daily_counts(spark, stores.daily))

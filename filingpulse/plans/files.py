@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filingpulse.functions.lines import visits_of
 from filingpulse.operators import percentiles
-from filingpulse.plans.archives import stage_archive_lines, write_problems
+from filingpulse.plans.archives import staged_file_lines
 from filingpulse.plans.lines import parse_lines, rejected_lines, write_quarantine
 from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, tables, text
@@ -38,8 +38,7 @@ def history_baseline_from_archive_files(spark: SparkSession, glob: str) -> DataF
     """Per-second baseline from daily zip archives read from storage with the binary file source."""
     run = run_folder(spark, "baseline-archive-files")
     archive_df = tables.read_archive_files(spark, glob)
-    write_problems(archive_df, f"{run}/unreadable")
-    parsed = parse_lines(stage_archive_lines(archive_df, f"{run}/lines"))
+    parsed = parse_lines(staged_file_lines(archive_df, f"{run}/archives"))
     write_quarantine(rejected_lines(parsed), f"{run}/rejected")
     out = f"{run}/baseline"
     baseline_table.write_baseline(percentiles.baseline_from_visits(visits_of(parsed)), out)

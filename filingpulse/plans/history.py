@@ -44,11 +44,17 @@ def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_visits(spark, tables.table_path(tables_dir, ACCESS_LOG))
 
 
-def landed_store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Land the whole visit history into a new day-partitioned store and return its root."""
-    root = f"{run_folder(spark, name)}/visits"
-    store.land_visits(access_log(spark, tables_dir), root)
-    return root
+def visits_of_days(
+    spark: SparkSession, tables_dir: str, first: str, last: str, visit_store: str | None = None
+) -> DataFrame:
+    """Visits of ``[first, last]`` from a day-partitioned store: an existing one, or one of just these days.
+
+    Without ``visit_store``, only the requested days of the history are landed.
+    """
+    if visit_store is None:
+        visit_store = f"{run_folder(spark, 'day-range')}/visits"
+        store.land_visits(store.in_day_range(access_log(spark, tables_dir), first, last), visit_store)
+    return store.scan_day_range(spark, visit_store, first, last)
 
 
 def visits_by_date_second(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,19 +129,25 @@ def history_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_in_day_range(
-    spark: SparkSession, tables_dir: str, first: str = "2016-11-01", last: str = "2016-11-30"
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = "2016-11-01",
+    last: str = "2016-11-30",
+    visit_store: str | None = None,
 ) -> DataFrame:
     """Landed visits of an inclusive range of days, read from the day-partitioned store."""
-    root = landed_store(spark, tables_dir, "day-range")
-    return store.scan_day_range(spark, root, first, last)
+    return visits_of_days(spark, tables_dir, first, last, visit_store)
 
 
 def day_range_baseline(
-    spark: SparkSession, tables_dir: str, first: str = "2016-10-01", last: str = "2016-11-30"
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = "2016-10-01",
+    last: str = "2016-11-30",
+    visit_store: str | None = None,
 ) -> DataFrame:
     """Per-second baseline over a range of days, reading only those days from the store."""
-    root = landed_store(spark, tables_dir, "day-range-baseline")
-    return percentiles.baseline_from_visits(store.scan_day_range(spark, root, first, last))
+    return percentiles.baseline_from_visits(visits_of_days(spark, tables_dir, first, last, visit_store))
 
 
 def history_baseline_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:

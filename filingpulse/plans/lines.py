@@ -87,17 +87,16 @@ def history_baseline_from_lines(spark: SparkSession, tables_dir: str) -> DataFra
     return baseline_table.read_baseline(spark, out)
 
 
-def visits_with_file_day(parsed: DataFrame) -> DataFrame:
-    """Valid lines as visits, with the day that their file is named for (else their own date)."""
-    named = F.try_to_date(F.regexp_extract("file_name", r"log([0-9]{8})\.csv$", 1), "yyyyMMdd")
-    return parsed.where("valid").withColumn(store.FILE_DAY, F.coalesce(named, F.col("log_date")))
+def visits_with_file_key(parsed: DataFrame) -> DataFrame:
+    """Valid lines as visits, with the key of the file that they came in."""
+    return parsed.where("valid").withColumn(store.FILE_KEY, store.file_key(F.col("file_name")))
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, store_root: str, quarantine_path: str) -> None:
     """Parse lines, store rejected ones, and land valid visits replacing each day whose own file is loaded."""
     parsed = parse_lines(lines)
     write_quarantine(rejected_lines(parsed), quarantine_path)
-    store.land_visits(visits_with_file_day(parsed), store_root)
+    store.land_visits(visits_with_file_key(parsed), store_root)
 
 
 def land_csv_days(spark: SparkSession, tables_dir: str) -> DataFrame:

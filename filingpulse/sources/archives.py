@@ -10,7 +10,7 @@ Only members whose name starts with ``log`` and ends with ``.csv`` are read.
 An archive whose directory is missing or damaged, or whose log member fails
 to inflate or fails its checksum, yields no lines at all: each archive's log
 members are checked in full before any of its lines are emitted.
-:func:`archive_problems` reports those archives, so they can be fetched again.
+:func:`archive_chunks` reports those archives in the same pass, so they can be fetched again.
 """
 
 from __future__ import annotations
@@ -41,12 +41,13 @@ _CHUNK_SCHEMA = pa.schema(
         ("first_line_no", pa.int64()),
         ("terminated", pa.bool_()),
         ("chunk", pa.binary()),
+        ("length", pa.int64()),
+        ("problem", pa.string()),
     ]
 )
-CHUNK_DDL = "path string, member string, first_line_no bigint, terminated boolean, chunk binary"
-
-_PROBLEM_SCHEMA = pa.schema([("path", pa.string()), ("length", pa.int64()), ("problem", pa.string())])
-PROBLEM_DDL = "path string, length bigint, problem string"
+CHUNK_DDL = (
+    "path string, member string, first_line_no bigint, terminated boolean, chunk binary, length bigint, problem string"
+)
 
 
 def is_log_member(name: str) -> bool:
@@ -91,82 +92,67 @@ def _line_chunks(stream, size: int = CHUNK_BYTES) -> Iterator[tuple[int, bool, b
         yield line_no, False, carry
 
 
+def _archive_rows(path: str, length: int, content: bytes | None, chunk_bytes: int) -> Iterator[tuple]:
+    """The chunks of one archive's log members, or one row that says why it cannot be expanded."""
+    try:
+        if content is None:
+            raise zipfile.BadZipFile("no content")
+        archive, members = _open_checked(content)
+    except _READ_ERRORS as error:
+        yield path, None, None, None, None, length, f"{type(error).__name__}: {error}"
+        return
+    for member in members:
+        with archive.open(member) as stream:
+            for first, terminated, chunk in _line_chunks(stream, chunk_bytes):
+                yield path, member.filename, first, terminated, chunk, None, None
+
+
 def _expand(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    rows: dict[str, list] = {name: [] for name in _CHUNK_SCHEMA.names}
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), _CHUNK_SCHEMA)]
+        return pa.RecordBatch.from_arrays(columns, schema=_CHUNK_SCHEMA)
+
+    rows: list[tuple] = []
     held = 0
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            if content is None:
-                continue
-            try:
-                archive, members = _open_checked(content)
-            except _READ_ERRORS:
-                continue
-            for member in members:
-                with archive.open(member) as stream:
-                    for first, terminated, chunk in _line_chunks(stream, chunk_bytes):
-                        rows["path"].append(path)
-                        rows["member"].append(member.filename)
-                        rows["first_line_no"].append(first)
-                        rows["terminated"].append(terminated)
-                        rows["chunk"].append(chunk)
-                        held += len(chunk)
-                        if held >= _BATCH_BYTES:
-                            yield pa.RecordBatch.from_pydict(rows, schema=_CHUNK_SCHEMA)
-                            rows = {name: [] for name in _CHUNK_SCHEMA.names}
-                            held = 0
-    if rows["path"]:
-        yield pa.RecordBatch.from_pydict(rows, schema=_CHUNK_SCHEMA)
-
-
-def _problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        lengths = batch.column("length").to_pylist()
         contents = batch.column("content")
-        found: dict[str, list] = {"path": [], "length": [], "problem": []}
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            try:
-                if content is None:
-                    raise zipfile.BadZipFile("no content")
-                _open_checked(content)
-            except _READ_ERRORS as exc:
-                found["path"].append(path)
-                found["length"].append(lengths[i])
-                found["problem"].append(f"{type(exc).__name__}: {exc}")
-        if found["path"]:
-            yield pa.RecordBatch.from_pydict(found, schema=_PROBLEM_SCHEMA)
+        names = zip(batch.column("path").to_pylist(), batch.column("length").to_pylist())
+        for i, (path, length) in enumerate(names):
+            for row in _archive_rows(path, length, contents[i].as_py(), chunk_bytes):
+                rows.append(row)
+                held += len(row[4] or b"")
+                if held >= _BATCH_BYTES:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+    if rows:
+        yield as_batch(rows)
 
 
 def archive_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(path, member, first_line_no, terminated, chunk)``: log members inflated into line-aligned chunks.
+    """One pass over archives: log members inflated into line-aligned chunks, and what could not be read.
 
-    A chunk holds about ``chunk_bytes`` of text (more only for a longer line).
+    A chunk row has ``path, member, first_line_no, terminated, chunk``, with
+    about ``chunk_bytes`` of text (more only for a longer line). An archive that
+    cannot be expanded gives one row with its ``path``, ``length`` and
+    ``problem`` instead. Store the result to use both kinds of row without
+    inflating the archives again.
     """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _expand(batches, chunk_bytes)
 
-    return archives.select("path", "content").mapInArrow(expand, CHUNK_DDL)
+    return archives.select("path", "length", "content").mapInArrow(expand, CHUNK_DDL)
 
 
-def expand_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(path, member, line_no, value)``: every line of every log member of readable archives.
+def chunk_lines(chunks: DataFrame) -> DataFrame:
+    """``(path, member, line_no, value)``: the lines of :func:`archive_chunks` rows.
 
     Members are UTF-8 text cut into lines at LF; a CR just before an LF is
     dropped; an empty piece after the last LF is not a line. Header and empty
     lines are kept. ``line_no`` counts from 1 within the member.
     """
-    # one archive inflates in one task; rebalancing its chunks lets every task
-    # cut and parse lines, so a day holding a large share of the traffic does
-    # not leave the rest of the work to a single task
-    chunks = archive_chunks(archives, chunk_bytes).hint("rebalance")
     text = F.make_valid_utf8(F.col("chunk").cast("string"))
-    lines = chunks.select(
+    lines = chunks.where(F.col("problem").isNull()).select(
         "path", "member", "first_line_no", "terminated", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
     )
     return lines.select(
@@ -177,6 +163,19 @@ def expand_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
     )
 
 
+def chunk_problems(chunks: DataFrame) -> DataFrame:
+    """``(path, length, problem)``: the archives that could not be expanded, with the error met."""
+    return chunks.where(F.col("problem").isNotNull()).select("path", "length", "problem")
+
+
+def expand_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``(path, member, line_no, value)``: every line of every log member of readable archives."""
+    # one archive inflates in one task; rebalancing its chunks lets every task
+    # cut and parse lines, so a day holding a large share of the traffic does
+    # not leave the rest of the work to a single task
+    return chunk_lines(archive_chunks(archives, chunk_bytes).hint("rebalance"))
+
+
 def archive_problems(archives: DataFrame) -> DataFrame:
     """``(path, length, problem)``: archives that cannot be expanded, with the error met."""
-    return archives.select("path", "length", "content").mapInArrow(_problems, PROBLEM_DDL)
+    return chunk_problems(archive_chunks(archives))

@@ -10,23 +10,40 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingpulse import schema
 
 PARTITION_COLUMN = "log_date"
-# The day of the file that a visit came in; a day's own file and late lines of later files lie apart.
-FILE_DAY = "file_day"
+# What a visit came in: a day's own file, lines in another day's file, and files named for no day lie apart.
+FILE_KEY = "file_key"
+
+
+def day_key(day: Column) -> Column:
+    """Key of the file that is a day's own."""
+    return F.date_format(day, "yyyy-MM-dd")
+
+
+def file_key(file_name: Column) -> Column:
+    """Key of a log file: the day in a name ending in ``logYYYYMMDD.csv``, else a hash of the whole name."""
+    named_for = F.try_to_date(F.regexp_extract(file_name, r"log([0-9]{8})\.csv$", 1), "yyyyMMdd")
+    return F.coalesce(day_key(named_for), F.concat(F.lit("name-"), F.substring(F.sha2(file_name, 256), 1, 32)))
+
+
+def _key_of(visits: DataFrame) -> Column:
+    key = F.col(FILE_KEY) if FILE_KEY in visits.columns else day_key(F.col(PARTITION_COLUMN))
+    return key.alias(FILE_KEY)
 
 
 def land_visits(visits: DataFrame, root: str) -> None:
     """Write visits into the store at ``root``, replacing what the same files brought before.
 
-    Visits may carry ``file_day``, the day their file is named for. A day's own
-    file replaces the day; late lines in another day's file are added to it, and
-    replace only themselves when that file is loaded again. Without the column,
-    each visit counts as coming in its own day's file.
+    Visits may carry ``file_key`` (:func:`file_key`). A day's own file replaces
+    the day; lines of that day in any other file, whether named for another day
+    or for none, are added to it, and replace only themselves when that file is
+    loaded again. Without the column, each visit counts as coming in its own
+    day's file.
 
     Rows are clustered by day before writing (a rebalance hint), so each day
     is written by a few tasks instead of every task writing a small file into
@@ -37,15 +54,21 @@ def land_visits(visits: DataFrame, root: str) -> None:
         clustered_by_day(visits)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN, FILE_DAY)
+        .partitionBy(PARTITION_COLUMN, FILE_KEY)
         .parquet(root)
     )
 
 
 def clustered_by_day(visits: DataFrame) -> DataFrame:
     """Visits in store column order, rebalanced by day for writing."""
-    file_day = F.col(FILE_DAY if FILE_DAY in visits.columns else PARTITION_COLUMN).alias(FILE_DAY)
-    return visits.select(*schema.VISIT_FIELDS, file_day).hint("rebalance", PARTITION_COLUMN)
+    return visits.select(*schema.VISIT_FIELDS, _key_of(visits)).hint("rebalance", PARTITION_COLUMN)
+
+
+def in_day_range(visits: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """Visits of the inclusive day range ``[first, last]``; a reversed range is empty."""
+    first_d = dt.date.fromisoformat(first) if isinstance(first, str) else first
+    last_d = dt.date.fromisoformat(last) if isinstance(last, str) else last
+    return visits.where(F.col(PARTITION_COLUMN).between(F.lit(first_d), F.lit(last_d)))
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
@@ -60,9 +83,7 @@ def scan_day_range(spark: SparkSession, root: str, first: dt.date | str, last: d
     The range is a filter on the partition column, so only those days' files
     are read.
     """
-    first_d = dt.date.fromisoformat(first) if isinstance(first, str) else first
-    last_d = dt.date.fromisoformat(last) if isinstance(last, str) else last
-    return read_store(spark, root).where(F.col(PARTITION_COLUMN).between(F.lit(first_d), F.lit(last_d)))
+    return in_day_range(read_store(spark, root), first, last)
 
 
 def days_in(visits: DataFrame) -> DataFrame:
@@ -73,20 +94,19 @@ def days_in(visits: DataFrame) -> DataFrame:
 # The daily-count store: visits per (log_date, tod), partitioned by log_date. It
 # holds at most 86,400 rows per day, so the baseline can be rebuilt from it after a
 # load without reading raw visits of days the load did not touch.
-# Like the visit store, it keeps apart what came in which day's file.
-DAILY_SCHEMA = "tod string, visits bigint, log_date date, file_day date"
+# Like the visit store, it keeps apart what came in which file.
+DAILY_SCHEMA = "tod string, visits bigint, log_date date, file_key string"
 
 
 def land_daily_counts(visits: DataFrame, root: str) -> None:
     """Count visits per date and second, replacing what the same files brought before (see :func:`land_visits`)."""
-    file_day = F.col(FILE_DAY if FILE_DAY in visits.columns else PARTITION_COLUMN)
-    daily = visits.select("tod", PARTITION_COLUMN, file_day.alias(FILE_DAY)).groupBy("tod", PARTITION_COLUMN, FILE_DAY)
+    daily = visits.select("tod", PARTITION_COLUMN, _key_of(visits)).groupBy("tod", PARTITION_COLUMN, FILE_KEY)
     (
         daily.agg(F.count("*").alias("visits"))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN, FILE_DAY)
+        .partitionBy(PARTITION_COLUMN, FILE_KEY)
         .parquet(root)
     )
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from filingpulse import schema
 from filingpulse.functions.lines import visits_of, with_visit_fields
 from filingpulse.operators import percentiles
-from filingpulse.plans.archives import stage_archive_lines
+from filingpulse.plans.archives import stage_archives, staged_file_lines, unreadable_in
+from filingpulse.plans import history
+from filingpulse.plans.lines import land_lines
 from filingpulse.sources import archives, baseline_table, store, tables
 
 
@@ -88,9 +90,46 @@ def test_unreadable_archives_give_no_lines_and_are_reported(spark):
     assert problems == {"trunc.zip", "crc.zip", "junk.zip"}
 
 
+def test_one_staged_pass_gives_lines_and_the_report(spark, scratch, monkeypatch):
+    good = make_zip({"log20170101.csv": b"a\nb\n"})
+    df = archive_df(spark, {"good.zip": good, "junk.zip": b"not a zip"})
+    lines = stage_archives(df, f"{scratch}/staged")
+    assert sorted(r["value"] for r in lines.collect()) == ["a", "b"]
+    assert [(r["path"], r["length"]) for r in unreadable_in(spark, f"{scratch}/staged").collect()] == [("junk.zip", 9)]
+    # neither result reads the archives again
+    assert all("/chunks/" in f for f in lines.inputFiles())
+
+
+# Log lines made up for the test.
+DAY_LINE = "192.0.2.{},2017-01-05,10:00:00,0.0,42.0"
+
+
+def test_lines_in_a_file_named_for_no_day_are_added_to_the_day(spark, scratch):
+    def load(file_name, *hosts):
+        rows = [(file_name, i, DAY_LINE.format(h)) for i, h in enumerate(hosts, start=1)]
+        land_lines(spark, spark.createDataFrame(rows, schema.LOG_LINES), f"{scratch}/store", f"{scratch}/rejected")
+        return sorted(r["ip"][8:] for r in store.read_store(spark, f"{scratch}/store").collect())
+
+    assert load("in/log20170105.csv", 1, 2) == ["1", "2"]
+    assert load("in/late-lines.csv", 3) == ["1", "2", "3"]
+    assert load("in/late-lines.csv", 3) == ["1", "2", "3"]
+    assert load("in/log20170106.csv", 4) == ["1", "2", "3", "4"]
+    assert load("more/late-lines.csv", 5) == ["1", "2", "3", "4", "5"]
+    assert load("in/log20170105.csv", 6) == ["3", "4", "5", "6"]
+
+
+def test_day_range_lands_only_the_requested_days(spark, sf0001, scratch):
+    visits = history.visits_in_day_range(spark, sf0001, "2016-11-01", "2016-11-02")
+    days = {f.split("log_date=")[1][:10] for f in visits.inputFiles()}
+    assert days == {"2016-11-01", "2016-11-02"}
+    store.land_visits(history.access_log(spark, sf0001), f"{scratch}/all")
+    stored = history.visits_in_day_range(spark, sf0001, "2016-11-01", "2016-11-02", visit_store=f"{scratch}/all")
+    assert stored.count() == visits.count() > 0
+
+
 def test_archives_land_and_day_range(spark, scratch):
     df = archive_df(spark, g1_archives())
-    staged = stage_archive_lines(df, f"{scratch}/lines")
+    staged = staged_file_lines(df, f"{scratch}/staged")
     assert staged.count() == 35
     per_day = {r["file_name"].split("!")[1]: r["n"] for r in staged.groupBy("file_name").agg(F.count("*").alias("n")).collect()}
     assert sorted(per_day.values()) == [6, 6, 8, 15]
@@ -108,7 +147,7 @@ def test_archives_land_and_day_range(spark, scratch):
 def test_day_range_reads_only_those_days(spark, scratch):
     df = archive_df(spark, g1_archives())
     root = f"{scratch}/store"
-    store.land_visits(visits_of(with_visit_fields(stage_archive_lines(df, f"{scratch}/lines"))), root)
+    store.land_visits(visits_of(with_visit_fields(staged_file_lines(df, f"{scratch}/staged"))), root)
     plan = store.scan_day_range(spark, root, "2017-06-02", "2017-06-03")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "log_date" in plan
 

@@ -46,7 +46,7 @@ def test_daily_loads_from_zip_and_text_files(spark, scratch):
     # the same days again as text files replace, not add
     os.makedirs(f"{scratch}/text")
     for line in load.collect():
-        day = line["value"].split(",")[1]
+        day = line["value"].split(",")[1].replace("-", "")
         with open(f"{scratch}/text/log{day}.csv", "a") as fh:
             fh.write(line["value"] + "\n")
     text_load = daily.load_lines(spark, f"{scratch}/text/*.csv", "text", f"{scratch}/staging/text")
