@@ -37,10 +37,18 @@ def counted_records(records: DataFrame) -> DataFrame:
     return topic.with_record_fields(records).where(F.col("valid"))
 
 
+def store_baseline(spark: SparkSession, tables_dir: str, path: str, last: str | None = None) -> None:
+    """Build the per-second baseline from the history, up to the day ``last`` if given, and store it at ``path``."""
+    visits = access_log(spark, tables_dir)
+    if last is not None:
+        visits = visits.where(F.col("log_date") <= F.lit(last).cast("date"))
+    baseline_table.write_baseline(percentiles.baseline_from_visits(visits), path)
+
+
 def stored_baseline(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Build the per-second baseline from the history, store it, and read the stored table."""
     out = f"{run_folder(spark, name)}/baseline"
-    baseline_table.write_baseline(percentiles.baseline_from_visits(access_log(spark, tables_dir)), out)
+    store_baseline(spark, tables_dir, out)
     return baseline_table.read_baseline(spark, out)
 
 

@@ -1,118 +1,55 @@
-"""The counter store: named visit counters kept as per-micro-batch increments.
+"""Named visit counters: what a visit counts towards, and the totals of stored increments.
 
 Three counters are kept: ``all`` and ``now`` by company key, ``time`` by
-second of the day. Every micro-batch writes its counts as rows
-``(counter, member, increment, written_at)`` into its own folder below
-``writer=<name>``, replacing that folder, so writing a batch again (a retry
-after a failure) changes nothing. Once per epoch of batches the writer folds
-everything so far into a snapshot of totals, so reads stay bounded however
-long the job runs. A counter's value is the sum of its increments, where rows
-of one writer that share counter, batch and member are one write and count
-once.
+second of the day. The live job keeps their totals itself
+(:mod:`filingpulse.streaming.counters`). Increments that an earlier run wrote
+as rows ``(counter, batch_id, member, increment, written_at)`` add up here,
+where rows sharing counter, batch and member are one write and count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore
-
 COMPANY_COUNTERS = ("all", "now")
 TIME_COUNTER = "time"
+# ``all`` and ``now`` always count the same, so companies are counted once and named twice when read.
+COMPANY_KIND = "company"
+COUNTER_KEYS = ("kind", "member")
 
 
-def counter_rows(valid_visits: DataFrame) -> DataFrame:
-    """``(counter, member, increment)``: one micro-batch's counts for the three counters.
-
-    Company and time counts come from one aggregation over ``(kind, member)``
-    with a map-side step; ``all`` and ``now`` get the same company counts.
-    """
-    keyed = valid_visits.select(
+def counted_members(valid_visits: DataFrame) -> DataFrame:
+    """``(kind, member)``: the company and the second of the day of every visit of a table or stream."""
+    return valid_visits.select(
         F.inline(
             F.array(
-                F.struct(F.lit("company").alias("kind"), F.col("cik").alias("member")),
+                F.struct(F.lit(COMPANY_KIND).alias("kind"), F.col("cik").alias("member")),
                 F.struct(F.lit(TIME_COUNTER).alias("kind"), F.col("tod").alias("member")),
             )
         )
     )
-    counts = keyed.groupBy("kind", "member").agg(F.count(F.lit(1)).cast("double").alias("increment"))
-    names = F.when(F.col("kind") == "company", F.array(*[F.lit(c) for c in COMPANY_COUNTERS])).otherwise(
-        F.array(F.lit(TIME_COUNTER))
-    )
-    return counts.select(F.explode(names).alias("counter"), "member", "increment")
-
-
-STORE_DDL = "counter string, member string, increment double, written_at timestamp"
-# batch id of the rows a snapshot folds earlier batches into
-SNAPSHOT_BATCH = -1
-
-
-def counter_store(root: str, writer: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
-    """One writer's increments below ``root/writer=<writer>``, folded into totals once per epoch."""
-    return BatchStore(f"{root}/writer={writer}", STORE_DDL, fold_increments, epoch_batches)
-
-
-def fold_increments(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Totals per counter and member over a snapshot and later batches, as one snapshot batch of increments."""
-    columns = ["counter", "member", "increment", "written_at", "batch_id"]
-    both = rows.select(*columns) if previous is None else previous.select(*columns).unionByName(rows.select(*columns))
-    once = both.groupBy("counter", "member", "batch_id").agg(
-        F.max("increment").alias("increment"), F.max("written_at").alias("written_at")
-    )
-    totals = once.groupBy("counter", "member").agg(
-        F.sum("increment").alias("increment"), F.max("written_at").alias("written_at")
-    )
-    return totals.withColumn("batch_id", F.lit(SNAPSHOT_BATCH).cast("long")).select(*columns)
-
-
-def write_counter_batch(
-    rows: DataFrame, root: str, writer: str, batch_id: int, epoch_batches: int = DEFAULT_EPOCH_BATCHES
-) -> None:
-    """Store one micro-batch's counter rows, replacing that batch's earlier copy."""
-    out = rows.select(
-        "counter",
-        "member",
-        F.col("increment").cast("double").alias("increment"),
-        F.current_timestamp().alias("written_at"),
-    )
-    counter_store(root, writer, epoch_batches).write(out, batch_id, files=1)
-
 
-def read_counter_store(spark: SparkSession, root: str, writer: str) -> DataFrame:
-    """A writer's increments (``counter, member, increment, written_at, batch_id``).
 
-    The newest snapshot and every later batch: what current totals need.
-    """
-    return counter_store(root, writer).rows(spark)
+def named_counters(totals: DataFrame) -> DataFrame:
+    """``(counter, member, visits)`` from totals per ``(kind, member)``."""
+    names = F.when(F.col("kind") == COMPANY_KIND, F.array(*map(F.lit, COMPANY_COUNTERS))).otherwise(F.array("kind"))
+    return totals.select(F.explode(names).alias("counter"), "member", "visits")
 
 
-def counter_totals(increments: DataFrame, writer_keys: Sequence[str] = ()) -> DataFrame:
+def counter_totals(increments: DataFrame) -> DataFrame:
     """``(counter, member, visits)``: the total of every member of every counter.
 
-    Rows sharing counter, batch, member (and ``writer_keys``) are one write and
-    count once. The first aggregation is keyed by batch as well, so a member
-    that receives a large share of all writes is still spread over many tasks;
-    the second adds partial sums per partition before its shuffle.
+    Rows sharing counter, batch and member are one write and count once. The
+    first aggregation is keyed by batch as well, so a member that receives a
+    large share of all writes is still spread over many tasks; the second adds
+    partial sums per partition before its shuffle.
     """
-    write_key = ["counter", "member", "batch_id", *writer_keys]
-    once = increments.groupBy(*write_key).agg(F.max("increment").alias("increment"))
+    once = increments.groupBy("counter", "member", "batch_id").agg(F.max("increment").alias("increment"))
     return once.groupBy("counter", "member").agg(F.sum("increment").cast("long").alias("visits"))
 
 
-def combined_counter_totals(sources: Sequence[DataFrame]) -> DataFrame:
-    """Totals over several counter stores, each deduplicated on its own batch ids.
-
-    Used when counting resumes on top of counters an earlier run stored: batch
-    ids of different runs are unrelated and must not merge.
-    """
-    tagged = [
-        s.select("counter", "batch_id", "member", "increment").withColumn("_source", F.lit(i))
-        for i, s in enumerate(sources)
-    ]
-    union = tagged[0]
-    for more in tagged[1:]:
-        union = union.unionByName(more)
-    return counter_totals(union, writer_keys=("_source",))
+def added_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``(counter, member, visits)`` of two sets of totals together, such as an earlier run's and a new one's."""
+    both = first.select("counter", "member", "visits").unionByName(second.select("counter", "member", "visits"))
+    return both.groupBy("counter", "member").agg(F.sum("visits").alias("visits"))

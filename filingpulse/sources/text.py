@@ -15,7 +15,22 @@ def scan_logs(spark: SparkSession, glob: str) -> DataFrame:
     parallel. The text source does not number lines; tables that need line
     numbers carry them (see :func:`filingpulse.sources.tables.read_log_lines`).
     """
-    lines = spark.read.text(glob, lineSep="\n")
+    return _named_lines(spark.read.text(glob, lineSep="\n"))
+
+
+def stream_logs(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of :func:`scan_logs` as a stream: files are read once each, as they arrive in ``folder``.
+
+    ``folder`` may hold wildcards. Move a file in when it is complete, as Spark
+    does not come back to a file that has grown.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _named_lines(reader.text(folder))
+
+
+def _named_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", "\r\\z", "").alias("value")
     )

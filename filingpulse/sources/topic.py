@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from filingpulse import schema
 from filingpulse.functions.lines import is_valid_line, utc_time_of_day, with_visit_fields
@@ -132,6 +133,19 @@ def replay_records(lines: DataFrame, clock: Column | dt.datetime | None = None)
     )
 
 
+def _at_rest(records: DataFrame, topic: str | None) -> DataFrame:
+    """Records with the columns of the topic's file form; without a broker, partition and offset stay null."""
+    return records.select(
+        "key",
+        "value",
+        F.lit(topic).cast("string").alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        "timestamp",
+        F.lit(0).alias("timestamp_type"),
+    )
+
+
 def publish_records(
     records: DataFrame,
     fmt: str = "parquet",
@@ -143,24 +157,41 @@ def publish_records(
 
     ``fmt="kafka"`` sends them to ``topic`` through the Kafka connector, in
     parallel from every task; otherwise they are appended to the topic's file
-    form at ``path`` with the source's columns; the file form has no broker
-    to assign partitions and offsets, so those stay null there.
+    form at ``path`` with the source's columns.
     """
-    out = records.select(*RECORD_COLUMNS)
     if fmt == "kafka":
         if topic is None:
             raise ValueError("publishing to Kafka needs a topic")
-        out.write.format("kafka").option("topic", topic).options(**(options or {})).save()
+        records.select(*RECORD_COLUMNS).write.format("kafka").option("topic", topic).options(**(options or {})).save()
         return
     if path is None:
         raise ValueError("the file form of the topic needs a path")
-    at_rest = out.select(
-        "key",
-        "value",
-        F.lit(topic).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-        "timestamp",
-        F.lit(0).alias("timestamp_type"),
-    )
-    at_rest.write.mode("append").format(fmt).options(**(options or {})).save(path)
+    _at_rest(records, topic).write.mode("append").format(fmt).options(**(options or {})).save(path)
+
+
+def publish_stream(
+    records: DataFrame,
+    checkpoint: str,
+    fmt: str = "parquet",
+    path: str | None = None,
+    topic: str | None = None,
+    options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a stream of ``(key, value, timestamp)`` records as they arrive; returns the running query.
+
+    In the file form each record is published once, also across failures and
+    restarts from the same ``checkpoint``: the file sink logs the files of every
+    finished micro-batch, and readers see only those. Kafka's sink may send the
+    records of an interrupted micro-batch again.
+    """
+    if fmt == "kafka":
+        if topic is None:
+            raise ValueError("publishing to Kafka needs a topic")
+        writer = records.select(*RECORD_COLUMNS).writeStream.format("kafka").option("topic", topic)
+    else:
+        if path is None:
+            raise ValueError("the file form of the topic needs a path")
+        writer = _at_rest(records, topic).writeStream.format(fmt).option("path", path)
+    writer = writer.outputMode("append").options(**(options or {})).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

@@ -1,229 +1,43 @@
-"""Per-micro-batch outputs grouped in epochs, with snapshots that keep reads bounded.
+"""Micro-batch outputs as a plain Parquet table partitioned by ``batch_id``.
 
-A streaming job writes every micro-batch into its own folder, replacing that
-folder, so a batch run again after a failure changes nothing. Kept flat, a
-2-second trigger would leave 43,200 folders a day, and every read would list
-them all. Here batch folders are grouped in epochs of ``epoch_batches``
-batches::
-
-    root/batches/epoch=<e>/batch_id=<n>/part-*.parquet
-    root/snapshots/epoch=<e>/part-*.parquet
-
-When the last batch of an epoch is written, the job also writes a snapshot:
-the output folded over everything up to that epoch (the latest value per key,
-or totals). A reader opens the newest snapshot and only the batch folders of
-the epochs after it, by explicit path, so the work of a read depends on one
-epoch, not on the age of the stream. A snapshot that is written again after a
-retry replaces itself, like a batch.
-
-Outputs keyed by time (sliding windows) grow with the age of the stream, so
-a whole snapshot per epoch would rewrite all of history each time. Those
-stores keep one cumulative snapshot partitioned by a day column instead::
-
-    root/cumulative/<day column>=<d>/part-*.parquet
-    root/folded/epoch=<e>/
-
-and a fold rewrites only the days the epoch's batches touched (dynamic
-partition overwrite); the ``folded`` marker names the newest folded epoch.
-Such folds must give the same result when applied twice (latest value per
-key, newest batch), because a retry can fold an epoch again.
+A job writes each micro-batch into its own partition, replacing it. Spark
+commits a batch only after the write returns, so a batch that is run again
+after a failure or a restart replaces itself and nothing is stored twice. A
+reader that follows the job filters on ``batch_id`` and opens new batches only.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from filingpulse.sources.tables import is_missing
 
-DEFAULT_EPOCH_BATCHES = 1000
-_EPOCH = re.compile(r"/epoch=(\d+)/")
-
-# folds a snapshot (or None) and the rows of later batches into a new snapshot
-Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
-
 
-class BatchStore:
-    """Micro-batch outputs below ``root`` with rows of ``ddl`` (plus ``batch_id`` when read)."""
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Store one micro-batch's rows, replacing an earlier attempt of the same batch."""
+    rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-    def __init__(
-        self,
-        root: str,
-        ddl: str,
-        fold: Fold | None = None,
-        epoch_batches: int = DEFAULT_EPOCH_BATCHES,
-        day_of: tuple[str, Callable[[], Column]] | None = None,
-    ):
-        self.root = root
-        self.ddl = ddl
-        self.fold = fold
-        self.epoch_batches = epoch_batches
-        # (column name, expression) of the day a row belongs to, for cumulative snapshots
-        self.day_of = day_of
 
-    def epoch_of(self, batch_id: int) -> int:
-        """The epoch a batch belongs to."""
-        return batch_id // self.epoch_batches
-
-    def batch_folder(self, batch_id: int) -> str:
-        """Folder of one batch's rows."""
-        return f"{self.root}/batches/epoch={self.epoch_of(batch_id)}/batch_id={batch_id}"
-
-    def epoch_folder(self, epoch: int) -> str:
-        """Folder holding the batch folders of one epoch."""
-        return f"{self.root}/batches/epoch={epoch}"
-
-    def snapshot_folder(self, epoch: int) -> str:
-        """Folder of the snapshot that closes an epoch."""
-        return f"{self.root}/snapshots/epoch={epoch}"
-
-    def write(self, df: DataFrame, batch_id: int, files: int | None = None) -> None:
-        """Write one micro-batch's rows, replacing an earlier attempt; close the epoch with a snapshot."""
-        out = df.repartition(files) if files else df  # leaves the work before it to all tasks
-        out.write.mode("overwrite").parquet(self.batch_folder(batch_id))
-        if self.fold is not None and batch_id % self.epoch_batches == self.epoch_batches - 1:
-            self.write_snapshot(df.sparkSession, self.epoch_of(batch_id))
-
-    def _read(self, spark: SparkSession, path: str, with_batch: bool) -> DataFrame | None:
-        """Rows below ``path``; ``batch_id`` comes from folder names when ``with_batch``, else from the files."""
-        try:
-            if with_batch:
-                return spark.read.schema(f"{self.ddl}, batch_id bigint").parquet(path)
-            return spark.read.parquet(path)
-        except AnalysisException as error:
-            if is_missing(error):
-                return None
+def read_batches(spark: SparkSession, root: str, ddl: str) -> DataFrame:
+    """Rows of every stored batch, with ``batch_id``; empty when nothing is stored yet."""
+    with_batch = f"{ddl}, batch_id bigint"
+    try:
+        return spark.read.schema(with_batch).parquet(root)
+    except AnalysisException as error:
+        if not is_missing(error):
             raise
+        return spark.createDataFrame([], with_batch)
 
-    def epoch_rows(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        """Rows of every batch of one epoch, with ``batch_id``; None when the epoch has no folder."""
-        return self._read(spark, self.epoch_folder(epoch), with_batch=True)
-
-    def write_snapshot(self, spark: SparkSession, epoch: int) -> None:
-        """Fold the previous snapshot and this epoch's batches into this epoch's snapshot."""
-        if self.day_of is not None:
-            self._fold_days(spark, epoch)
-            return
-        previous = self._read(spark, self.snapshot_folder(epoch - 1), with_batch=False) if epoch > 0 else None
-        if previous is None and epoch > 0:
-            # no earlier snapshot: fold every batch up to this epoch once
-            everything = self._read(spark, f"{self.root}/batches", with_batch=True)
-            rows = None if everything is None else everything.where(F.col("epoch") <= epoch).drop("epoch")
-        else:
-            rows = self.epoch_rows(spark, epoch)
-        if rows is None:
-            return
-        folded = self.fold(previous, rows)
-        folded.write.mode("overwrite").parquet(self.snapshot_folder(epoch))
-
-    def _fold_days(self, spark: SparkSession, epoch: int) -> None:
-        """Fold this epoch's batches into the cumulative snapshot, rewriting only the days they touch."""
-        day_column, day = self.day_of
-        rows = self.epoch_rows(spark, epoch)
-        if rows is None:
-            return
-        columns = [*self._columns(), "batch_id"]
-        keyed = rows.withColumn(day_column, day())
-        # one row per touched day: late data reaches back seconds, so an epoch touches a day or two
-        days = [r[0] for r in keyed.select(day_column).distinct().collect()]
-        cumulative = f"{self.root}/cumulative"
-        previous = self._read(spark, cumulative, with_batch=False)
-        if previous is not None and days:
-            previous = previous.where(F.col(day_column).isin(days)).select(*columns)
-        folded = self.fold(previous, rows.select(*columns)).withColumn(day_column, day())
-        staged = f"{self.root}/folding/epoch={epoch}"
-        folded.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
-            .parquet(cumulative)
-        )
-        marker = spark.createDataFrame([(True,)], "folded boolean")
-        marker.write.mode("overwrite").parquet(f"{self.root}/folded/epoch={epoch}")
 
-    def _newest_epoch(self, spark: SparkSession, folder: str) -> int | None:
-        """Highest ``epoch=<e>`` below ``folder``, from the file listing alone (no Spark job)."""
-        listed = self._read(spark, folder, with_batch=False)
-        if listed is None:
-            return None
-        epochs = [int(m.group(1)) for f in listed.inputFiles() if (m := _EPOCH.search(f))]
-        return max(epochs) if epochs else None
+def latest_per_key(batches: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For every key, the values of its row from the highest ``batch_id``.
 
-    def latest_snapshot(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
-        """The newest snapshot and its epoch; the snapshot folders hold one entry per epoch."""
-        if self.day_of is not None:
-            epoch = self._newest_epoch(spark, f"{self.root}/folded")
-            cumulative = self._read(spark, f"{self.root}/cumulative", with_batch=False)
-            if epoch is None or cumulative is None:
-                return None
-            return epoch, cumulative.drop(self.day_of[0])
-        epoch = self._newest_epoch(spark, f"{self.root}/snapshots")
-        if epoch is None:
-            return None
-        return epoch, self._read(spark, self.snapshot_folder(epoch), with_batch=False)
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """What a current read needs, with ``batch_id``: the newest snapshot and every later batch.
-
-        Without a snapshot (a young stream, or a store that is never folded)
-        every batch is read.
-        """
-        columns = [*self._columns(), "batch_id"]
-        base = self.latest_snapshot(spark)
-        if base is None:
-            everything = self._read(spark, f"{self.root}/batches", with_batch=True)
-            if everything is None:
-                return spark.createDataFrame([], f"{self.ddl}, batch_id bigint")
-            return everything.select(*columns)
-        epoch, out = base[0] + 1, base[1].select(*columns)
-        while (later := self.epoch_rows(spark, epoch)) is not None:
-            out = out.unionByName(later.select(*columns))
-            epoch += 1
-        return out
-
-    def _columns(self) -> list[str]:
-        return [part.strip().split(" ")[0] for part in self.ddl.split(",")]
-
-
-def latest_fold(keys: list[str] | tuple[str, ...], values: list[str] | tuple[str, ...]) -> Fold:
-    """Fold for running values re-emitted on change: keep each key's row from its highest batch."""
-
-    def fold(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-        both = rows if previous is None else previous.select(*rows.columns).unionByName(rows)
-        newest = F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch_id")), F.col("batch_id"))
-        return both.groupBy(*keys).agg(newest.alias("_v")).select(
-            *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.batch_id").alias("batch_id")
-        )
-
-    return fold
-
-
-def newest_batch_fold(by: list[str] | tuple[str, ...] = ()) -> Fold:
-    """Fold for outputs replaced whole by each batch (a board): keep the rows of the newest batch, per ``by``.
-
-    A batch that writes no rows leaves the previous rows current. Boards never
-    empty once filled (all-time totals only grow, and a window's board is
-    rewritten only when the window changes), so this is the board as of the
-    newest batch.
+    Running aggregates in update mode emit a key again with its full new value
+    whenever it changes, so the latest row per key is the current value.
     """
-
-    def fold(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-        both = rows if previous is None else previous.select(*rows.columns).unionByName(rows)
-        newest = F.max("batch_id").over(Window.partitionBy(*by)) if by else None
-        if newest is None:
-            top = both.select(F.max("batch_id")).scalar()
-            return both.where(F.col("batch_id") == top)
-        return both.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
-
-    return fold
-
-
-def window_day() -> tuple[str, Callable[[], Column]]:
-    """Day of a window, as whole days since 1970-01-01 UTC, for stores keyed by sliding windows."""
-    return "window_day", lambda: F.floor(F.unix_seconds(F.col("window_start")) / 86400).cast("long")
+    latest = F.max_by(F.struct(*values), "batch_id").alias("_latest")
+    return batches.groupBy(*keys).agg(latest).select(*keys, "_latest.*")

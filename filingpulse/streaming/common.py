@@ -1,15 +1,14 @@
 """Building blocks shared by the streaming jobs.
 
-Every job writes each micro-batch through ``foreachBatch`` into its own folder
-(:mod:`filingpulse.streaming.batches`), replacing that folder. Spark commits a
-batch to the checkpoint only after the write returns, so a batch that is run
-again after a failure or a restart overwrites its own folder and nothing is
-counted twice.
+A job keeps its result in Spark's state store (:mod:`filingpulse.streaming.totals`),
+appends rows with Spark's file sink (:mod:`filingpulse.streaming.tables`), or
+writes each micro-batch into its own partition (:mod:`filingpulse.streaming.batches`).
+In each case a batch that is run again after a failure counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +29,6 @@ def counted_visits(records: DataFrame) -> DataFrame:
     return with_record_fields(records).where(F.col("valid"))
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """For every key, the values of its row from the highest ``batch_id``.
-
-    Running aggregates in update mode re-emit a key with its full new value
-    whenever it changes, so the latest row per key is the current value.
-    """
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
-    return df.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def start(
     stream: DataFrame,
     writer: BatchWriter,
@@ -72,3 +61,14 @@ def run_to_end(query: StreamingQuery, trigger: dict | None = None) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def run_all_to_end(queries: Iterable[StreamingQuery], trigger: dict | None = None) -> None:
+    """:func:`run_to_end` for queries that run side by side; all are stopped, also when one fails."""
+    queries = list(queries)
+    try:
+        for query in queries:
+            run_to_end(query, trigger)
+    finally:
+        for query in queries:
+            query.stop()

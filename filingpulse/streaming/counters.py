@@ -1,52 +1,43 @@
-"""The live counting job: per-micro-batch counter increments in the counter store.
-
-Every micro-batch parses its new records once, counts the valid ones by
-company (counters ``all`` and ``now``) and by second of the day (counter
-``time``), and stores those counts under its batch id. Records that cannot be
-counted are stored apart with their reason. Nothing is collected to the
-driver; the stored increments add up to the totals
-(:func:`filingpulse.sources.counters.counter_totals`).
+"""Live visit counting as a lasting job: counters and progress in one folder that the caller names.
+
+Three counters are kept: ``all`` and ``now`` by company key, ``time`` by
+second of the day. Their totals live in Spark's state store, which commits
+every micro-batch under its batch id: a batch run again after a failure starts
+from the totals before it. Records that cannot be counted are appended to a
+table with their reason. Below the folder lie
+
+* ``progress/counters``: consumed offsets and counter totals,
+* ``progress/rejected`` and ``rejected``: the same for failing records.
+
+Stop the queries at any time; started again on the same folder, they read no
+consumed record again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filingpulse.sources import counters
-from filingpulse.sources.topic import with_record_fields
-from filingpulse.streaming.batches import DEFAULT_EPOCH_BATCHES, BatchStore
-from filingpulse.streaming.common import start
-
-QUARANTINE_COLUMNS = ["partition", "offset", "reason"]
-QUARANTINE_DDL = "partition int, offset bigint, reason string"
-
-
-def start_live_counters(
-    records: DataFrame,
-    store_root: str,
-    quarantine_root: str,
-    checkpoint: str,
-    writer: str = "live",
-    trigger: dict | None = None,
-    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
-) -> StreamingQuery:
-    """Count the live topic into the counter store, one set of increments per micro-batch.
-
-    ``writer`` names this job's increments in the store, so that its batch ids
-    never mix with those of another run.
-    """
-    parsed = with_record_fields(records)
-    quarantine = BatchStore(quarantine_root, QUARANTINE_DDL)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid = batch.where(F.col("valid"))
-            counters.write_counter_batch(counters.counter_rows(valid), store_root, writer, batch_id, epoch_batches)
-            quarantine.write(batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), batch_id)
-        finally:
-            batch.unpersist()
-
-    return start(parsed, write, checkpoint, "append", trigger)
+from filingpulse.sources.counters import COUNTER_KEYS, counted_members, named_counters
+from filingpulse.streaming.common import counted_visits
+from filingpulse.streaming.tables import read_quarantine, start_quarantine_table
+from filingpulse.streaming.totals import read_totals, start_totals
+
+
+def start_live_counters(records: DataFrame, folder: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Count a stream of topic records into ``folder`` until stopped, by default in 2-second micro-batches."""
+    members = counted_members(counted_visits(records))
+    return [
+        start_totals(members, COUNTER_KEYS, f"{folder}/progress/counters", trigger),
+        start_quarantine_table(records, f"{folder}/rejected", f"{folder}/progress/rejected", trigger),
+    ]
+
+
+def read_live_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """``(counter, member, visits)``: every counter's totals as of the last finished micro-batch."""
+    return named_counters(read_totals(spark, f"{folder}/progress/counters", COUNTER_KEYS))
+
+
+def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """``(partition, offset, reason)``: the records that could not be counted, each once."""
+    return read_quarantine(spark, f"{folder}/rejected")

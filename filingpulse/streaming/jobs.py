@@ -14,20 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingpulse.plans.dashboard import COUNTER_TOTALS_SQL, stored_counters
+from filingpulse.plans.dashboard import COUNTER_TOTALS_SQL, counter_totals
 from filingpulse.plans.live import (
     COUNTED_RECORDS_SQL,
     LIVE_VS_BASELINE_SQL,
     LOG_MESSAGES,
     PARSED_RECORDS_SQL,
-    stored_baseline,
+    store_baseline,
 )
 from filingpulse.session import run_folder
 from filingpulse.sources import counters
 from filingpulse.sources.topic import read_topic_stream
 from filingpulse.streaming import compare, leaderboards, tables, totals
-from filingpulse.streaming.common import CATCH_UP_TRIGGER, LIVE_TRIGGER, run_to_end
-from filingpulse.streaming.counters import start_live_counters
+from filingpulse.streaming.common import CATCH_UP_TRIGGER, LIVE_TRIGGER, run_all_to_end, run_to_end
+from filingpulse.streaming.counters import read_live_counters, start_live_counters
 
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
@@ -60,11 +60,9 @@ def running_totals_over(
     spark: SparkSession, records: DataFrame, keys, name: str = "running-totals", trigger: dict | None = None
 ) -> DataFrame:
     """Run stateful counts per ``keys`` over a stream of topic records until caught up; the final totals."""
-    run = run_folder(spark, name)
-    trigger = trigger or CATCH_UP_TRIGGER
-    query = totals.start_running_counts(records, keys, f"{run}/totals", f"{run}/checkpoint", trigger)
-    run_to_end(query)
-    return totals.read_totals(spark, f"{run}/totals", keys)
+    checkpoint = f"{run_folder(spark, name)}/checkpoint"
+    run_to_end(totals.start_running_counts(records, keys, checkpoint, trigger or CATCH_UP_TRIGGER), trigger)
+    return totals.read_totals(spark, checkpoint, keys)
 
 
 def stream_company_totals(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -83,41 +81,36 @@ def stream_second_company_totals(spark: SparkSession, tables_dir: str, trigger:
 
 
 def live_counters(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Count the topic into the counter store in 2-second micro-batches and read the totals of every counter."""
+    """Count the topic in 2-second micro-batches and read the totals of every counter."""
     return live_counters_over(spark, topic_stream(spark, tables_dir), trigger or LIVE_TRIGGER)
 
 
-def live_counters_over(spark: SparkSession, records: DataFrame, trigger: dict | None = None) -> DataFrame:
-    """Count a stream of topic records into a new counter store, until caught up; the totals of every counter."""
-    run = run_folder(spark, "live-counters")
-    store = f"{run}/counters"
+def live_counters_over(
+    spark: SparkSession, records: DataFrame, trigger: dict | None = None, folder: str | None = None
+) -> DataFrame:
+    """Count a stream of topic records until caught up; the totals of every counter.
+
+    Counters and progress stay in ``folder`` (by default a new one), where a
+    later run goes on.
+    """
+    folder = folder or run_folder(spark, "live-counters")
     trigger = trigger or CATCH_UP_TRIGGER
-    query = start_live_counters(records, store, f"{run}/rejected", f"{run}/checkpoint", "live", trigger)
-    run_to_end(query, trigger)
-    return counters.counter_totals(counters.read_counter_store(spark, store, "live"))
+    run_all_to_end(start_live_counters(records, folder, trigger), trigger)
+    return read_live_counters(spark, folder)
 
 
 def live_counters_resume(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Resume counting on top of the counters an earlier run stored, in 2-second micro-batches; combined totals."""
-    run = run_folder(spark, "live-counters-resume")
-    store = f"{run}/counters"
-    trigger = trigger or LIVE_TRIGGER
-    query = start_live_counters(
-        topic_stream(spark, tables_dir), store, f"{run}/rejected", f"{run}/checkpoint", "resumed", trigger
-    )
-    run_to_end(query, trigger)
-    resumed = counters.read_counter_store(spark, store, "resumed")
-    return counters.combined_counter_totals([stored_counters(spark, tables_dir), resumed])
+    """Count the topic on top of the counters an earlier run stored; combined totals."""
+    return counters.added_totals(counter_totals(spark, tables_dir), live_counters(spark, tables_dir, trigger))
 
 
 def stream_alltime_leaderboard(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """The all-time top ten companies, stored after every micro-batch; the latest board."""
-    run = run_folder(spark, "alltime-board")
-    query = leaderboards.start_alltime_leaderboard(
-        topic_stream(spark, tables_dir), f"{run}/boards", f"{run}/checkpoint", trigger=trigger or CATCH_UP_TRIGGER
-    )
-    run_to_end(query)
-    return leaderboards.read_alltime_leaderboard(spark, f"{run}/boards")
+    """The all-time top ten companies, current after every micro-batch; the latest board."""
+    checkpoint = f"{run_folder(spark, 'alltime-board')}/checkpoint"
+    trigger = trigger or CATCH_UP_TRIGGER
+    query = totals.start_running_counts(topic_stream(spark, tables_dir), totals.COMPANY_KEYS, checkpoint, trigger)
+    run_to_end(query, trigger)
+    return leaderboards.read_alltime_leaderboard(spark, checkpoint)
 
 
 def stream_recent_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -134,11 +127,7 @@ def stream_recent_leaderboard(spark: SparkSession, tables_dir: str, trigger: dic
     """Top ten companies of every recent sliding window, kept current as the stream advances."""
     run = run_folder(spark, "recent-board")
     query = leaderboards.start_recent_leaderboard(
-        topic_stream(spark, tables_dir),
-        f"{run}/counts",
-        f"{run}/boards",
-        f"{run}/checkpoint",
-        trigger=trigger or CATCH_UP_TRIGGER,
+        topic_stream(spark, tables_dir), f"{run}/boards", f"{run}/checkpoint", trigger=trigger or CATCH_UP_TRIGGER
     )
     run_to_end(query)
     return leaderboards.read_recent_leaderboard(spark, f"{run}/boards")
@@ -147,12 +136,12 @@ def stream_recent_leaderboard(spark: SparkSession, tables_dir: str, trigger: dic
 def stream_live_vs_baseline(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """Live visits per second beside the stored bands, updated after every micro-batch."""
     run = run_folder(spark, "stream-live-vs-baseline")
-    baseline = stored_baseline(spark, tables_dir, "stream-baseline")
+    store_baseline(spark, tables_dir, f"{run}/baseline")
+    trigger = trigger or CATCH_UP_TRIGGER
     query = compare.start_live_vs_baseline(
-        topic_stream(spark, tables_dir), baseline, f"{run}/comparison", f"{run}/checkpoint",
-        trigger or CATCH_UP_TRIGGER,
+        topic_stream(spark, tables_dir), f"{run}/baseline", f"{run}/comparison", f"{run}/checkpoint", trigger
     )
-    run_to_end(query)
+    run_to_end(query, trigger)
     return compare.read_live_vs_baseline(spark, f"{run}/comparison")
 
 
@@ -160,10 +149,10 @@ def stream_parse_to_table(spark: SparkSession, tables_dir: str, trigger: dict |
     """The visit table the topic was parsed into; failing records went to the quarantine table."""
     run = run_folder(spark, "parse-to-table")
     trigger = trigger or CATCH_UP_TRIGGER
-    for query in tables.start_parse_to_table(
-        topic_stream(spark, tables_dir), f"{run}/visits", f"{run}/rejected", f"{run}/checkpoint", trigger
-    ):
-        run_to_end(query, trigger)
+    records = topic_stream(spark, tables_dir)
+    run_all_to_end(
+        tables.start_parse_to_table(records, f"{run}/visits", f"{run}/rejected", f"{run}/checkpoint", trigger), trigger
+    )
     return tables.read_visit_table(spark, f"{run}/visits")
 
 

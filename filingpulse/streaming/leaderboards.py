@@ -1,158 +1,152 @@
 """Leaderboards kept current as the live topic streams in.
 
-All-time board: a running count per company in complete mode (state and
-output hold one row per company, a bounded set), ranked after every
-micro-batch.
-
-Recent board: visits per company in 10-second windows sliding by 2 seconds,
-with a watermark that drops records more than ``lateness`` behind the newest
-event time and lets Spark evict closed windows from state. An update batch
-holds only the (window, company) pairs that changed, so the batch's rows are
-stored first and each window that changed is then ranked over all its stored
-companies.
+All-time board: the running total per company is in the state store
+(:mod:`filingpulse.streaming.totals`), and the board is its top ten at the time
+of the read.
+
+Recent boards: visits per company in 10-second windows sliding by 2 seconds.
+Each window's counts are keyed state of its own. A micro-batch updates the
+windows that it has visits for and emits their new boards; nothing stored
+earlier is read again. Once the watermark (``lateness`` behind the newest
+visit) passes a window's end, a timer drops its state, and later records for
+it are ignored.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from filingpulse.operators import counts, leaderboard, windows
-from filingpulse.streaming.batches import (
-    DEFAULT_EPOCH_BATCHES,
-    BatchStore,
-    latest_fold,
-    newest_batch_fold,
-    window_day,
-)
-from filingpulse.streaming.common import counted_visits, latest_per_key, start
+from filingpulse.operators import leaderboard, windows
+from filingpulse.streaming.batches import latest_per_key, read_batches, write_batch
+from filingpulse.streaming.common import counted_visits, start
+from filingpulse.streaming.totals import COMPANY_KEYS, read_totals
 
 DEFAULT_LATENESS = "30 seconds"
 WINDOW_KEYS = ("window_start", "window_end", "cik")
 COUNTS_DDL = "window_start timestamp, window_end timestamp, cik string, visits bigint"
 BOARD_DDL = "window_start timestamp, window_end timestamp, rank int, cik string, visits bigint"
-ALLTIME_DDL = "rank int, cik string, visits bigint"
-
-
-def alltime_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
-    """Where the all-time board of every batch is kept; snapshots keep the newest."""
-    return BatchStore(root, ALLTIME_DDL, newest_batch_fold(), epoch_batches)
-
-
-def counts_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
-    """Where changed window counts are kept, folded by window day."""
-    return BatchStore(root, COUNTS_DDL, latest_fold(WINDOW_KEYS, ("visits",)), epoch_batches, window_day())
+WINDOW_STATE_DDL = "ciks array<string>, visits array<bigint>"
 
 
-def boards_store(root: str, epoch_batches: int = DEFAULT_EPOCH_BATCHES) -> BatchStore:
-    """Where the boards of changed windows are kept, folded by window day."""
-    return BatchStore(root, BOARD_DDL, newest_batch_fold(("window_start",)), epoch_batches, window_day())
+def read_alltime_leaderboard(spark: SparkSession, checkpoint: str, k: int = leaderboard.DEFAULT_K) -> DataFrame:
+    """``(rank, cik, visits)``: the all-time top ``k`` of a running company total, as of its last micro-batch."""
+    return leaderboard.rank_companies(read_totals(spark, checkpoint, COMPANY_KEYS), k).select("rank", "cik", "visits")
 
 
-def start_alltime_leaderboard(
+def start_recent_counts(
     records: DataFrame,
     root: str,
     checkpoint: str,
-    k: int = leaderboard.DEFAULT_K,
+    span: str = windows.DEFAULT_SPAN,
+    slide: str = windows.DEFAULT_SLIDE,
+    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
-    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
-    """Store the all-time top ``k`` after every micro-batch under ``root``."""
-    totals = counts.visits_by_company(counted_visits(records))
-    store = alltime_store(root, epoch_batches)
+    """Store the changed window counts of every micro-batch under ``root``."""
+    visits = counted_visits(records).withWatermark("ts", lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(leaderboard.rank_companies(batch, k).select("rank", "cik", "visits"), batch_id, files=1)
-
-    return start(totals, write, checkpoint, "complete", trigger)
+        write_batch(batch, root, batch_id)
 
+    return start(windows.window_company_counts(visits, "ts", span, slide), write, checkpoint, "update", trigger)
 
-def read_alltime_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """The board stored by the latest micro-batch."""
-    return newest_batch_fold()(None, alltime_store(root).rows(spark)).select("rank", "cik", "visits")
 
-
-def recent_counts(
+def read_recent_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current count of every window and company."""
+    return latest_per_key(read_batches(spark, root, COUNTS_DDL), WINDOW_KEYS, ["visits"])
+
+
+def _board_updates(k: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The state update of one window: add a micro-batch's visits and emit the window's top ``k``."""
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        start_seconds, end_seconds = map(int, key)
+        if end_seconds * 1000 <= state.getCurrentWatermarkMs():
+            return  # the window is closed
+        held = Counter(dict(zip(*state.get)) if state.exists else {})
+        for visits in batches:
+            held.update(visits["cik"].value_counts().to_dict())
+        state.update((list(held), [int(n) for n in held.values()]))
+        state.setTimeoutTimestamp(end_seconds * 1000)
+        leaders = heapq.nlargest(k, ((int(n), cik) for cik, n in held.items()))
+        yield pd.DataFrame(
+            {
+                "start_seconds": start_seconds,
+                "end_seconds": end_seconds,
+                "rank": range(1, len(leaders) + 1),
+                "cik": [cik for _, cik in leaders],
+                "visits": [n for n, _ in leaders],
+            }
+        )
+
+    return update
+
+
+def recent_boards(
     records: DataFrame,
+    k: int = leaderboard.DEFAULT_K,
     span: str = windows.DEFAULT_SPAN,
     slide: str = windows.DEFAULT_SLIDE,
     lateness: str = DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Streaming ``(window_start, window_end, cik, visits)`` by record time, with a watermark."""
+    """Stream of ``(window_start, window_end, rank, cik, visits)``: the new board of every window that changed."""
     visits = counted_visits(records).withWatermark("ts", lateness)
-    return windows.window_company_counts(visits, "ts", span, slide)
+    # ``window`` stays a column, as event-time timers need one that carries the watermark
+    in_windows = visits.select(F.window("ts", span, slide).alias("window"), "cik").select(
+        F.unix_seconds("window.start").alias("start_seconds"),
+        F.unix_seconds("window.end").alias("end_seconds"),
+        "window",
+        "cik",
+    )
+    boards = in_windows.groupBy("start_seconds", "end_seconds").applyInPandasWithState(
+        _board_updates(k),
+        "start_seconds bigint, end_seconds bigint, rank int, cik string, visits bigint",
+        WINDOW_STATE_DDL,
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return boards.select(
+        F.timestamp_seconds("start_seconds").alias("window_start"),
+        F.timestamp_seconds("end_seconds").alias("window_end"),
+        "rank",
+        "cik",
+        "visits",
+    )
 
 
-def start_recent_counts(
+def start_recent_leaderboard(
     records: DataFrame,
     root: str,
     checkpoint: str,
+    k: int = leaderboard.DEFAULT_K,
     span: str = windows.DEFAULT_SPAN,
     slide: str = windows.DEFAULT_SLIDE,
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
-    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
 ) -> StreamingQuery:
-    """Store the changed window counts of every micro-batch under ``root``."""
-    store = counts_store(root, epoch_batches)
+    """Store the boards that every micro-batch changed under ``root``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, batch_id)
-
-    return start(recent_counts(records, span, slide, lateness), write, checkpoint, "update", trigger)
+        write_batch(batch, root, batch_id)
 
-
-def read_recent_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current count of every window and company."""
-    return latest_per_key(counts_store(root).rows(spark), WINDOW_KEYS, ["visits"])
+    return start(recent_boards(records, k, span, slide, lateness), write, checkpoint, "update", trigger)
 
 
-def start_recent_leaderboard(
-    records: DataFrame,
-    counts_root: str,
-    boards_root: str,
-    checkpoint: str,
-    k: int = leaderboard.DEFAULT_K,
-    span: str = windows.DEFAULT_SPAN,
-    slide: str = windows.DEFAULT_SLIDE,
-    lateness: str = DEFAULT_LATENESS,
-    trigger: dict | None = None,
-    epoch_batches: int = DEFAULT_EPOCH_BATCHES,
-) -> StreamingQuery:
-    """Keep the top ``k`` of every recent window current.
+def read_recent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """For every window, the board from the latest micro-batch that changed it.
 
-    Each micro-batch stores its changed window counts, then re-ranks only the
-    windows it changed. Stored counts are read from the newest snapshot and
-    later batches, within the batch's window range, so Parquet statistics skip
-    the files of older windows.
+    A board never gets shorter, so the latest row of each rank makes it up.
     """
-    window_counts = counts_store(counts_root, epoch_batches)
-    boards = boards_store(boards_root, epoch_batches)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            window_counts.write(batch, batch_id)
-            span_row = batch.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-            if span_row is None or span_row["lo"] is None:
-                boards.write(batch.sparkSession.createDataFrame([], BOARD_DDL), batch_id)
-                return
-            changed = batch.select("window_start").distinct()
-            stored = window_counts.rows(batch.sparkSession).where(
-                F.col("window_start").between(span_row["lo"], span_row["hi"])
-            )
-            current = latest_per_key(stored, WINDOW_KEYS, ["visits"]).join(changed, "window_start", "left_semi")
-            boards.write(windows.window_leaders(current, k), batch_id)
-        finally:
-            batch.unpersist()
-
-    return start(recent_counts(records, span, slide, lateness), write, checkpoint, "update", trigger)
-
-
-def read_recent_leaderboard(spark: SparkSession, boards_root: str) -> DataFrame:
-    """For every window, the board from the latest micro-batch that changed it."""
-    rows = boards_store(boards_root).rows(spark)
-    return newest_batch_fold(("window_start",))(None, rows).select(
-        "window_start", "window_end", "rank", "cik", "visits"
-    )
+    boards = read_batches(spark, root, BOARD_DDL)
+    return latest_per_key(boards, ["window_start", "window_end", "rank"], ["cik", "visits"])

@@ -5,14 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from filingpulse.functions import lines
 from filingpulse.operators import leaderboard
 from filingpulse.sources.text import scan_logs
 from filingpulse.streaming import jobs
-from filingpulse.streaming.batches import BatchStore
+from filingpulse.streaming.batches import read_batches
 
 
 def test_topic_as_a_folder_of_files_gives_the_same_totals(spark, sf0001, scratch):
@@ -42,7 +41,8 @@ def test_text_lines_end_at_lf_and_lose_one_cr(spark, scratch):
 
 
 def test_only_a_missing_store_counts_as_empty(spark, scratch):
-    assert BatchStore(f"{scratch}/none", "a long").epoch_rows(spark, 0) is None
-    store = BatchStore(f"{scratch}/store", "a long")
-    with pytest.raises(AnalysisException):
-        BatchStore(store.root, "a notatype").epoch_rows(spark, 0)
+    assert read_batches(spark, f"{scratch}/none", "a long").count() == 0
+    with open(f"{scratch}/file", "w") as fh:
+        fh.write("not a table")
+    with pytest.raises(Exception, match="Parquet|parquet"):
+        read_batches(spark, f"{scratch}/file", "a long").count()
