@@ -25,7 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingpulse.plans import archives, daily, dashboard, history, lines, live
+from filingpulse.plans import archives, daily, dashboard, history, insight, lines, live
 from filingpulse.session import local_session, run_folder
 from filingpulse.sources import tables, text
 from filingpulse.sources.topic import read_topic_stream
@@ -39,7 +39,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every job that takes ``(spark, tables_dir)``, by name."""
     found: dict[str, Job] = {}
-    for module in (history, lines, archives, live, dashboard, stream_jobs):
+    for module in (history, lines, archives, live, dashboard, insight, stream_jobs):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
