@@ -10,9 +10,10 @@ up their parts in the united counts.
 
 Most phrases of a corpus are rare, and holding them all in automata would cost
 far more than the result. So words and pairs are first counted by 64-bit
-fingerprints, and those found often enough mark a bit in a table of fixed size.
-Only phrases whose words and pairs are all marked get into an automaton. Chance
-marks let some rare ones through, which their exact counts sort out later.
+fingerprints, and those found often enough mark a bit in a table of fixed size;
+then triples made of marked pairs. Only phrases marked with all their parts get
+into an automaton. Chance marks let some rare ones through, which their exact
+counts sort out later.
 
 Letters A-Z are lower-cased. Texts are cut into pieces at ``.,;:!?`` and line
 ends, pieces into words at spaces and tabs. A null text is an empty one, and a
@@ -25,7 +26,7 @@ from __future__ import annotations
 import heapq
 import pickle
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -50,7 +51,7 @@ UNKNOWN_LANGUAGE = "und"
 TABLE_BITS = 27
 #: Fingerprints or phrases that a task holds before it passes them on.
 MOST_HELD = 1 << 21
-MOST_PHRASES = 1 << 19
+MOST_PHRASES = 1 << 17
 
 _SEPARATOR = byte_table((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _PIECE_WORD = ~(_SEPARATOR | byte_table((0x20, 0x20), (0x09, 0x09)))
@@ -149,7 +150,8 @@ def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], Grams
         yield languages, Grams(texts, languages)
 
 
-def _fingerprint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_counts(batches: Iterator[pa.RecordBatch], chosen: Callable[[Grams], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Count the chosen fingerprints of a task's texts."""
     held: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
@@ -157,7 +159,7 @@ def _fingerprint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     for _, grams in _grams(batches):
-        held += grams.keys[:2]
+        held += chosen(grams)
         if sum(map(len, held)) >= MOST_HELD:
             yield counted()
             held = []
@@ -165,16 +167,17 @@ def _fingerprint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield counted()
 
 
-def frequent_table(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
-    """A table of bits, marked for each word and pair with at least ``min_count`` occurrences."""
-    keys = texts.mapInArrow(_fingerprint_counts, "key long, n long")
+def _marks(texts: DataFrame, chosen: Callable[[Grams], list[np.ndarray]]) -> np.ndarray:
+    """A table of bits, marked for each chosen fingerprint with at least ``MIN_COUNT`` occurrences."""
+    keys = texts.mapInArrow(lambda batches: _key_counts(batches, chosen), "key long, n long")
     slot = F.shiftrightunsigned("key", 64 - TABLE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     marks = (
         keys.groupBy("key")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
+        .where(F.col("n") >= MIN_COUNT)
         .groupBy(F.shiftright(slot, 6).alias("place"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits"))
+        .agg(F.bit_or(bit).alias("bits"))
         .toArrow()  # at most 2**21 rows
     )
     table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
@@ -187,8 +190,8 @@ def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _frequent_places(table: np.ndarray, grams: Grams) -> list[np.ndarray]:
-    """For one, two and three words, which phrases have all their words and pairs marked."""
+def _with_frequent_parts(table: np.ndarray, grams: Grams) -> list[np.ndarray]:
+    """Which words and pairs are marked, with all their words, and which triples have two such pairs."""
     words, pairs = (_marked(table, keys) for keys in grams.keys[:2])
     pairs &= words[grams.at[1]] & words[grams.at[1] + 1]
     pair_at = np.zeros(len(words) + 1, bool)
@@ -196,6 +199,19 @@ def _frequent_places(table: np.ndarray, grams: Grams) -> list[np.ndarray]:
     return [words, pairs, pair_at[grams.at[2]] & pair_at[grams.at[2] + 1]]
 
 
+def _frequent(table: np.ndarray, grams: Grams) -> list[np.ndarray]:
+    """Which words, pairs and triples are marked, with all their parts."""
+    words, pairs, triples = _with_frequent_parts(table, grams)
+    return [words, pairs, triples & _marked(table, grams.keys[2])]
+
+
+def frequent_table(texts: DataFrame) -> np.ndarray:
+    """Marks of frequent words and pairs, then of frequent triples among those made of them."""
+    table = _marks(texts, lambda grams: grams.keys[:2])
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    return table | _marks(texts, lambda grams: [grams.keys[2][_with_frequent_parts(shared.value, grams)[2]]])
+
+
 def prefix_range(phrase: Phrase, ranges: int) -> int:
     """The range of a phrase's first two words."""
     return zlib.crc32(" ".join(phrase[:2]).encode()) % ranges
@@ -205,7 +221,7 @@ def _add_phrases(counts: dict[tuple[str, int], list], table: np.ndarray, languag
     """Add the frequent phrases of some texts to ``(language, fingerprint) -> [phrase, count]``."""
     for language, n in zip(languages, grams.words.counts.tolist(), strict=True):
         counts.setdefault((language, 0), [(), 0])[1] += n
-    for n, kept in enumerate(_frequent_places(table, grams), start=1):
+    for n, kept in enumerate(_frequent(table, grams), start=1):
         at = grams.at[n - 1][kept]
         keys, first, times = np.unique(grams.keys[n - 1][kept], return_index=True, return_counts=True)
         for key, place, count in zip(keys.tolist(), at[first].tolist(), times.tolist(), strict=True):
