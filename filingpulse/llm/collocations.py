@@ -1,12 +1,10 @@
 """Phrase collocations: word pairs and triples that stand together more often than their parts suggest.
 
-Every task builds a weighted acyclic automaton of the phrases in its texts: a
-state for each place in a phrase, an arc for each next word, and the phrase's
-count as weight. Phrases are added in sorted order, so a state is complete as
-soon as the next phrase leaves it, and equal states are then shared. The empty
-phrase counts all words. Automata are cut by the range that a phrase's prefix
-falls in, and those of one range are united, adding up weights. Candidates look
-up their parts in the united counts.
+Every task puts the phrases of its texts in order and builds weighted acyclic
+automata of them: arcs for the words that may follow a prefix, with the counts
+of the phrases that end there. The empty phrase counts all words. There is one
+automaton for each range of prefixes, so that those of one range can be united,
+adding up weights. Candidates then look up their parts in the united counts.
 
 Most phrases of a corpus are rare, and holding them all in automata would cost
 far more than the result. So words and pairs are first counted by 64-bit
@@ -23,17 +21,15 @@ every row counts. Languages without a frequent phrase give no rows.
 
 from __future__ import annotations
 
-import heapq
 import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingpulse.llm.text_arrays import Texts, byte_table, find_words, hashes, mix, slices
@@ -51,65 +47,73 @@ UNKNOWN_LANGUAGE = "und"
 TABLE_BITS = 27
 #: Fingerprints or phrases that a task holds before it passes them on.
 MOST_HELD = 1 << 21
-MOST_PHRASES = 1 << 17
 
 _SEPARATOR = byte_table((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _PIECE_WORD = ~(_SEPARATOR | byte_table((0x20, 0x20), (0x09, 0x09)))
 
-Phrase = tuple[str, ...]
-
 
+@dataclass(frozen=True)
 class CountAutomaton:
-    """A minimal acyclic automaton that maps phrases to counts.
+    """An acyclic automaton that maps phrases to counts, as arrays.
 
-    State ``i`` is ``(weight, ((word, next state), ...))`` with words in order;
-    the last state is the first of every path.
+    ``words[d]`` and ``counts[d]`` hold the arcs for the words at depth d, each
+    with the count of the phrase that ends there. The arcs that may follow arc i
+    are those from ``begins[d][i]`` to ``begins[d][i + 1]`` one depth further down.
+    ``total`` is the count of the empty phrase. Words are fingerprints; a phrase
+    is a row of three with 0 for missing words.
     """
 
-    def __init__(self, states: list[tuple]):
-        self.states = states
+    total: int
+    words: list[np.ndarray]
+    counts: list[np.ndarray]
+    begins: list[np.ndarray]
 
     @classmethod
-    def of(cls, counted: Iterable[tuple[Phrase, int]]) -> CountAutomaton:
-        """The automaton of phrases that come in order, each once, with their counts."""
-        states: list[tuple] = []
-        known: dict[tuple, int] = {}
-
-        def close(open_state: list) -> int:
-            state = (open_state[0], tuple(open_state[1]))
-            if state not in known:
-                known[state] = len(states)
-                states.append(state)
-            return known[state]
-
-        path: list[list] = [[0, []]]  # open states: weight and arcs
-        words: Phrase = ()
-        for phrase, count in counted:
-            shared = next((i for i, (a, b) in enumerate(zip(words, phrase)) if a != b), min(len(words), len(phrase)))
-            for depth in range(len(words), shared, -1):
-                path[depth - 1][1].append((words[depth - 1], close(path.pop())))
-            path.extend([0, []] for _ in phrase[shared:])
-            path[-1][0] += count
-            words = phrase
-        for depth in range(len(words), 0, -1):
-            path[depth - 1][1].append((words[depth - 1], close(path.pop())))
-        states.append((path[0][0], tuple(path[0][1])))  # never shared, so that it is always the last
-        return cls(states)
-
-    def phrases(self, state: int = -1, before: Phrase = ()) -> Iterator[tuple[Phrase, int]]:
-        """All phrases with a count, in order."""
-        weight, arcs = self.states[state]
-        if weight:
-            yield before, weight
-        for word, following in arcs:
-            yield from self.phrases(following, (*before, word))
-
-
-def united(automata: Iterable[CountAutomaton]) -> Iterator[tuple[Phrase, int]]:
-    """The phrases of several automata in order, each with the sum of its counts."""
-    in_order = heapq.merge(*(automaton.phrases() for automaton in automata))
-    for phrase, same in groupby(in_order, itemgetter(0)):
-        yield phrase, sum(count for _, count in same)
+    def of(cls, phrases: np.ndarray, counts: np.ndarray) -> CountAutomaton:
+        """The automaton of distinct phrases in order."""
+        total = int(counts[0]) if len(phrases) and not phrases[0].any() else 0
+        new = np.ones(len(phrases), bool)
+        new[1:] = False
+        words, weights, begins = [], [], []
+        before = None
+        for depth in range(LONGEST):
+            word = phrases[:, depth]
+            new[1:] |= word[1:] != word[:-1]
+            arcs = np.flatnonzero(new & (word != 0))
+            # The phrase that ends at an arc comes before all that go on from it.
+            ends = phrases[arcs, depth + 1] == 0 if depth + 1 < LONGEST else np.ones(len(arcs), bool)
+            words.append(word[arcs])
+            weights.append(np.where(ends, counts[arcs], 0))
+            if before is not None:
+                begins.append(np.append(np.searchsorted(arcs, before), len(arcs)))
+            before = arcs
+        return cls(total, words, weights, begins)
+
+    def phrases(self) -> tuple[np.ndarray, np.ndarray]:
+        """All phrases with a count, and the counts."""
+        rows = [np.zeros((1, LONGEST), np.uint64)]
+        prefix = rows[0]
+        counts = [np.array([self.total])]
+        for depth, (words, weights) in enumerate(zip(self.words, self.counts, strict=True)):
+            follows = np.diff(self.begins[depth - 1]) if depth else len(words)
+            prefix = np.repeat(prefix, follows, axis=0)
+            prefix[:, depth] = words
+            rows.append(prefix)
+            counts.append(weights)
+        every, n = np.concatenate(rows), np.concatenate(counts)
+        return every[n > 0], n[n > 0]
+
+
+def summed(groups: list[np.ndarray], phrases: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Put phrases in order within groups, and add up the counts of equal ones."""
+    order = np.lexsort((*phrases.T[::-1], *groups[::-1]))
+    groups, phrases = [group[order] for group in groups], phrases[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (phrases[1:] != phrases[:-1]).any(axis=1)
+    for group in groups:
+        new[1:] |= group[1:] != group[:-1]
+    first = np.flatnonzero(new)
+    return [group[first] for group in groups], phrases[first], np.add.reduceat(counts[order], first)
 
 
 class Grams:
@@ -124,7 +128,7 @@ class Grams:
         self.words = find_words(texts, _PIECE_WORD)
         self.text = self.words.text
         start, end = self.words.start, self.words.end
-        plain = hashes(texts.sums(lower=True), start, end)
+        self.plain = hashes(texts.sums(lower=True), start, end)
         language = np.array([zlib.crc32(name.encode()) for name in languages], np.uint64)[self.text]
         separators = np.zeros(len(texts.data) + 1, np.int64)
         np.cumsum(_SEPARATOR[texts.data], out=separators[1:])
@@ -134,13 +138,18 @@ class Grams:
         for n, at in enumerate(self.at, start=1):
             value = language[at]
             for i in range(n):
-                value = mix(value * np.uint64(3) + plain[at + i])
+                value = mix(value * np.uint64(3) + self.plain[at + i])
             self.keys.append(value)
 
-    def phrase(self, n: int, at: int) -> Phrase:
-        """The phrase of ``n`` words that begins with word ``at``."""
-        raw = self.data[self.words.start[at] : self.words.end[at + n - 1]].tobytes()
-        return tuple(word.decode() for word in raw.lower().replace(b"\t", b" ").split(b" ") if word)
+    def phrases(self, n: int, places: np.ndarray) -> np.ndarray:
+        """The phrases of ``n`` words that begin with the given words, as rows of fingerprints."""
+        rows = np.zeros((len(places), LONGEST), np.uint64)
+        for i in range(n):
+            rows[:, i] = self.plain[places + i]
+        return rows
+
+    def word(self, place: int) -> str:
+        return self.data[self.words.start[place] : self.words.end[place]].tobytes().lower().decode()
 
 
 def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], Grams]]:
@@ -167,24 +176,22 @@ def _key_counts(batches: Iterator[pa.RecordBatch], chosen: Callable[[Grams], lis
         yield counted()
 
 
-def _marks(texts: DataFrame, chosen: Callable[[Grams], list[np.ndarray]]) -> np.ndarray:
-    """A table of bits, marked for each chosen fingerprint with at least ``MIN_COUNT`` occurrences."""
-    keys = texts.mapInArrow(lambda batches: _key_counts(batches, chosen), "key long, n long")
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A table of bits, marked for each value of ``key``."""
     slot = F.shiftrightunsigned("key", 64 - TABLE_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    marks = (
-        keys.groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= MIN_COUNT)
-        .groupBy(F.shiftright(slot, 6).alias("place"))
-        .agg(F.bit_or(bit).alias("bits"))
-        .toArrow()  # at most 2**21 rows
-    )
+    marks = keys.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()  # up to 2**21 rows
     table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
     table[marks["place"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
     return table
 
 
+def _frequent_keys(texts: DataFrame, chosen: Callable[[Grams], list[np.ndarray]]) -> DataFrame:
+    """The chosen fingerprints with at least ``MIN_COUNT`` occurrences."""
+    keys = texts.mapInArrow(lambda batches: _key_counts(batches, chosen), "key long, n long")
+    return keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+
+
 def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slot = keys >> np.uint64(64 - TABLE_BITS)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -207,90 +214,90 @@ def _frequent(table: np.ndarray, grams: Grams) -> list[np.ndarray]:
 
 def frequent_table(texts: DataFrame) -> np.ndarray:
     """Marks of frequent words and pairs, then of frequent triples among those made of them."""
-    table = _marks(texts, lambda grams: grams.keys[:2])
+    table = _marks(_frequent_keys(texts, lambda grams: grams.keys[:2]))
     shared = texts.sparkSession.sparkContext.broadcast(table)
-    return table | _marks(texts, lambda grams: [grams.keys[2][_with_frequent_parts(shared.value, grams)[2]]])
+    triples = _frequent_keys(texts, lambda grams: [grams.keys[2][_with_frequent_parts(shared.value, grams)[2]]])
+    return table | _marks(triples)
 
 
-def prefix_range(phrase: Phrase, ranges: int) -> int:
-    """The range of a phrase's first two words."""
-    return zlib.crc32(" ".join(phrase[:2]).encode()) % ranges
+def prefix_range(phrases: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each phrase's first two words."""
+    return (mix(phrases[:, 0] * np.uint64(3) + phrases[:, 1]) % np.uint64(ranges)).astype(np.int64)
 
 
-def _add_phrases(counts: dict[tuple[str, int], list], table: np.ndarray, languages: list[str], grams: Grams) -> None:
-    """Add the frequent phrases of some texts to ``(language, fingerprint) -> [phrase, count]``."""
-    for language, n in zip(languages, grams.words.counts.tolist(), strict=True):
-        counts.setdefault((language, 0), [(), 0])[1] += n
+def _counted_phrases(table: np.ndarray, languages: np.ndarray, grams: Grams) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(language, phrases, counts)`` of the frequent phrases in some texts; ``languages`` numbers each text's."""
+    yield languages, np.zeros((len(languages), LONGEST), np.uint64), grams.words.counts
     for n, kept in enumerate(_frequent(table, grams), start=1):
-        at = grams.at[n - 1][kept]
-        keys, first, times = np.unique(grams.keys[n - 1][kept], return_index=True, return_counts=True)
-        for key, place, count in zip(keys.tolist(), at[first].tolist(), times.tolist(), strict=True):
-            language = languages[grams.text[place]]
-            known = counts.get((language, key))
-            if known is None:
-                counts[language, key] = [grams.phrase(n, place), count]
-            else:
-                known[1] += count
-
-
-def _as_automata(counts: dict[tuple[str, int], list], ranges: int) -> pa.RecordBatch:
-    """One automaton for each language and prefix range."""
-    parts: dict[tuple[str, int], list] = {}
-    for (language, _), (phrase, count) in counts.items():
-        parts.setdefault((language, prefix_range(phrase, ranges)), []).append((phrase, count))
-    rows = [(*part, pickle.dumps(CountAutomaton.of(sorted(phrases)).states)) for part, phrases in parts.items()]
-    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.string(), pa.int32(), pa.binary()))]
+        _, first, times = np.unique(grams.keys[n - 1][kept], return_index=True, return_counts=True)
+        places = grams.at[n - 1][kept][first]
+        yield languages[grams.text[places]], grams.phrases(n, places), times
+
+
+def _automata(names: list[str], held: list[tuple[np.ndarray, ...]], ranges: int) -> pa.RecordBatch:
+    """One automaton for each language and prefix range of the held phrases."""
+    language, phrases, counts = map(np.concatenate, zip(*held, strict=True))
+    (language, part), phrases, counts = summed([language, prefix_range(phrases, ranges)], phrases, counts)
+    edges = np.flatnonzero(np.append(True, (np.diff(language) != 0) | (np.diff(part) != 0)))
+    rows = [
+        (names[language[a]], part[a], pickle.dumps(vars(CountAutomaton.of(phrases[a:b], counts[a:b]))))
+        for a, b in zip(edges, [*edges[1:], len(counts)], strict=True)
+    ]
+    kinds = (pa.string(), pa.int32(), pa.binary())
+    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds, strict=True)]
     return pa.RecordBatch.from_arrays(columns, ["lang", "part", "automaton"])
 
 
-def _united_range(key: tuple, group: pa.Table) -> pa.Table:
-    automata = (CountAutomaton(pickle.loads(states.as_py())) for states in group.column("automaton"))
-    kept = [(" ".join(phrase), len(phrase), n) for phrase, n in united(automata) if n >= MIN_COUNT or not phrase]
-    phrases, words, n = map(list, zip(*kept)) if kept else ([], [], [])
-    columns = [pa.array([key[0].as_py()] * len(kept), pa.string()), pa.array(phrases, pa.string())]
-    return pa.table([*columns, pa.array(words, pa.int32()), pa.array(n, pa.int64())], ["lang", "phrase", "words", "n"])
+def _united(key: tuple, group: pa.Table) -> pa.Table:
+    """Add up the automata of one range: its phrases with enough occurrences."""
+    automata = (CountAutomaton(**pickle.loads(held.as_py())).phrases() for held in group.column("automaton"))
+    phrases, counts = map(np.concatenate, zip(*automata, strict=True))
+    _, phrases, counts = summed([], phrases, counts)
+    kept = (counts >= MIN_COUNT) | ~phrases.any(axis=1)
+    phrases, counts = phrases[kept], counts[kept]
+    ends = np.append(0, np.cumsum((phrases != 0).sum(axis=1))).astype(np.int32)
+    words = pa.ListArray.from_arrays(pa.array(ends), pa.array(phrases[phrases != 0].view(np.int64)))
+    return pa.table([pa.array([key[0].as_py()] * len(counts), pa.string()), words, pa.array(counts)], ["lang", "phrase", "n"])
 
 
-def phrase_counts(documents: DataFrame) -> DataFrame:
-    """``(lang, phrase, words, n)``: the count of every phrase of up to three words with 10 occurrences or more.
+def phrase_counts(texts: DataFrame) -> DataFrame:
+    """``(lang, phrase, n)``: the count of every phrase of up to three words with 10 occurrences or more.
 
-    The phrase of no words counts all words of its language.
+    A phrase is an array of word fingerprints. The empty one counts all words of
+    its language.
     """
-    spark = documents.sparkSession
-    texts = documents.select("text", "lang")
+    spark = texts.sparkSession
     table = spark.sparkContext.broadcast(frequent_table(texts))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, int], list] = {}
+        numbers: dict[str, int] = {}
+        held: list[tuple[np.ndarray, ...]] = []
         for languages, grams in _grams(batches):
-            _add_phrases(counts, table.value, languages, grams)
-            if len(counts) >= MOST_PHRASES:
-                yield _as_automata(counts, ranges)
-                counts = {}
-        if counts:
-            yield _as_automata(counts, ranges)
+            numbered = np.array([numbers.setdefault(name, len(numbers)) for name in languages])
+            held += _counted_phrases(table.value, numbered, grams)
+            if sum(len(counts) for _, _, counts in held) >= MOST_HELD:
+                yield _automata(list(numbers), held, ranges)
+                held = []
+        if held:
+            yield _automata(list(numbers), held, ranges)
 
     automata = texts.mapInArrow(build, "lang string, part int, automaton binary")
-    return automata.groupBy("lang", "part").applyInArrow(_united_range, "lang string, phrase string, words int, n long")
-
-
-def _first_words(phrase: Column, k: Column) -> Column:
-    return F.call_function("substring_index", phrase, F.lit(" "), k)
+    return automata.groupBy("lang", "part").applyInArrow(_united, "lang string, phrase array<long>, n long")
 
 
 def scored_cuts(counts: DataFrame) -> DataFrame:
-    """``(lang, phrase, words, a, l, r, score)`` of each candidate at its lowest-scoring cut.
+    """``(lang, phrase, a, l, r, score)`` of each candidate at its lowest-scoring cut.
 
     The parts are as frequent as the phrase at least, so that all are found. A
     word may be part of very many phrases; both sides of the joins are plain
     rows, so that adaptive execution can split it.
     """
-    first = _first_words(F.col("phrase"), F.col("k"))
+    phrase, k = F.col("phrase"), F.col("k")
     cuts = (
-        counts.where("words > 1")
-        .select("lang", "phrase", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
-        .select("*", first.alias("first"), F.expr("substring(phrase, length(substring_index(phrase, ' ', k)) + 2)").alias("rest"))
+        counts.where(F.size("phrase") > 1)
+        .select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
+        .select("*", F.slice(phrase, F.lit(1), k).alias("first"), F.slice(phrase, k + 1, F.size(phrase) - k).alias("rest"))
     )
     firsts = counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
     rests = counts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
@@ -302,22 +309,50 @@ def scored_cuts(counts: DataFrame) -> DataFrame:
     return (
         cuts.join(firsts, ["lang", "first"])
         .join(rests, ["lang", "rest"])
-        .groupBy("lang", "phrase", "words", "a")
+        .groupBy("lang", "phrase", "a")
         .agg(lowest)
-        .select("lang", "phrase", "words", "a", "cut.l", "cut.r", "cut.score")
+        .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     )
 
 
 def without_contained(scored: DataFrame) -> DataFrame:
     """Drop pairs that stand inside a triple for half of their occurrences or more."""
-    triples = scored.where(F.col("words") == LONGEST)
-    inner = F.array(_first_words(F.col("phrase"), F.lit(2)), _first_words(F.col("phrase"), F.lit(-2)))
-    holding = triples.select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("held"))
-    most = holding.groupBy("lang", "phrase").agg(F.max("held").alias("held"))
-    kept = F.col("held").isNull() | (100 * F.col("held") < CONTAINED_PERCENT * F.col("a")) | (F.col("words") == LONGEST)
+    inner = F.array(F.slice("phrase", 1, 2), F.slice("phrase", 2, 2))
+    triples = scored.where(F.size("phrase") == LONGEST)
+    most = (
+        triples.select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("held"))
+        .groupBy("lang", "phrase")
+        .agg(F.max("held").alias("held"))
+    )
+    kept = F.col("held").isNull() | (100 * F.col("held") < CONTAINED_PERCENT * F.col("a"))
     return scored.join(most, ["lang", "phrase"], "left").where(kept).drop("held")
 
 
+def _spelled(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(lang, phrase, text)``: phrases in words. Each word is looked up where it stands in the texts."""
+    keys = phrases.select(F.explode("phrase").alias("key")).distinct()
+    table = texts.sparkSession.sparkContext.broadcast(_marks(keys))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for _, grams in _grams(batches):
+            places = np.flatnonzero(_marked(table.value, grams.plain))
+            found, first = np.unique(grams.plain[places].view(np.int64), return_index=True)
+            new = [(key, grams.word(place)) for key, place in zip(found.tolist(), places[first]) if key not in seen]
+            if new:
+                seen.update(key for key, _ in new)
+                yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*new)], ["key", "word"])
+
+    words = texts.mapInArrow(find, "key long, word string").groupBy("key").agg(F.min("word").alias("word"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))
+    return (
+        phrases.select("lang", "phrase", F.posexplode("phrase").alias("place", "key"))
+        .join(words, "key")
+        .groupBy("lang", "phrase")
+        .agg(F.array_join(in_order["word"], " ").alias("text"))
+    )
+
+
 def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: the ``top`` phrases of each language.
 
@@ -325,16 +360,25 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     cut with the lowest score, and ``n`` the number of words of the language.
     """
     spark = documents.sparkSession
-    path = run_folder(spark, "phrase-counts")
-    phrase_counts(documents).write.parquet(path)
-    counts = spark.read.parquet(path)
-    totals = counts.where("words = 0").select("lang", F.col("n"))  # one row for each language
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = without_contained(scored_cuts(counts)).withColumn("rank", F.row_number().over(best_first))
+    texts = documents.select("text", "lang")
+    path = run_folder(spark, "collocations")
+    phrase_counts(texts).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+
+    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    # Ties at the last place stay until their words are known.
+    leading = without_contained(scored_cuts(counts)).withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= top)
+    leading.drop("rank").write.parquet(f"{path}/leading")
+    leading = spark.read.parquet(f"{path}/leading")
+
+    totals = counts.where(F.size("phrase") == 0).select("lang", "n")  # one row for each language
+    by_text = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text")
     return (
-        ranked.where(F.col("rank") <= top)
+        leading.join(_spelled(texts, leading), ["lang", "phrase"])
+        .withColumn("rank", F.row_number().over(by_text).cast("long"))
+        .where(F.col("rank") <= top)
         .join(totals, "lang")
-        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+        .select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
     )
 
 

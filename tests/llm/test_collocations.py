@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from filingpulse.llm import collocations
-from filingpulse.llm.collocations import CountAutomaton, united
+from filingpulse.llm.collocations import CountAutomaton, summed
 
 
 def brute_force(texts) -> set[tuple]:
@@ -62,8 +63,9 @@ def test_collocations_equal_plain_counting(spark, texts):
 
 def test_counts_do_not_depend_on_how_texts_are_dealt(spark, texts):
     df = spark.createDataFrame(texts[:100], "text string, lang string")
-    counted = [set(map(tuple, collocations.phrase_counts(df.repartition(n)).collect())) for n in (1, 20)]
-    assert counted[0] == counted[1]
+    counted = [collocations.phrase_counts(df.repartition(n)).collect() for n in (1, 20)]
+    found, again = ({(r["lang"], *r["phrase"]): r["n"] for r in rows} for rows in counted)
+    assert found == again and len(found) == len(counted[1])
 
 
 def test_no_documents_give_no_rows(spark):
@@ -72,16 +74,19 @@ def test_no_documents_give_no_rows(spark):
 
 def test_scores_beyond_64_bits_are_exact(spark):
     a, left, right = 3_000_000_019, 5_000_000_029, 7_000_000_001
-    rows = [("en", "x y", 2, a), ("en", "x", 1, left), ("en", "y", 1, right)]
-    (cut,) = collocations.scored_cuts(spark.createDataFrame(rows, "lang string, phrase string, words int, n long")).collect()
+    rows = [("en", [1, 2], a), ("en", [1], left), ("en", [2], right)]
+    (cut,) = collocations.scored_cuts(spark.createDataFrame(rows, "lang string, phrase array<long>, n long")).collect()
     assert (cut["l"], cut["r"], cut["score"]) == (left, right, 10**6 * a * a // (left * right))
 
 
 def test_automata_hold_and_add_up_phrases():
-    first = {(): 9, ("a",): 2, ("a", "b", "c"): 1, ("b", "b", "c"): 1, ("b", "c"): 4}
-    second = {(): 1, ("a", "b"): 5, ("b", "c"): 6, ("c",): 7}
-    automata = [CountAutomaton.of(sorted(counts.items())) for counts in (first, second)]
-    assert [dict(a.phrases()) for a in automata] == [first, second]
-    assert dict(united(automata)) == dict(Counter(first) + Counter(second))
-    tails = CountAutomaton.of([((x, "b", "c"), 1) for x in "pqrs"])
-    assert len(tails.states) == 4  # the four phrases share all but the start
+    first = {(0, 0, 0): 9, (5, 0, 0): 2, (5, 6, 7): 1, (6, 6, 7): 1, (6, 7, 0): 4}
+    second = {(5, 6, 0): 5, (6, 7, 0): 6, (8, 0, 0): 7, (8, 1, 0): 1, (8, 1, 1): 1}
+    held = []
+    for counts in (first, second, {}, {(0, 0, 0): 3}):
+        phrases = np.array(sorted(counts), np.uint64).reshape(-1, 3)
+        automaton = CountAutomaton.of(phrases, np.array([counts[p] for p in sorted(counts)], np.int64))
+        held.append(automaton.phrases())
+        assert {tuple(map(int, p)): n for p, n in zip(*held[-1])} == counts
+    _, phrases, n = summed([], *map(np.concatenate, zip(*held[:2])))
+    assert {tuple(map(int, p)): count for p, count in zip(phrases, n)} == dict(Counter(first) + Counter(second))
