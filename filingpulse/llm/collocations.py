@@ -45,8 +45,9 @@ UNKNOWN_LANGUAGE = "und"
 
 #: The table of frequent fingerprints has 2**27 bits, 16 MB.
 TABLE_BITS = 27
-#: Fingerprints or phrases that a task holds before it passes them on.
-MOST_HELD = 1 << 21
+#: Fingerprints, and counted phrases, that a task holds before it passes them on.
+MOST_HELD = 1 << 20
+MOST_PHRASES = 1 << 19
 
 _SEPARATOR = byte_table((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _PIECE_WORD = ~(_SEPARATOR | byte_table((0x20, 0x20), (0x09, 0x09)))
@@ -276,7 +277,7 @@ def phrase_counts(texts: DataFrame) -> DataFrame:
         for languages, grams in _grams(batches):
             numbered = np.array([numbers.setdefault(name, len(numbers)) for name in languages])
             held += _counted_phrases(table.value, numbered, grams)
-            if sum(len(counts) for _, _, counts in held) >= MOST_HELD:
+            if sum(len(counts) for _, _, counts in held) >= MOST_PHRASES:
                 yield _automata(list(numbers), held, ranges)
                 held = []
         if held:
