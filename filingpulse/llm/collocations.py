@@ -47,7 +47,9 @@ UNKNOWN_LANGUAGE = "und"
 TABLE_BITS = 27
 #: Fingerprints, and counted phrases, that a task holds before it passes them on.
 MOST_HELD = 1 << 20
-MOST_PHRASES = 1 << 19
+MOST_PHRASES = 1 << 18
+#: Bytes of text worked on at once.
+SLICE_BYTES = 1 << 18
 
 _SEPARATOR = byte_table((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _PIECE_WORD = ~(_SEPARATOR | byte_table((0x20, 0x20), (0x09, 0x09)))
@@ -155,7 +157,7 @@ class Grams:
 
 def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], Grams]]:
     """Languages and grams of batches with ``text`` and ``lang``, some texts at a time."""
-    for rows, texts in slices(batches):
+    for rows, texts in slices(batches, SLICE_BYTES):
         languages = pc.fill_null(rows.column("lang"), UNKNOWN_LANGUAGE).to_pylist()
         yield languages, Grams(texts, languages)
 
@@ -171,8 +173,8 @@ def _key_counts(batches: Iterator[pa.RecordBatch], chosen: Callable[[Grams], lis
     for _, grams in _grams(batches):
         held += chosen(grams)
         if sum(map(len, held)) >= MOST_HELD:
-            yield counted()
-            held = []
+            batch, held = counted(), []
+            yield batch
     if held:
         yield counted()
 
@@ -278,8 +280,8 @@ def phrase_counts(texts: DataFrame) -> DataFrame:
             numbered = np.array([numbers.setdefault(name, len(numbers)) for name in languages])
             held += _counted_phrases(table.value, numbered, grams)
             if sum(len(counts) for _, _, counts in held) >= MOST_PHRASES:
-                yield _automata(list(numbers), held, ranges)
-                held = []
+                batch, held = _automata(list(numbers), held, ranges), []
+                yield batch
         if held:
             yield _automata(list(numbers), held, ranges)
 
