@@ -39,7 +39,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every job that takes ``(spark, tables_dir)``, by name."""
     found: dict[str, Job] = {}
-    for module in (history, lines, archives, live, dashboard, insight, stream_jobs):
+    for module in (history, lines, archives, daily, live, dashboard, insight, stream_jobs):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

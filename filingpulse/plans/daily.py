@@ -21,12 +21,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingpulse import schema
+from filingpulse.functions.lines import utc_time_of_day
 from filingpulse.operators import percentiles
 from filingpulse.plans.archives import staged_file_lines
 from filingpulse.plans.files import text_file_lines
 from filingpulse.plans.lines import access_log, log_lines, parse_lines, rejected_lines, visits_with_file_key, write_quarantine
+from filingpulse.plans.live import COUNTED_RECORDS_SQL, topic_records
 from filingpulse.session import run_folder
 from filingpulse.sources import baseline_table, store, tables
+from filingpulse.sources.topic import with_record_fields
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = ("daily_load_refresh", "land_live_visits")
 
 
 @dataclass(frozen=True)
@@ -77,9 +84,66 @@ def load_and_refresh(
     return baseline_table.read_baseline(spark, stores.baseline)
 
 
+def visits_sent(records: DataFrame) -> DataFrame:
+    """Counted topic records as visits at the time they were sent; a record sent again counts once.
+
+    A replayed line carries an old date, so the day and time of the visit are
+    those of the record's timestamp, in whole seconds UTC.
+    """
+    seconds = F.unix_seconds("timestamp")
+    sent = records.where("valid").dropDuplicates(["key", "value", "timestamp"])
+    return sent.withColumns(
+        {
+            "log_date": F.date_from_unix_date(F.floor(seconds / 86400).cast("int")),
+            "tod": utc_time_of_day(F.col("timestamp")),
+            "ts": F.timestamp_seconds(seconds),
+        }
+    ).select(*schema.VISIT_FIELDS)
+
+
+def close_live_day(records: DataFrame, stores: Stores, topic_name: str = "live") -> DataFrame:
+    """Land a topic's visits in the history and refresh the baseline; returns the baseline.
+
+    Visits lie apart from those of daily files, under the name of the topic, so
+    landing the same topic again replaces them. Records that cannot be counted
+    are kept with partition, offset and reason.
+    """
+    parsed = with_record_fields(records)
+    rejected = parsed.where(~F.col("valid")).select("partition", "offset", "reason")
+    rejected.write.mode("overwrite").parquet(f"{stores.quarantine}/topic={topic_name}")
+    visits = visits_sent(parsed).withColumn(store.FILE_KEY, F.lit(f"topic-{topic_name}"))
+    store.land_visits(visits, stores.visits)
+    store.land_daily_counts(visits, stores.daily)
+    baseline = percentiles.second_percentiles(store.read_daily_counts(records.sparkSession, stores.daily))
+    baseline_table.write_baseline(baseline, stores.baseline)
+    return baseline_table.read_baseline(records.sparkSession, stores.baseline)
+
+
+def land_live_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit store after the live day was landed on top of the history."""
+    run = run_folder(spark, "live-day")
+    stores = Stores(f"{run}/visits", f"{run}/daily", f"{run}/rejected", f"{run}/baseline")
+    start_stores(access_log(spark, tables_dir), stores)
+    close_live_day(topic_records(spark, tables_dir), stores)
+    return store.read_store(spark, stores.visits)
+
+
 def daily_load_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the new daily lines on stores that hold the history; the refreshed baseline."""
     run = run_folder(spark, "daily-load")
     stores = Stores(f"{run}/visits", f"{run}/daily", f"{run}/rejected", f"{run}/baseline")
     start_stores(access_log(spark, tables_dir), stores)
     return load_and_refresh(spark, log_lines(spark, tables_dir), stores, "new-lines", f"{run}/staging")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+LAND_LIVE_VISITS_SQL = f"""
+SELECT ip, log_date, tod, field3, cik, accession, extension, extra, ts FROM access_log
+UNION ALL
+SELECT ip, CAST(sent AS DATE), strftime(sent, '%H:%M:%S'), field3, cik, accession, extension, extra,
+       to_timestamp(epoch(sent))
+FROM (
+  SELECT DISTINCT ON (key, raw, "timestamp") *, date_trunc('second', "timestamp" AT TIME ZONE 'UTC') AS sent
+  FROM ({COUNTED_RECORDS_SQL})
+)
+"""

@@ -82,7 +82,7 @@ def recent_window_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names): what each job returns.
 
 PARSED_RECORDS_SQL = """
-SELECT "partition", "offset", "timestamp", raw, line, f,
+SELECT "partition", "offset", "timestamp", key, raw, line, f,
        CASE WHEN raw IS NULL THEN 'null_value'
             WHEN line IS NULL THEN 'not_utf8'
             WHEN len(f) < 5 THEN 'too_few_fields'
@@ -96,7 +96,7 @@ FROM (
               THEN CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) END AS d,
          coalesce(regexp_full_match(f[3], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false) AS t_ok
   FROM (
-    SELECT "partition", "offset", "timestamp", value AS raw, line, string_split(line, ',') AS f
+    SELECT "partition", "offset", "timestamp", key, value AS raw, line, string_split(line, ',') AS f
     FROM (SELECT *, try(decode(value)) AS line FROM log_messages)
   )
 )

@@ -9,7 +9,9 @@ from compare import duck_rows, duckdb_with_tables, first_difference, spark_rows
 from golden import PERCENTILE_BANDS, g1_archives
 
 from filingpulse import schema
-from filingpulse.plans import daily, history, lines
+from filingpulse.operators import percentiles
+from filingpulse.plans import daily, history, lines, live
+from filingpulse.sources import store
 
 
 def test_load_and_refresh_matches_a_full_rebuild(spark, sf001, scratch):
@@ -53,3 +55,16 @@ def test_daily_loads_from_zip_and_text_files(spark, scratch):
     again = daily.load_and_refresh(spark, text_load, stores, "text", f"{scratch}/staging/text")
     assert {r["tod"]: (r["p25"], r["p75"], r["p95"]) for r in again.collect()} == got
     assert spark.read.parquet(stores.visits).count() == 35
+
+
+def test_closing_a_live_day_again_changes_nothing(spark, sf0001, scratch):
+    stores = daily.Stores(f"{scratch}/visits", f"{scratch}/daily", f"{scratch}/rejected", f"{scratch}/baseline")
+    daily.start_stores(history.access_log(spark, sf0001), stores)
+    states = []
+    for _ in range(2):
+        baseline = daily.close_live_day(live.topic_records(spark, sf0001), stores)
+        tables = (store.read_store(spark, stores.visits), baseline, spark.read.parquet(stores.quarantine))
+        states.append([spark_rows(t) for t in tables])
+    assert states[0] == states[1] and all(states[0])
+    rebuilt = percentiles.baseline_from_visits(store.read_store(spark, stores.visits))
+    assert not first_difference(states[0][1], spark_rows(rebuilt))
