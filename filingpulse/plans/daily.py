@@ -72,9 +72,11 @@ def load_and_refresh(
     quarantine, the landing and the daily counts then read that columnar copy.
     """
     staged = f"{staging}/parsed"
-    parse_lines(lines).write.mode("overwrite").partitionBy("valid").parquet(staged)
+    parsed = parse_lines(lines)
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(staged)
     # partition values come back as text
-    parsed = spark.read.parquet(staged).withColumn("valid", F.col("valid").cast("boolean"))
+    text_valid = parsed.withColumn("valid", F.col("valid").cast("string")).schema
+    parsed = spark.read.schema(text_valid).parquet(staged).withColumn("valid", F.col("valid").cast("boolean"))
     write_quarantine(rejected_lines(parsed), f"{stores.quarantine}/load={load_name}")
     visits = visits_with_file_key(parsed)
     store.land_visits(visits, stores.visits)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from filingpulse.functions.lines import visits_of, with_visit_fields
 from filingpulse.operators import compare, counts, leaderboard, percentiles
 from filingpulse.plans import dashboard, history, lines, live
+from filingpulse.sources.archives import expand_archives
 
 
 def plan_text(df) -> str:
@@ -68,7 +69,7 @@ def test_baseline_from_the_store_reads_one_column_and_prunes_days(spark, sf001,
 def test_archive_expansion_is_the_only_python_step(spark, sf001):
     from filingpulse.plans import archives
 
-    text = plan_text(archives.expand_zip_lines(spark, sf001))
+    text = plan_text(expand_archives(archives.log_archives(spark, sf001)))
     assert "MapInArrow" in text or "PythonMapInArrow" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
