@@ -7,17 +7,20 @@ Embeddings and softmax are trained together, in numpy, from a start at each
 piece's log odds. A misspelt or inflected insult that no training text holds
 still shares most of its pieces with known ones.
 
+Only telling pieces have an embedding: those that texts of one label hold more
+often than chance explains. All others are left out of the average, so a few
+insults in a long text count as much as in a short one.
+
 Repeats of a word count by their square root, so that one word said a hundred
-times does not decide alone, and texts of few pieces are filled up with neutral
-ones, so that a short text needs more than a chance likeness.
+times does not decide alone, and texts of few telling pieces are filled up with
+neutral ones, so that a short text needs more than a chance likeness.
 
 The model is fitted on a bounded sample of labelled rows (``MOST_LABELLED`` of
 each label). Scoring then reads every text in full. As the model is linear
 after averaging, one number for each piece is all that the tasks need.
 
 Words are digits, ASCII letters in lower case and characters beyond ASCII. A
-null or empty text has no pieces and gets the score of
-the softmax's bias.
+null or empty text has no pieces and gets the score of the softmax's bias.
 Without rows of both labels every score is 0.5.
 """
 
@@ -39,8 +42,10 @@ MOST_LABELLED = (3000, 2000)
 THRESHOLD = 0.7
 
 PIECE_BYTES = (3, 4, 5)
-#: Texts of fewer pieces are filled up with neutral ones to this number.
-LEAST_PIECES = 300
+#: Texts of fewer telling pieces are filled up with neutral ones to this number.
+LEAST_PIECES = 30
+#: A piece is telling if its count among toxic texts is so many standard deviations off, and its log odds so far from 0.
+MIN_DEVIATIONS, MIN_LOG_ODDS = 3, 1
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 EPOCHS = 10
@@ -91,40 +96,56 @@ def find_pieces(texts: Texts) -> Pieces:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's pieces as distinct buckets with their shares."""
+    """Each text's pieces as distinct buckets with their amounts."""
     for rows, texts in slices(batches):
         found = find_pieces(texts)
         counts = np.diff(found.first)
-        sizes = np.maximum(found.totals(counts), LEAST_PIECES)
-        buckets, shares = [], []
-        for a, b, size in zip(found.text_first[:-1], found.text_first[1:], sizes, strict=True):
+        buckets, amounts = [], []
+        for a, b in zip(found.text_first[:-1], found.text_first[1:], strict=True):
             words = found.word[a:b]
             each = counts[words]
             at = np.arange(each.sum()) + np.repeat(found.first[words] - (np.cumsum(each) - each), each)
             bucket, place = np.unique(found.bucket[at], return_inverse=True)
             buckets.append(bucket.astype("<i4").tobytes())
-            shares.append((np.bincount(place, np.repeat(found.weight[a:b], each), len(bucket)) / size).astype("<f4").tobytes())
-        columns = [rows.column(0), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["toxic", "buckets", "shares"])
+            amounts.append(np.bincount(place, np.repeat(found.weight[a:b], each), len(bucket)).astype("<f4").tobytes())
+        columns = [rows.column(0), pa.array(buckets, pa.binary()), pa.array(amounts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["toxic", "buckets", "amounts"])
+
+
+@dataclass
+class Model:
+    """The fitted model, folded into one weight for each piece; ``telling`` marks the pieces that count."""
+
+    weights: np.ndarray
+    telling: np.ndarray
+    bias: float
 
 
-def _log_odds(labels: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
-    """How much oftener, as a logarithm, toxic texts hold each piece than others do."""
-    held = []
+def _log_odds(labels: np.ndarray, buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How much oftener, as a logarithm, toxic texts hold each piece than others do, and which pieces are telling."""
+    held, odds = [], []
     for label in (0, 1):
         own = np.flatnonzero(labels == label)
-        n = np.bincount(np.concatenate([buckets[i] for i in own]), minlength=BUCKETS)
-        held.append(np.log((n + 3 * len(own) / len(labels)) / (len(own) + 3)))
-    return held[1] - held[0]
+        held.append(np.bincount(np.concatenate([buckets[i] for i in own]), minlength=BUCKETS))
+        odds.append(np.log((held[label] + 3 * len(own) / len(labels)) / (len(own) + 3)))
+    log_odds, toxic = odds[1] - odds[0], labels.mean()
+    usual = (held[0] + held[1] + 1) / (len(labels) + 2)
+    spread = np.sqrt(len(labels) * toxic * (1 - toxic) * usual * (1 - usual) + 0.1)
+    unusual = np.abs(held[1] - len(labels) * toxic * usual) >= MIN_DEVIATIONS * spread
+    return log_odds, unusual & (np.abs(log_odds) >= MIN_LOG_ODDS)
 
 
-def fit(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray], seed: int = 1) -> tuple[np.ndarray, float]:
-    """Train embeddings and softmax together; returns a weight for each bucket and the bias."""
+def fit(labels: np.ndarray, buckets: list[np.ndarray], amounts: list[np.ndarray], seed: int = 1) -> Model:
+    """Train embeddings and softmax together."""
     if len(np.unique(labels)) < 2:
-        return np.zeros(BUCKETS, np.float32), 0.0
+        return Model(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, bool), 0.0)
+    log_odds, telling = _log_odds(labels, buckets)
+    shares = [amount[telling[bucket]] for bucket, amount in zip(buckets, amounts, strict=True)]
+    shares = [share / max(share.sum(), LEAST_PIECES) for share in shares]
+    buckets = [bucket[telling[bucket]] for bucket in buckets]
     rng = np.random.default_rng(seed)
     embeddings = rng.uniform(-0.01, 0.01, (DIMENSIONS, BUCKETS)).astype(np.float32)
-    embeddings[0] += _log_odds(labels, buckets)
+    embeddings[0] += log_odds
     weights = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
     weights[0] = -5, 5
     parts = embeddings, weights, np.zeros(2, np.float32)
@@ -152,28 +173,28 @@ def fit(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray],
                 s += 0.01 * (slope * slope - s)
                 p -= STEP * (1 - epoch / EPOCHS) * pace * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     embeddings, weights, bias = parts
-    return (weights[:, 1] - weights[:, 0]) @ embeddings, float(bias[1] - bias[0])
+    return Model(np.where(telling, (weights[:, 1] - weights[:, 0]) @ embeddings, 0), telling, float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
+def train(labelled: DataFrame) -> Model:
     """Fit the model on rows of ``toxic`` (0 or 1) and ``text``."""
-    rows = labelled.select("toxic", "text").mapInArrow(_bags, "toxic int, buckets binary, shares binary").toArrow()
+    rows = labelled.select("toxic", "text").mapInArrow(_bags, "toxic int, buckets binary, amounts binary").toArrow()
     bags = [[np.frombuffer(x.as_buffer(), kind) for x in rows.column(c)] for c, kind in ((1, "<i4"), (2, "<f4"))]
     return fit(rows.column(0).to_numpy(), *bags)
 
 
-def score_texts(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for each row."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
+        model = shared.value
         for rows, texts in slices(batches):
             found = find_pieces(texts)
-            sums = np.append(0.0, np.cumsum(weights[found.bucket], dtype=np.float64))
-            size = np.maximum(found.totals(np.diff(found.first)), LEAST_PIECES)
+            sums, counts = (np.append(0.0, np.cumsum(x[found.bucket], dtype=np.float64)) for x in (model.weights, model.telling))
+            size = np.maximum(found.totals(np.diff(counts[found.first])), LEAST_PIECES)
             average = found.totals(np.diff(sums[found.first])) / size
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(1 / (1 + np.exp(-average - bias)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(1 / (1 + np.exp(-average - model.bias)))], ["doc_id", "score"])
 
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {doc_type}, score double")
