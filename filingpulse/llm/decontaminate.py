@@ -2,176 +2,153 @@
 
 A test item is contained in a document when the document holds at least 80% of
 the item's distinct five-word shingles. Comparing whole-document signatures
-fails here, because a short item is a vanishing part of a long document. So each
-item is searched by an exact prefix filter, its sketch: its ``m`` smallest
-shingle hashes, where ``m`` is one more than the number of shingles a match may miss. A matching document
-holds at least one of them, so no match is lost. Every document that holds a
-sketched shingle is then compared with the item's whole shingle set.
+fails here, because a short item is a vanishing part of a long document. So only
+the items are sketched, and the sketch is looked up among all shingles of a document:
 
-The items are the stated query set. They are sent to the tasks in blocks of
-bounded size, each block against all documents; documents are never shuffled.
+1. Items are partitioned by size, each partition up to twice the size of the one
+   before. An item's MinHash sketch holds its shingles with the smallest hashes;
+   the partition sets how many, twice as many as its largest item may miss, and two more.
+   Shingles that many items share come last, so stock phrases are rarely sketched.
+2. Documents are read once, and only shingles that an item may have go on.
+3. A document is a candidate if it holds so much of a sketch that the item can
+   reach the threshold. A match always does, so none is lost.
+4. Candidates are verified by counting all shingles they share with the item.
+
+The number of passes over the documents does not depend on the number of items,
+and neither items nor documents go through Spark's driver.
 
 Words are digits and letters in lower case, so punctuation does not matter.
 Items of one to four words are searched as one phrase of their own length.
-Items without words match nothing. Repeated items are reported one by one;
-null texts count as empty.
+Items without words match nothing. Items of equal text are reported one by one,
+repeated rows once. Null texts count as empty. Documents may share a ``doc_id``
+or have none; their text tells them apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingpulse.llm.text_arrays import ALNUM_WORD, Texts, find_words, hashes, shingles, slices, texts_of
+from filingpulse.llm.text_arrays import ALNUM_WORD, Texts, find_words, hashes, shingles, slices
+from filingpulse.session import run_folder
 from filingpulse.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 MIN_CONTAINED_PERCENT = 80
-#: Items sent to the tasks at once: about 10 MB of shingles for items of a hundred words.
-ITEMS_AT_ONCE = 10_000
+#: The table that marks the items' shingles has 2**TABLE_BITS bits (8 MB), whatever the number of items.
+#: With more than about ten million shingles it lets more others pass; results stay exact.
+TABLE_BITS = 26
 
-MATCHES = "item_id long, n_shared long, n_item long, containment double"
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def _shingle_sets(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
-    words = find_words(texts, ALNUM_WORD)
-    return shingles(hashes(texts.sums(), words.start, words.end), words.first, k, short=False)
 
+def _digest() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
-class ItemSearch:
-    """The sketches and shingle sets of one block of items.
 
-    ``classes`` holds, for each shingle length in words, the sketch entries
-    (sorted shingle hashes with their item) and the full shingle sets.
-    """
+def _runs(texts: Texts, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length in words: the length, the hashes of all runs of so many words, and where each text's begin."""
+    words = find_words(texts, ALNUM_WORD)
+    hashed = hashes(texts.sums(), words.start, words.end)
+    for length in lengths:
+        yield length, *shingles(hashed, words.first, length, short=False)
+
 
-    def __init__(self, item_ids: np.ndarray, texts: Texts, min_percent: int = MIN_CONTAINED_PERCENT):
-        self.item_ids, self.min_percent = item_ids, min_percent
-        n_words = find_words(texts, ALNUM_WORD).counts
-        self.sizes = np.zeros(len(texts), np.int64)
-        self.classes = {}
-        for k in np.unique(np.minimum(n_words[n_words > 0], SHINGLE_WORDS)).tolist():
-            members = np.flatnonzero(n_words == k if k < SHINGLE_WORDS else n_words >= k)
-            values, at = _shingle_sets(texts, k)
-            sketch, full = [], []
-            for item in members:
-                own = np.unique(values[at[item] : at[item + 1]])
-                self.sizes[item] = len(own)
-                may_miss = len(own) - self._needed(len(own))
-                sketch.append((own[: may_miss + 1], item))
-                full.append((own, item))
-            self.classes[k] = self._entries(sketch), self._entries(full)
-
-    def _needed(self, size: int | np.ndarray) -> int | np.ndarray:
-        return -(-self.min_percent * size // 100)
-
-    @staticmethod
-    def _entries(sets: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
-        values = np.concatenate([s for s, _ in sets])
-        items = np.repeat([i for _, i in sets], [len(s) for s, _ in sets])
-        order = np.argsort(values, kind="stable")
-        return values[order], items[order]
-
-    @staticmethod
-    def _hits(values: np.ndarray, text: np.ndarray, entries: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, shingle) for every shingle that is among the entries; a shingle may belong to several items."""
-        low = np.searchsorted(entries[0], values)
-        found = np.flatnonzero(entries[0][np.minimum(low, len(entries[0]) - 1)] == values)
-        low = low[found]
-        times = np.searchsorted(entries[0], values[found], "right") - low
-        source = np.repeat(found, times)
-        entry = np.arange(times.sum()) + np.repeat(low - (np.cumsum(times) - times), times)
-        return text[source], entries[1][entry], values[source]
-
-    def search(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Matches as (text, item, shared shingles)."""
-        out = [np.zeros((3, 0), np.int64)]
-        n = len(self.sizes)
-        for k, (sketch, full) in self.classes.items():
-            values, at = _shingle_sets(texts, k)
+def _of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each item; a short item is one shingle."""
+    for rows, texts in slices(batches, fold_case=True):
+        own = np.minimum(find_words(texts, ALNUM_WORD).counts, SHINGLE_WORDS)
+        for length, value, at in _runs(texts, list(range(1, SHINGLE_WORDS + 1))):
             text = np.repeat(np.arange(len(texts)), np.diff(at))
-            t, i, _ = self._hits(values, text, sketch)
-            candidates = np.unique(t * n + i)
-            near = np.isin(text, np.unique(candidates // n))
-            t, i, shingle = self._hits(values[near], text[near], full)
-            held = np.unique(np.rec.fromarrays([t * n + i, shingle]))  # a shingle counts once for each text
-            pair, shared = np.unique(held.f0, return_counts=True)
-            match = np.isin(pair, candidates) & (shared >= self._needed(self.sizes[pair % n]))
-            out.append(np.stack([pair[match] // n, pair[match] % n, shared[match]]))
-        return tuple(np.concatenate(out, axis=1))
-
-
-def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
-    """The items in blocks of ITEMS_AT_ONCE rows, one block at a time in the driver's memory."""
-    held: list = []
-    for row in items.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        held.append(tuple(row))
-        if len(held) == ITEMS_AT_ONCE:
-            yield held
-            held = []
-    if held:
-        yield held
-
-
-def _searches(items: DataFrame) -> list:
-    """One broadcast search for each block of items."""
-    context = items.sparkSession.sparkContext
-    searches = []
-    for block in _blocks(items):
-        ids, texts = zip(*block, strict=True)
-        lowered = pc.utf8_lower(pa.array(texts, pa.string()))
-        searches.append(context.broadcast(ItemSearch(np.array(ids, object), texts_of(lowered))))
-    return searches
+            mine = own[text] == length
+            item = rows.column(0).take(pa.array(text[mine]))
+            lengths = pa.array(np.full(len(item), length, np.int32))
+            yield pa.RecordBatch.from_arrays([item, lengths, pa.array(value[mine].view(np.int64))], ["item", "length", "value"])
+
+
+def item_shingles(items: DataFrame) -> DataFrame:
+    """``item, length, value, n_item`` for each distinct shingle of each distinct text."""
+    texts = items.select(_digest().alias("item"), "text")
+    found = texts.mapInArrow(_of_items, "item binary, length int, value long").distinct()
+    found = _stored(found, "item-texts")
+    return found.join(found.groupBy("item").agg(F.count("*").alias("n_item")), "item")
+
+
+def sketches(shingled: DataFrame, percent: int = MIN_CONTAINED_PERCENT) -> DataFrame:
+    """``item, value, needed``: each item's sketch, and how much of it a matching document holds at least."""
+    held = shingled.groupBy("value").agg(F.length(F.bin(F.count("*"))).alias("shared_by"))
+    largest = F.pow(F.lit(2), F.length(F.bin("n_item"))) - 1  # of the item's partition
+    size = F.least(2 * F.floor(largest * (100 - percent) / 100) + 2, F.col("n_item"))
+    may_miss = F.floor(F.col("n_item") * (100 - percent) / 100)
+    place = F.row_number().over(Window.partitionBy("item").orderBy("shared_by", "value"))
+    ranked = shingled.join(held, "value").select("item", "value", (size - may_miss).alias("needed"), size.alias("size"), place.alias("place"))
+    return ranked.where("place <= size").select("item", "value", "needed")
+
+
+def _marks(values: DataFrame) -> np.ndarray:
+    """A bit table with a mark for the leading bits of each value."""
+    slot = F.shiftrightunsigned("value", 64 - TABLE_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(value, {64 - TABLE_BITS}) & 63 as int))")
+    words = values.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()  # up to 2**20 rows
+    table = np.zeros(1 << TABLE_BITS - 6, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _of_documents(marks, lengths: list[int]) -> Callable:
+    """The marked shingles of each document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = marks.value
+        for rows, texts in slices(batches, fold_case=True):
+            for _, value, at in _runs(texts, lengths):
+                slot = value >> np.uint64(64 - TABLE_BITS)
+                hit = np.flatnonzero(table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                text = pa.array(np.searchsorted(at, hit, "right") - 1)
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(text), pa.array(value[hit].view(np.int64))], ["doc", "value"])
+
+    return run
+
+
+def _matches(documents: DataFrame, items: DataFrame, percent: int = MIN_CONTAINED_PERCENT) -> DataFrame:
+    """``doc, item, n_shared, n_item``; ``doc`` holds ``doc_id`` and the text's ``digest``."""
+    shingled = _stored(item_shingles(items), "item-shingles")
+    lengths = sorted(row.length for row in shingled.select("length").distinct().collect())  # five at most
+    marks = documents.sparkSession.sparkContext.broadcast(_marks(shingled))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select(F.struct("doc_id", _digest().alias("digest")).alias("doc"), "text")
+    layout = f"doc struct<doc_id: {kind}, digest: binary>, value long"
+    held = _stored(texts.mapInArrow(_of_documents(marks, lengths), layout).distinct(), "shared-shingles")
+
+    sketched = held.join(_stored(sketches(shingled, percent), "sketches"), "value")
+    candidates = sketched.groupBy("doc", "item", "needed").count().where("count >= needed").select("doc", "item")
+    shared = candidates.join(shingled, "item").join(held, ["doc", "value"])
+    return shared.groupBy("doc", "item", "n_item").agg(F.count("*").alias("n_shared")).where(f"100 * n_shared >= {percent} * n_item")
 
 
 def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each document and test item it contains: ``doc_id`` and the columns of ``MATCHES``.
+    """``doc_id, item_id, n_shared, n_item, containment`` for each document and test item it contains.
 
     ``items`` has ``item_id`` and ``text``.
     """
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, {MATCHES}"
-
-    def matches(search):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = search.value
-            for rows, texts in slices(batches, fold_case=True):
-                text, item, shared = block.search(texts)
-                size = block.sizes[item]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(text)), pa.array(block.item_ids[item].tolist(), pa.int64()), pa.array(shared), pa.array(size), pa.array(shared / np.maximum(size, 1))],
-                    ["doc_id", "item_id", "n_shared", "n_item", "containment"],
-                )
-
-        return run
-
-    texts = documents.select("doc_id", "text")
-    found = [texts.mapInArrow(matches(search), schema) for search in _searches(items)]
-    return reduce(DataFrame.unionAll, found) if found else documents.sparkSession.createDataFrame([], schema)
+    names = items.select(F.col("item_id").cast("long"), _digest().alias("item")).distinct()
+    containment = (F.col("n_shared") / F.col("n_item")).alias("containment")
+    return _matches(documents, items).join(names, "item").select("doc.doc_id", "item_id", "n_shared", "n_item", containment)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The rows that contain no test item, with all their columns."""
-
-    def clean(search):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = search.value
-            for rows, texts in slices(batches, fold_case=True):
-                good = np.ones(len(texts), bool)
-                good[block.search(texts)[0]] = False
-                yield rows.filter(pa.array(good))
-
-        return run
-
-    for search in _searches(items):
-        documents = documents.mapInArrow(clean(search), documents.schema)
-    return documents
+    found = _stored(_matches(documents, items).select("doc.digest").distinct(), "contaminated")
+    rows = documents.select(F.struct("*").alias("row"), _digest().alias("digest"))  # so that no name can clash
+    return rows.join(found, "digest", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

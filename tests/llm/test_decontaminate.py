@@ -20,8 +20,7 @@ def contained(item, text):
     return 100 * len(own & held) >= 80 * len(own)
 
 
-def test_matches_equal_a_comparison_of_all_pairs(spark, documents, monkeypatch):
-    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 7)  # several blocks
+def test_matches_equal_a_comparison_of_all_pairs(spark, documents):
     rng = random.Random(3)
     vocabulary = [f"{a}{b}" for a in ("ka", "lé", "mi", "9") for b in ("to", "ren", "x")]
 
@@ -52,3 +51,28 @@ def test_no_items_or_no_documents(spark, documents):
     assert decontaminate.contained_items(documents(["a b"]), none).count() == 0
     assert decontaminate.drop_contaminated(documents(["a b"]), none).count() == 1
     assert decontaminate.contained_items(documents(["a b"]).limit(0), none).count() == 0
+
+
+def test_sketches_hold_what_a_match_cannot_miss(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)) for i, n in enumerate([1, 4, 5, 9, 14, 60, 700])]
+    shingled = decontaminate.item_shingles(spark.createDataFrame([(t,) for t in texts], "text string"))
+    sizes = {r.item: r.n_item for r in shingled.collect()}
+    held = {}
+    for row in decontaminate.sketches(shingled).collect():
+        held.setdefault(row.item, []).append(row.needed)
+    assert sorted(sizes.values()) == [1, 1, 1, 5, 10, 56, 696] and held.keys() == sizes.keys()
+    for item, needed in held.items():
+        may_miss = sizes[item] * 20 // 100
+        assert set(needed) == {len(needed) - may_miss} and needed[0] >= 1
+    assert len(held[max(sizes, key=sizes.get)]) < 696 // 1.5
+
+
+def test_repeated_and_unnamed_documents(spark, documents):
+    item = "one two three four five six seven"
+    benchmark = spark.createDataFrame([(1, item), (1, item), (2, item)], "item_id long, text string")
+    rows = [(7, f"so {item}", "a"), (7, f"so {item}", "a"), (7, "clean", "a"), (None, f"{item} so", "a"), (None, "clean", "a"), (None, None, "a")]
+    found = decontaminate.contained_items(documents(rows), benchmark).collect()
+    assert sorted((r.doc_id or 0, r.item_id, r.containment) for r in found) == [(0, 1, 1.0), (0, 2, 1.0), (7, 1, 1.0), (7, 2, 1.0)]
+    kept = decontaminate.drop_contaminated(documents(rows).selectExpr("*", "1 as digest", "2 as row"), benchmark)
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "clean"), (7, "clean")]
+    assert kept.columns[-2:] == ["digest", "row"]
