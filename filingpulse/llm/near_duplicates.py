@@ -52,8 +52,9 @@ MISS = 1e-6
 STEP = 25
 #: Bits of the filter that keeps texts which no comparison needs out of a shuffle: at most 262,144 rows to broadcast.
 FILTER_BITS = 1 << 24
-#: Sets on each side of a block comparison, about.
+#: Sets on each side of a block comparison, about, and their shingles, about, unless one set has more.
 BLOCK = 500
+BLOCK_SHINGLES = 1_000_000
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D)) | np.uint64(1)
 
@@ -104,7 +105,8 @@ def _signatures(k: int) -> Callable:
                 product = np.empty_like(values)
                 for i, factor in enumerate(_FACTORS):
                     np.multiply(values, factor, out=product)
-                    signature[some, i] = np.minimum.reduceat(product, starts) >> np.uint64(48)
+                    # The least value of a large set begins with zeros, so its bits are spread before some are kept.
+                    signature[some, i] = mix(np.minimum.reduceat(product, starts)) >> np.uint64(48)
                 keys[0, some] = np.add.reduceat(values, starts)
                 keys[1, some] = np.add.reduceat(mix(values), starts)
             held = [s.tobytes() for s in signature]
@@ -250,18 +252,22 @@ def _in_order(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _cells(mixed: DataFrame) -> DataFrame:
+def _cells(mixed: DataFrame, sizes: DataFrame) -> DataFrame:
     """Sets of buckets with several groups, dealt to the cells in which blocks of them are compared.
 
     Each ``outer`` set of a family, which is one outside the main group, meets
     every set of the family as an ``inner`` one in one cell. A set that is both
-    in a cell comes there once.
+    in a cell comes there once. ``sizes`` has the ``n_shingles`` of each ``id``.
     """
     held = mixed.groupBy("bucket", "group").agg(F.count("*").alias("held"))
     main = held.groupBy("bucket").agg(F.max(F.struct("held", "group")).getField("group").alias("family"))
-    members = mixed.join(main, "bucket").select("family", "id", "group").distinct()
+    members = mixed.join(main, "bucket").select("family", "id", "group").distinct().join(sizes, "id")
     outside = F.col("group") != F.col("family")
-    blocks = [F.ceil(n / BLOCK).alias(f"{side}_blocks") for side, n in (("inner", F.count("*")), ("outer", F.count_if(outside)))]
+
+    def blocks_of(some: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(some) / BLOCK, F.sum(F.when(some, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES))
+
+    blocks = [blocks_of(F.lit(True)).alias("inner_blocks"), blocks_of(outside).alias("outer_blocks")]
     members = members.join(members.groupBy("family").agg(*blocks), "family")
 
     own = [F.pmod(F.xxhash64("id"), f"{side}_blocks").alias(f"{side}_block") for side in ("inner", "outer")]
@@ -296,7 +302,7 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     signed = _stored(texts.mapInArrow(_signatures(shingle_words), layout), "signatures")
     same_set = ["n_shingles", "key_a", "key_b"]
     classes = _stored(signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id")), "shingle-sets")
-    signatures = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("id"), "signature")
+    signatures = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("id"), "n_shingles", "signature")
     signatures = _stored(signatures.dropDuplicates(["id"]), "set-signatures")
 
     members = signatures.select("id", "signature").mapInArrow(_buckets, f"bucket long, id {kind}")
@@ -327,8 +333,8 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     # Buckets whose members still lie in different groups.
     placed = members.select("bucket", "id").join(groups, "id")
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    cells = _stored(_cells(placed.join(mixed.select("bucket"), "bucket")), "cells")
-    held = signatures.join(texts_with(cells.select(F.col("id").alias("doc_id")).distinct()), "id")
+    cells = _stored(_cells(placed.join(mixed.select("bucket"), "bucket"), signatures.select("id", "n_shingles")), "cells")
+    held = signatures.select("id", "signature").join(texts_with(cells.select(F.col("id").alias("doc_id")).distinct()), "id")
     cells = cells.join(held, "id").groupBy("family", "inner_block", "outer_block")
     links = cells.applyInArrow(_linked_blocks(shingle_words, percent), f"a {kind}, b {kind}")
     groups = _merge(groups, _stored(links, "links"))

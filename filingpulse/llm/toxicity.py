@@ -185,16 +185,16 @@ def train(labelled: DataFrame) -> Model:
 
 def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for each row."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.telling, model.bias))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        weights, telling, bias = shared.value
         for rows, texts in slices(batches):
             found = find_pieces(texts)
-            sums, counts = (np.append(0.0, np.cumsum(x[found.bucket], dtype=np.float64)) for x in (model.weights, model.telling))
+            sums, counts = (np.append(0.0, np.cumsum(x[found.bucket], dtype=np.float64)) for x in (weights, telling))
             size = np.maximum(found.totals(np.diff(counts[found.first])), LEAST_PIECES)
             average = found.totals(np.diff(sums[found.first])) / size
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(1 / (1 + np.exp(-average - model.bias)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(1 / (1 + np.exp(-average - bias)))], ["doc_id", "score"])
 
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {doc_type}, score double")

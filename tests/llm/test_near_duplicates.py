@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from filingpulse.llm import near_duplicates
@@ -76,3 +78,12 @@ def test_bounds_keep_similar_pairs():
     bounds = near_duplicates.least_matches(80)
     assert all(0 < needed < 0.8 * n for n, needed in bounds)
     assert bounds == sorted(bounds)
+
+
+def test_very_large_unrelated_sets_share_no_bucket():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 40, 300_000))) for _ in range(2)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(texts)], ["doc_id", "text"])
+    signed = pa.Table.from_batches(near_duplicates._signatures(2)([batch])).select(["doc_id", "signature"])
+    buckets = pa.Table.from_batches(near_duplicates._buckets(signed.to_batches()))["bucket"].to_pylist()
+    assert len(set(buckets)) == len(buckets) == 2 * near_duplicates.BANDS
