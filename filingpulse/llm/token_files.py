@@ -29,7 +29,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -49,8 +49,10 @@ END_ID = 2
 BLOCK_TOKENS = 1_000_000
 #: Distinct pieces of text whose ids a worker remembers, at about 30 bytes each.
 REMEMBERED = 2_000_000
-#: Pieces tokenized in one call.
+#: Pieces tokenized as one text.
 JOINED = 2_000
+#: Bytes of text worked on at once, which bounds the tokenizer's own records of them too.
+SLICE_BYTES = 1 << 18
 
 BLOCKS = "shard int, block int, before long, n_tokens long, unnamed long, content binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -172,8 +174,8 @@ class Encoder:
     def _learn(self, data: np.ndarray, value: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         if len(self.known) > REMEMBERED:
             self._forget()
-        near = np.minimum(np.searchsorted(self.known, value), max(len(self.known) - 1, 0))
-        new = np.flatnonzero(self.known[near] != value) if len(self.known) else np.arange(len(value))
+        at = np.searchsorted(self.known, value)
+        new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != value) if len(self.known) else np.arange(len(value))
         if not len(new):
             return
         first, last = start[new], end[new] - 1
@@ -184,17 +186,22 @@ class Encoder:
         ids_joined, size_joined = self._tokenize_joined(data, start[joined], end[joined])
         ids_alone, size_alone = self._tokenize([held[a:b].decode() for a, b in zip(start[alone].tolist(), end[alone].tolist(), strict=True)])
         size = np.concatenate([size_joined, size_alone])
-        known = np.concatenate([self.known, value[joined], value[alone]])
-        order = np.argsort(known)
-        self.known = known[order]
-        self.place = np.concatenate([self.place, (len(self.ids) + np.cumsum(size) - size).astype(np.int32)])[order]
-        self.size = np.concatenate([self.size, size.astype(np.int32)])[order]
+        place = len(self.ids) + np.cumsum(size) - size
+        order = np.argsort(np.concatenate([joined, alone]))
+        # Put in at their places: sorting all known pieces anew would take longer and more memory.
+        self.known = np.insert(self.known, at[new], value[new])
+        self.place = np.insert(self.place, at[new], place[order])
+        self.size = np.insert(self.size, at[new], size[order])
         self.ids = np.concatenate([self.ids, ids_joined, ids_alone])
 
 
 @lru_cache(maxsize=1)
 def encoder_of(vocabulary: str) -> Encoder:
-    """The encoder of this Python worker; later tasks go on with the pieces it has learnt."""
+    """The encoder of this Python worker; later tasks go on with the pieces it has learnt.
+
+    It keeps to one thread, as Spark gives a task one core, and each thread would hold memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(vocabulary)
 
 
@@ -218,30 +225,34 @@ def piece_starts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut[:n])
 
 
+def blocks_of(batches: Iterable[pa.RecordBatch], encoder: Encoder, shard: int, end_id: int = END_ID) -> Iterator[pa.RecordBatch]:
+    """The blocks of one partition's documents, each as a row of the stored table."""
+    number, before, held, n_held, unnamed = 0, 0, [], 0, 0
+
+    def close() -> pa.RecordBatch:
+        doc_ids, lengths, ids = (np.concatenate(part) for part in zip(*held, strict=True))
+        row = {"shard": shard, "block": number, "before": before, "n_tokens": len(ids), "unnamed": unnamed, "content": encode_block(doc_ids, lengths, ids)}
+        return pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("unnamed", pa.int64()), ("content", pa.binary())]))
+
+    for rows, texts in slices(batches, SLICE_BYTES):
+        ids, lengths = encoder.encode(texts)
+        ids = np.insert(ids, np.cumsum(lengths), end_id)
+        held.append((np.asarray(rows.column(0).cast(pa.int64()).fill_null(0)), lengths + 1, ids))
+        unnamed += rows.column(0).null_count
+        n_held += len(ids)
+        if n_held >= BLOCK_TOKENS:
+            yield close()
+            number, before, held, n_held, unnamed = number + 1, before + n_held, [], 0, 0
+    if held:
+        yield close()
+
+
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
     """Write the tokens of all documents in ascending ``doc_id`` order; ``vocabulary`` is a tokenizer's JSON."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(shared.value)
-        shard, number, before, held, n_held, unnamed = TaskContext.get().partitionId(), 0, 0, [], 0, 0
-
-        def close() -> pa.RecordBatch:
-            doc_ids, lengths, ids = (np.concatenate(part) for part in zip(*held, strict=True))
-            row = {"shard": shard, "block": number, "before": before, "n_tokens": len(ids), "unnamed": unnamed, "content": encode_block(doc_ids, lengths, ids)}
-            return pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("unnamed", pa.int64()), ("content", pa.binary())]))
-
-        for rows, texts in slices(batches):
-            ids, lengths = encoder.encode(texts)
-            ids = np.insert(ids, np.cumsum(lengths), end_id)
-            held.append((np.asarray(rows.column(0).cast(pa.int64()).fill_null(0)), lengths + 1, ids))
-            unnamed += rows.column(0).null_count
-            n_held += len(ids)
-            if n_held >= BLOCK_TOKENS:
-                yield close()
-                number, before, held, n_held, unnamed = number + 1, before + n_held, [], 0, 0
-        if held:
-            yield close()
+        return blocks_of(batches, encoder_of(shared.value), TaskContext.get().partitionId(), end_id)
 
     # The text's hash spreads documents that share an id, or have none, over several partitions.
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -63,6 +64,20 @@ def test_files_hold_every_document_in_order(spark, documents, vocabulary, monkey
     assert len(got) == len(rows)
 
 
+def test_memory_does_not_grow_with_a_batch(vocabulary):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(400)) for _ in range(1_250)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    encoder = token_files.Encoder(vocabulary)
+    encoder.encode(texts_of(pa.array(texts[:10])))
+    tracemalloc.start()
+    blocks = list(token_files.blocks_of([batch], encoder, 0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(b.column("n_tokens")[0].as_py() for b in blocks) == 501_250
+    assert peak < 30e6
+
+
 def test_no_documents(spark, documents):
     assert token_files.tokenize(documents(["a"]).limit(0)).count() == 0
 
