@@ -7,7 +7,7 @@ automaton for each range of prefixes, so that those of one range can be united,
 adding up weights. Candidates then look up their parts in the united counts.
 
 Most phrases of a corpus are rare, and holding them all in automata would cost
-far more than the result. So words and pairs are first counted by 64-bit
+far more than the result. So words and pairs are first counted by 42-bit
 fingerprints, and those found often enough mark a bit in a table of fixed size;
 then triples made of marked pairs. Only phrases marked with all their parts get
 into an automaton. Chance marks let some rare ones through, which their exact
@@ -45,9 +45,11 @@ UNKNOWN_LANGUAGE = "und"
 
 #: The table of frequent fingerprints has 2**27 bits, 16 MB.
 TABLE_BITS = 27
+#: Fingerprints are first counted by their first 42 bits: 10 for the range, 32 within it.
+RANGE_BITS = 10
 #: Fingerprints, and counted phrases, that a task holds before it passes them on.
 MOST_HELD = 1 << 20
-MOST_PHRASES = 1 << 18
+MOST_PHRASES = 1 << 19
 #: Bytes of text worked on at once.
 SLICE_BYTES = 1 << 18
 
@@ -107,6 +109,32 @@ class CountAutomaton:
         return every[n > 0], n[n > 0]
 
 
+    def stored(self) -> bytes:
+        """In few bytes: a word stands as its place in a list of the distinct ones."""
+        names, places = np.unique(np.concatenate(self.words), return_inverse=True)
+        follows = [_short(np.diff(begins)) for begins in self.begins]
+        sizes = [len(words) for words in self.words]
+        return pickle.dumps((self.total, sizes, names.tobytes(), _short(places), _short(np.concatenate(self.counts)), follows))
+
+    @classmethod
+    def restored(cls, held: bytes) -> CountAutomaton:
+        total, sizes, names, places, counts, follows = pickle.loads(held)
+        ends = np.cumsum(sizes)[:-1]
+        words = np.frombuffer(names, np.uint64)[_long(places)]
+        return cls(total, np.split(words, ends), np.split(_long(counts), ends), [np.append(0, np.cumsum(_long(n))) for n in follows])
+
+
+def _short(numbers: np.ndarray) -> tuple[str, bytes]:
+    """Numbers from 0 in the shortest type that holds them all."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return kind.char, numbers.astype(kind).tobytes()
+
+
+def _long(held: tuple[str, bytes]) -> np.ndarray:
+    kind, content = held
+    return np.frombuffer(content, kind).astype(np.int64)
+
+
 def summed(groups: list[np.ndarray], phrases: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Put phrases in order within groups, and add up the counts of equal ones."""
     order = np.lexsort((*phrases.T[::-1], *groups[::-1]))
@@ -162,21 +190,31 @@ def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], Grams
         yield languages, Grams(texts, languages)
 
 
-def _key_counts(batches: Iterator[pa.RecordBatch], chosen: Callable[[Grams], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Count the chosen fingerprints of a task's texts."""
-    held: list[np.ndarray] = []
-
-    def counted() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+def key_counts(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Count fingerprints: a row for each range, with those in it and their counts.
 
-    for _, grams in _grams(batches):
-        held += chosen(grams)
-        if sum(map(len, held)) >= MOST_HELD:
-            batch, held = counted(), []
-            yield batch
-    if held:
-        yield counted()
+    Counts end at ``MIN_COUNT``, as no more needs to be known.
+    """
+    keys, n = np.unique(np.concatenate(held) >> np.uint64(32 - RANGE_BITS), return_counts=True)
+    parts = keys >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[: len(keys)])
+    edges = np.append(first, len(keys)).astype(np.int32)
+    columns = [pa.array(parts[first].astype(np.int32))]
+    for values in (keys.astype(np.uint32), np.minimum(n, MIN_COUNT).astype(np.uint8)):
+        columns.append(pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(edges * np.int32(values.itemsize)), pa.py_buffer(values)]))
+    return pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts"])
+
+
+def _often(key: tuple, group: pa.Table) -> pa.Table:
+    """The fingerprints of one range that have enough occurrences, without their last bits."""
+    keys, n = (np.frombuffer(b"".join(group.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint32), ("counts", np.uint8)))
+    both = keys.astype(np.uint64) << np.uint64(8) | n
+    both.sort()
+    keys = both >> np.uint64(8)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    often = keys[first][np.add.reduceat((both & np.uint64(0xFF)).astype(np.int64), first) >= MIN_COUNT]
+    value = (np.uint64(key[0].as_py() << 32) | often) << np.uint64(32 - RANGE_BITS)
+    return pa.table([pa.array(value.view(np.int64))], ["key"])
 
 
 def _marks(keys: DataFrame) -> np.ndarray:
@@ -190,9 +228,20 @@ def _marks(keys: DataFrame) -> np.ndarray:
 
 
 def _frequent_keys(texts: DataFrame, chosen: Callable[[Grams], list[np.ndarray]]) -> DataFrame:
-    """The chosen fingerprints with at least ``MIN_COUNT`` occurrences."""
-    keys = texts.mapInArrow(lambda batches: _key_counts(batches, chosen), "key long, n long")
-    return keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+    """The chosen fingerprints with at least ``MIN_COUNT`` occurrences, and few that share their first bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for _, grams in _grams(batches):
+            held += chosen(grams)
+            if sum(map(len, held)) >= MOST_HELD:
+                batch, held = key_counts(held), []
+                yield batch
+        if sum(map(len, held)):
+            yield key_counts(held)
+
+    counted = texts.mapInArrow(count, "part int, keys binary, counts binary")
+    return counted.groupBy("part").applyInArrow(_often, "key long")
 
 
 def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -243,7 +292,7 @@ def _automata(names: list[str], held: list[tuple[np.ndarray, ...]], ranges: int)
     (language, part), phrases, counts = summed([language, prefix_range(phrases, ranges)], phrases, counts)
     edges = np.flatnonzero(np.append(True, (np.diff(language) != 0) | (np.diff(part) != 0)))
     rows = [
-        (names[language[a]], part[a], pickle.dumps(vars(CountAutomaton.of(phrases[a:b], counts[a:b]))))
+        (names[language[a]], part[a], CountAutomaton.of(phrases[a:b], counts[a:b]).stored())
         for a, b in zip(edges, [*edges[1:], len(counts)], strict=True)
     ]
     kinds = (pa.string(), pa.int32(), pa.binary())
@@ -253,7 +302,7 @@ def _automata(names: list[str], held: list[tuple[np.ndarray, ...]], ranges: int)
 
 def _united(key: tuple, group: pa.Table) -> pa.Table:
     """Add up the automata of one range: its phrases with enough occurrences."""
-    automata = (CountAutomaton(**pickle.loads(held.as_py())).phrases() for held in group.column("automaton"))
+    automata = (CountAutomaton.restored(held.as_py()).phrases() for held in group.column("automaton"))
     phrases, counts = map(np.concatenate, zip(*automata, strict=True))
     _, phrases, counts = summed([], phrases, counts)
     kept = (counts >= MIN_COUNT) | ~phrases.any(axis=1)

@@ -90,3 +90,18 @@ def test_automata_hold_and_add_up_phrases():
         assert {tuple(map(int, p)): n for p, n in zip(*held[-1])} == counts
     _, phrases, n = summed([], *map(np.concatenate, zip(*held[:2])))
     assert {tuple(map(int, p)): count for p, count in zip(phrases, n)} == dict(Counter(first) + Counter(second))
+
+
+def test_counts_travel_in_few_bytes():
+    rng = np.random.default_rng(5)
+    words = np.append(np.uint64(0), rng.integers(1, 2**64, 500, np.uint64))
+    phrases = np.unique(words[rng.integers(1, 501, (4000, 3))], axis=0)
+    phrases = np.unique(np.concatenate([phrases, phrases * np.array([1, 1, 0], np.uint64)]), axis=0)
+    counts = rng.integers(1, 200, len(phrases))
+    held = CountAutomaton.of(phrases, counts).stored()
+    back = {tuple(map(int, p)): n for p, n in zip(*CountAutomaton.restored(held).phrases())}
+    assert back == {tuple(map(int, p)): n for p, n in zip(phrases, counts)}
+    assert len(held) < 8 * len(phrases)
+
+    keys = rng.integers(0, 2**64, 100_000, np.uint64)
+    assert collocations.key_counts([keys, keys[:50]]).nbytes < 6 * len(keys)
